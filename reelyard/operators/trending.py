@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.clock import DEFAULT_AS_OF, age_hours, hours_before, instant
 from reelyard.functions.numbers import score6
-from reelyard.operators.engagement import engagement_counts, follower_counts
+from reelyard.operators.engagement import engagement_events, follow_edges
 from reelyard.operators.topk import fits_broadcast
 
 MODELS = ("flat", "log_published", "log_engaged", "log_revival", "exponential", "hyperbolic", "linear")
@@ -68,48 +68,140 @@ def _reduce_to(rows: DataFrame, keys: DataFrame, on: list, max_keys: int = MAX_B
     return rows
 
 
-def with_engagement(cands: DataFrame, likes: DataFrame, comments: DataFrame, as_of, since=None) -> DataFrame:
-    """Candidates left-joined to their like and comment counts (0 when absent)."""
-    keys = cands.select(*OBJECT_KEYS).distinct()
-    counts = engagement_counts(_reduce_to(likes, keys, OBJECT_KEYS), _reduce_to(comments, keys, OBJECT_KEYS),
-                               as_of, since)
-    out = cands.join(counts, OBJECT_KEYS, "left")
-    return out.withColumns({"L": F.coalesce("likes_count", F.lit(0)),
-                            "C": F.coalesce("comments_count", F.lit(0))})
-
-
-def with_follows(cands: DataFrame, follows: DataFrame, as_of, since=None) -> DataFrame:
-    """Candidates left-joined to their creator's follower count F and latest follow time."""
-    creators = cands.select(F.col("creator_id").alias("followee_id")).distinct()
-    counts = follower_counts(_reduce_to(follows, creators, ["followee_id"]), as_of, since)
-    out = cands.join(counts, cands["creator_id"] == counts["followee_id"], "left").drop("followee_id")
-    return out.withColumn("F", F.coalesce("follows_count", F.lit(0)))
+def engagement_summary(likes: DataFrame, comments: DataFrame, as_of, since: Column) -> DataFrame:
+    """Lifetime and windowed like/comment counts and latest times per object, in one aggregation."""
+    events = engagement_events(likes, comments, as_of)
+    t = F.col("created_at")
+    like, comment = F.col("kind") == "like", F.col("kind") == "comment"
+    recent = t >= since
+    return events.groupBy(*OBJECT_KEYS).agg(
+        F.count_if(like).alias("l_all"), F.max(F.when(like, t)).alias("like_all"),
+        F.count_if(comment).alias("c_all"), F.max(F.when(comment, t)).alias("comment_all"),
+        F.count_if(like & recent).alias("l_win"), F.max(F.when(like & recent, t)).alias("like_win"),
+        F.count_if(comment & recent).alias("c_win"), F.max(F.when(comment & recent, t)).alias("comment_win"))
+
+
+def follow_summary(follows: DataFrame, as_of, since: Column) -> DataFrame:
+    """Lifetime and windowed follower counts and the latest windowed follow per followee."""
+    edges = follow_edges(follows, as_of)
+    t = F.col("created_at")
+    return edges.groupBy(F.col("followee_id").alias("creator_id")).agg(
+        F.count(F.lit(1)).alias("f_all"), F.count_if(t >= since).alias("f_win"),
+        F.max(F.when(t >= since, t)).alias("follow_win"))
+
+
+def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comments: DataFrame,
+                  follows: DataFrame | None, as_of, window_hours: int, revival: bool = False) -> DataFrame:
+    """Every object any model may score, joined to its engagement and its creator's follows.
+
+    Rows: posts created in the window and owned videos created up to
+    ``as_of`` (only those created in the window unless ``revival``, where an
+    old video may return through fresh engagement). ``in_window`` marks
+    creation inside the window. Without ``revival`` the engagement rows are
+    first reduced to the candidates when their key set is small enough to
+    broadcast.
+    """
+    lo, hi = since_of(as_of, window_hours), instant(as_of)
+    post_rows = posts.filter(F.col("created_at").between(lo, hi)).select(
+        F.lit("post").alias("object_type"), F.col("id").alias("object_id"), F.col("user_id").alias("creator_id"),
+        "title", "created_at", F.lit(None).cast("timestamp").alias("stored_engaged_at"))
+    video_filter = F.col("user_id").isNotNull() & (
+        (F.col("created_at") <= hi) if revival else F.col("created_at").between(lo, hi))
+    video_rows = videos.filter(video_filter).select(
+        F.lit("video").alias("object_type"), F.col("id").alias("object_id"), F.col("user_id").alias("creator_id"),
+        "title", "created_at", F.col("last_engaged_at").alias("stored_engaged_at"))
+    cands = post_rows.unionByName(video_rows).withColumn("in_window", F.col("created_at") >= lo)
+    if not revival:
+        keys = cands.select(*OBJECT_KEYS)
+        likes, comments = _reduce_to(likes, keys, OBJECT_KEYS), _reduce_to(comments, keys, OBJECT_KEYS)
+    frame = cands.join(engagement_summary(likes, comments, as_of, lo), OBJECT_KEYS, "left")
+    if follows is not None:
+        if not revival:
+            follows = _reduce_to(follows, cands.select(F.col("creator_id").alias("followee_id")), ["followee_id"])
+        frame = frame.join(follow_summary(follows, as_of, lo), "creator_id", "left")
+    else:
+        frame = frame.withColumns({"f_all": F.lit(0), "f_win": F.lit(0),
+                                   "follow_win": F.lit(None).cast("timestamp")})
+    counts = ["l_all", "c_all", "l_win", "c_win", "f_all", "f_win"]
+    return frame.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in counts})
+
+
+def _model_rows(frame: DataFrame, model: str, as_of, window_hours: int) -> DataFrame:
+    """One model's rows as a projection of the scoring frame."""
+    lo = since_of(as_of, window_hours)
+    created = F.col("created_at")
+
+    def log_decay(ts: Column) -> Column:
+        return F.greatest(F.lit(1.0), F.log(F.lit(2.0) + age_hours(ts, as_of)))
+
+    L, C, FW = F.col("l_win"), F.col("c_win"), F.col("f_win")
+    in_window = F.col("in_window")
+    if model == "flat":
+        return _project(frame.filter(in_window), F.lit(1.0), window_hours, F.lit(0), F.lit(0), F.lit(0))
+    if model == "log_published":
+        score = (L + 3 * C + 5 * FW + 1).cast("double") / log_decay(created)
+        last = F.greatest("created_at", "like_win", "comment_win", "follow_win")
+        return _project(frame.filter(in_window), score, window_hours, L, C, FW, last)
+    if model == "log_engaged":
+        engaged = F.coalesce("like_all", "comment_all", "created_at")
+        score = (F.col("l_all") + 3 * F.col("c_all") + 1).cast("double") / log_decay(engaged)
+        return _project(frame.filter(in_window), score, window_hours, F.col("l_all"), F.col("c_all"), F.lit(0))
+    if model == "log_revival":
+        engaged = F.when(F.col("object_type") == "video",
+                         F.greatest("created_at", "stored_engaged_at", "like_all", "comment_all")).otherwise(created)
+        rows = frame.withColumn("engaged_at", engaged).filter(F.col("engaged_at").between(lo, instant(as_of)))
+        score = (F.col("l_all") + 3 * F.col("c_all") + 1).cast("double") / log_decay(F.col("engaged_at"))
+        return _project(rows, score, window_hours, F.col("l_all"), F.col("c_all"), F.lit(0), F.col("engaged_at"))
+    if model == "exponential":
+        decay = F.exp(F.lit(math.log(0.5)) * age_hours(created, as_of) / F.lit(12.0))
+        score = (L + 3 * C + 5 * FW).cast("double") * decay
+        return _project(frame.filter(in_window), score, window_hours, L, C, FW)
+    if model == "hyperbolic":
+        raw = F.lit(1.0) * L + F.lit(2.0) * C + F.lit(3.0) * FW
+        score = raw * freshness_decay(age_hours(created, as_of), 18)
+        return _project(frame.filter(in_window), score, window_hours, L, C, FW)
+    if model == "linear":
+        is_post = F.col("object_type") == "post"
+        lp = F.when(is_post, F.col("l_all")).otherwise(F.lit(0))
+        cp = F.when(is_post, F.col("c_all")).otherwise(F.lit(0))
+        score = (2 * lp + 3 * cp + F.col("f_all")).cast("double") - age_hours(created, as_of)
+        return _project(frame.filter(in_window), score, window_hours, lp, cp, F.col("f_all"))
+    raise ValueError(f"unknown trending model {model!r}; choose one of {', '.join(MODELS)}")
 
 
-def _finish(df: DataFrame, score: Column, window_hours: int, last_engaged_at: Column | None = None,
-            follows: Column | None = None) -> DataFrame:
+def _project(df: DataFrame, score: Column, window_hours: int, likes: Column, comments: Column, follows: Column,
+             last_engaged_at: Column | None = None) -> DataFrame:
     return df.select(
         "object_type", "object_id", "creator_id", "title", "created_at",
         (last_engaged_at if last_engaged_at is not None else F.lit(None).cast("timestamp")).alias("last_engaged_at"),
-        F.col("L").cast("bigint").alias("likes_count"), F.col("C").cast("bigint").alias("comments_count"),
-        (follows if follows is not None else F.lit(0)).cast("bigint").alias("follows_count"),
-        score6(score).alias("score"), F.lit(window_hours).cast("int").alias("window_hours"))
+        likes.cast("bigint").alias("likes_count"), comments.cast("bigint").alias("comments_count"),
+        follows.cast("bigint").alias("follows_count"), score6(score).alias("score"),
+        F.lit(window_hours).cast("int").alias("window_hours"))
+
+
+def freshness_decay(age: Column, half_life_hours: float) -> Column:
+    """Hyperbolic freshness: 1 / (1 + max(age, 0) / max(h, 1))."""
+    return F.lit(1.0) / (F.lit(1.0) + F.greatest(age, F.lit(0.0)) / F.lit(float(max(half_life_hours, 1))))
+
+
+NEEDS_FOLLOWS = {"log_published", "exponential", "hyperbolic", "linear"}
 
 
 def score_flat(posts, videos, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
-    cands = trending_candidates(posts, videos, as_of, window_hours).withColumns({"L": F.lit(0), "C": F.lit(0)})
-    return _finish(cands, F.lit(1.0), window_hours)
+    """Every candidate scored 1 with no counts."""
+    cands = trending_candidates(posts, videos, as_of, window_hours).withColumn("in_window", F.lit(True))
+    return _model_rows(cands, "flat", as_of, window_hours)
 
 
-def score_log_published(posts, videos, likes, comments, follows, as_of=DEFAULT_AS_OF,
-                        window_hours: int = 48) -> DataFrame:
-    since = since_of(as_of, window_hours)
-    cands = trending_candidates(posts, videos, as_of, window_hours)
-    df = with_follows(with_engagement(cands, likes, comments, as_of, since), follows, as_of, since)
-    score = ((F.col("L") + 3 * F.col("C") + 5 * F.col("F") + 1).cast("double")
-             / F.greatest(F.lit(1.0), F.log(F.lit(2.0) + age_hours(F.col("created_at"), as_of))))
-    last = F.greatest("created_at", "last_like_at", "last_comment_at", "last_follow_at")
-    return _finish(df, score, window_hours, last, F.col("F"))
+def score_models(models, tables: dict, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> dict:
+    """Several models from one scoring frame: {model: rows}."""
+    models = list(models)
+    if models == ["flat"]:
+        return {"flat": score_flat(tables["posts"], tables["videos"], as_of, window_hours)}
+    follows = tables["follows"] if NEEDS_FOLLOWS & set(models) else None
+    frame = scoring_frame(tables["posts"], tables["videos"], tables["likes"], tables["comments"], follows, as_of,
+                          window_hours, revival="log_revival" in models)
+    return {m: _model_rows(frame, m, as_of, window_hours) for m in models}
 
 
 def score_log_engaged(posts, videos, likes, comments, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
@@ -118,96 +210,12 @@ def score_log_engaged(posts, videos, likes, comments, as_of=DEFAULT_AS_OF, windo
     The engagement time prefers the latest like, then the latest comment, then
     the creation time, so an older like beats a newer comment.
     """
-    cands = trending_candidates(posts, videos, as_of, window_hours)
-    df = with_engagement(cands, likes, comments, as_of)
-    engaged = F.coalesce("last_like_at", "last_comment_at", "created_at")
-    score = ((F.col("L") + 3 * F.col("C") + 1).cast("double")
-             / F.greatest(F.lit(1.0), F.log(F.lit(2.0) + age_hours(engaged, as_of))))
-    return _finish(df, score, window_hours)
-
-
-def score_log_revival(posts, videos, likes, comments, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
-    """log_engaged's formula where fresh engagement brings old videos back into the window.
-
-    A video's engagement time is the greater of its creation and its last
-    engagement (the stored value moved up by every like and comment up to
-    ``as_of``); posts use their creation time.
-    """
-    lo, hi = since_of(as_of, window_hours), instant(as_of)
-    counts = engagement_counts(likes, comments, as_of)
-    post_rows = posts.filter(F.col("created_at").between(lo, hi)).select(
-        F.lit("post").alias("object_type"), F.col("id").alias("object_id"), F.col("user_id").alias("creator_id"),
-        "title", "created_at", F.col("created_at").alias("engaged_at"))
-    video_counts = counts.filter(F.col("object_type") == "video").select(
-        F.col("object_id").alias("id"), F.greatest("last_like_at", "last_comment_at").alias("bumped"))
-    vids = (videos.filter(F.col("user_id").isNotNull() & (F.col("created_at") <= hi))
-            .join(video_counts, "id", "left")
-            .withColumn("engaged_at", F.greatest("created_at", F.greatest("last_engaged_at", "bumped")))
-            .filter(F.col("engaged_at").between(lo, hi))
-            .select(F.lit("video").alias("object_type"), F.col("id").alias("object_id"),
-                    F.col("user_id").alias("creator_id"), "title", "created_at", "engaged_at"))
-    df = (post_rows.unionByName(vids).join(counts, OBJECT_KEYS, "left")
-          .withColumns({"L": F.coalesce("likes_count", F.lit(0)), "C": F.coalesce("comments_count", F.lit(0))}))
-    score = ((F.col("L") + 3 * F.col("C") + 1).cast("double")
-             / F.greatest(F.lit(1.0), F.log(F.lit(2.0) + age_hours(F.col("engaged_at"), as_of))))
-    return _finish(df, score, window_hours, F.col("engaged_at"))
-
-
-def score_exponential(posts, videos, likes, comments, follows, as_of=DEFAULT_AS_OF, window_hours: int = 48,
-                      half_life_hours: float = 12.0) -> DataFrame:
-    since = since_of(as_of, window_hours)
-    cands = trending_candidates(posts, videos, as_of, window_hours)
-    df = with_follows(with_engagement(cands, likes, comments, as_of, since), follows, as_of, since)
-    decay = F.exp(F.lit(math.log(0.5)) * age_hours(F.col("created_at"), as_of) / F.lit(float(half_life_hours)))
-    score = (F.col("L") + 3 * F.col("C") + 5 * F.col("F")).cast("double") * decay
-    return _finish(df, score, window_hours, follows=F.col("F"))
-
-
-def freshness_decay(age: Column, half_life_hours: float) -> Column:
-    """Hyperbolic freshness: 1 / (1 + max(age, 0) / max(h, 1))."""
-    return F.lit(1.0) / (F.lit(1.0) + F.greatest(age, F.lit(0.0)) / F.lit(float(max(half_life_hours, 1))))
-
-
-def score_hyperbolic(posts, videos, likes, comments, follows, as_of=DEFAULT_AS_OF, window_hours: int = 48,
-                     like_weight: float = 1, comment_weight: float = 2, follow_weight: float = 3,
-                     half_life_hours: float = 18) -> DataFrame:
-    since = since_of(as_of, window_hours)
-    cands = trending_candidates(posts, videos, as_of, window_hours)
-    df = with_follows(with_engagement(cands, likes, comments, as_of, since), follows, as_of, since)
-    raw = (F.lit(float(like_weight)) * F.col("L") + F.lit(float(comment_weight)) * F.col("C")
-           + F.lit(float(follow_weight)) * F.col("F"))
-    score = raw * freshness_decay(age_hours(F.col("created_at"), as_of), half_life_hours)
-    return _finish(df, score, window_hours, follows=F.col("F"))
-
-
-def score_linear(posts, videos, likes, comments, follows, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
-    """2L + 3C + F - age, with lifetime post engagement only (videos count 0)."""
-    cands = trending_candidates(posts, videos, as_of, window_hours)
-    post_likes = likes.filter(F.col("object_type") == "post")
-    post_comments = comments.filter(F.col("object_type") == "post")
-    df = with_follows(with_engagement(cands, post_likes, post_comments, as_of), follows, as_of)
-    score = (2 * F.col("L") + 3 * F.col("C") + F.col("F")).cast("double") - age_hours(F.col("created_at"), as_of)
-    return _finish(df, score, window_hours, follows=F.col("F"))
+    t = {"posts": posts, "videos": videos, "likes": likes, "comments": comments}
+    return score_models(["log_engaged"], t, as_of, window_hours)["log_engaged"]
 
 
 def score_model(model: str, tables: dict, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
     """Score one window under a named model. ``tables`` maps table names to DataFrames."""
-    t = tables
-    if model == "flat":
-        return score_flat(t["posts"], t["videos"], as_of, window_hours)
-    if model == "log_published":
-        return score_log_published(t["posts"], t["videos"], t["likes"], t["comments"], t["follows"], as_of,
-                                   window_hours)
-    if model == "log_engaged":
-        return score_log_engaged(t["posts"], t["videos"], t["likes"], t["comments"], as_of, window_hours)
-    if model == "log_revival":
-        return score_log_revival(t["posts"], t["videos"], t["likes"], t["comments"], as_of, window_hours)
-    if model == "exponential":
-        return score_exponential(t["posts"], t["videos"], t["likes"], t["comments"], t["follows"], as_of,
-                                 window_hours)
-    if model == "hyperbolic":
-        return score_hyperbolic(t["posts"], t["videos"], t["likes"], t["comments"], t["follows"], as_of,
-                                window_hours)
-    if model == "linear":
-        return score_linear(t["posts"], t["videos"], t["likes"], t["comments"], t["follows"], as_of, window_hours)
-    raise ValueError(f"unknown trending model {model!r}; choose one of {', '.join(MODELS)}")
+    if model not in MODELS:
+        raise ValueError(f"unknown trending model {model!r}; choose one of {', '.join(MODELS)}")
+    return score_models([model], tables, as_of, window_hours)[model]

@@ -84,7 +84,8 @@ def trending_refresh(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, wi
 def all_models(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
     """One window under all seven models, tagged by model, for comparison."""
     t = tables(spark, location, *SCORE_TABLES)
-    parts = [trending.score_model(m, t, as_of, window_hours).withColumn("model", F.lit(m)) for m in trending.MODELS]
+    scored = trending.score_models(trending.MODELS, t, as_of, window_hours)
+    parts = [scored[m].withColumn("model", F.lit(m)) for m in trending.MODELS]
     return reduce(DataFrame.unionByName, parts).select(
         "model", "object_type", "object_id", "creator_id", "created_at", "last_engaged_at", "likes_count",
         "comments_count", "follows_count", "score")
