@@ -115,3 +115,21 @@ def repair_video_owners(spark: SparkSession, location: str, fallback_handle: str
 def backfill_defaults(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = tables(spark, location, "tokens", "token_orders", "videos")
     return changes.backfill_defaults(t["tokens"], t["token_orders"], t["videos"], as_of)[0]
+
+
+def creators_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    from reelyard.operators.creators import upsert_creators
+
+    t = tables(spark, location, "creators", "users", "api_requests")
+    checked = rq.validate_creator_upserts(t["api_requests"])
+    valid = checked.filter("accepted").join(t["users"].select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    nxt, conflicts = upsert_creators(t["creators"], valid)
+    invalid = checked.join(valid.select("request_id"), "request_id", "left_anti").select(
+        "request_id", F.when(F.col("accepted"), F.array(F.lit("unknown_user"))).otherwise(F.col("reasons"))
+        .alias("reasons"))
+    return nxt, invalid.unionByName(conflicts)
+
+
+def creator_upserts_apply(spark: SparkSession, location: str) -> DataFrame:
+    """Creators after replaying profile upserts one at a time with unique handles and wallets."""
+    return creators_with_rejects(spark, location)[0]

@@ -53,3 +53,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` for iterative jobs.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir`` on a
+    cluster), the rows are written there and the lineage is cut, so a lost
+    executor never forces earlier rounds to rerun. Without one the rows are
+    only persisted, which keeps the lineage.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
