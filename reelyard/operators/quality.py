@@ -119,11 +119,12 @@ def check_values(tables: dict) -> tuple[DataFrame, DataFrame]:
 
 def health_report(tables: dict, names: list[str]) -> DataFrame:
     """One line per table: rows, exact repeats, key violations, orphans and rule violations."""
+    # Grouping by every column (NULLs group together) gives both sizes in one pass:
+    # the groups are the distinct rows and their sizes sum to the row count.
     sizes = _union([
-        tables[n].agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table_name", F.lit(n)).join(
-            tables[n].distinct().agg(F.count(F.lit(1)).alias("n_distinct")).withColumn("table_name", F.lit(n)),
-            "table_name").select("table_name", "n_rows",
-                                 (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated_rows"))
+        tables[n].groupBy(*tables[n].columns).agg(F.count(F.lit(1)).alias("_m")).agg(
+            F.coalesce(F.sum("_m"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")).select(
+            F.lit(n).alias("table_name"), "n_rows", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated_rows"))
         for n in names])
     keys = check_unique_keys(tables).groupBy("table_name").agg(F.sum("n_rows").alias("n_key_violations"))
     orphans = check_references(tables).groupBy("table_name").agg(F.sum("n_rows").alias("n_orphans"))
