@@ -85,7 +85,10 @@ def personalized_pages(spark: SparkSession, viewers: DataFrame, items: DataFrame
         prefix_len = (viewers.join(n_boosted, "viewer_id", "left")
                       .select("viewer_id", (F.lit(k) + F.coalesce("b", F.lit(0))).alias("prefix_len")))
     slots = prefix_len.select("viewer_id", F.explode(F.sequence(F.lit(1), F.col("prefix_len"))).alias("global_rank"))
-    prefix = slots.join(maybe_broadcast(ranked, 100_000), "global_rank", "inner").drop("global_rank")
+    # The top-k prefix has at most k rows, so it is broadcast as is; the full
+    # ranking of the general case is broadcast only behind a size check.
+    ranked = F.broadcast(ranked) if scores_nonnegative else maybe_broadcast(ranked, 100_000)
+    prefix = slots.join(ranked, "global_rank", "inner").drop("global_rank")
     if scores_nonnegative:
         prefix = prefix.withColumn("boosted", F.lit(False))
     else:

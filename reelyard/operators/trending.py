@@ -57,17 +57,6 @@ def trending_candidates(posts: DataFrame, videos: DataFrame, as_of=DEFAULT_AS_OF
     return post_rows.unionByName(video_rows)
 
 
-def _reduce_to(rows: DataFrame, keys: DataFrame, on: list, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Semi-join ``rows`` to a key set when a count proves the set small enough to broadcast.
-
-    Otherwise the rows are aggregated in full and joined afterwards, which is
-    exact at any size.
-    """
-    if fits_broadcast(keys, max_keys):
-        return rows.join(F.broadcast(keys), on=on, how="left_semi")
-    return rows
-
-
 def engagement_summary(likes: DataFrame, comments: DataFrame, as_of, since: Column) -> DataFrame:
     """Lifetime and windowed like/comment counts and latest times per object, in one aggregation."""
     events = engagement_events(likes, comments, as_of)
@@ -111,13 +100,18 @@ def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comment
         F.lit("video").alias("object_type"), F.col("id").alias("object_id"), F.col("user_id").alias("creator_id"),
         "title", "created_at", F.col("last_engaged_at").alias("stored_engaged_at"))
     cands = post_rows.unionByName(video_rows).withColumn("in_window", F.col("created_at") >= lo)
-    if not revival:
-        keys = cands.select(*OBJECT_KEYS)
-        likes, comments = _reduce_to(likes, keys, OBJECT_KEYS), _reduce_to(comments, keys, OBJECT_KEYS)
+    # One bounded count decides whether the candidates (and so their creators)
+    # are few enough to pre-filter the engagement rows with a broadcast.
+    prefilter = not revival and fits_broadcast(cands, MAX_BROADCAST_KEYS)
+    if prefilter:
+        keys = F.broadcast(cands.select(*OBJECT_KEYS))
+        likes = likes.join(keys, OBJECT_KEYS, "left_semi")
+        comments = comments.join(keys, OBJECT_KEYS, "left_semi")
     frame = cands.join(engagement_summary(likes, comments, as_of, lo), OBJECT_KEYS, "left")
     if follows is not None:
-        if not revival:
-            follows = _reduce_to(follows, cands.select(F.col("creator_id").alias("followee_id")), ["followee_id"])
+        if prefilter:
+            follows = follows.join(F.broadcast(cands.select(F.col("creator_id").alias("followee_id"))),
+                                   "followee_id", "left_semi")
         frame = frame.join(follow_summary(follows, as_of, lo), "creator_id", "left")
     else:
         frame = frame.withColumns({"f_all": F.lit(0), "f_win": F.lit(0),
