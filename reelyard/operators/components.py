@@ -21,14 +21,14 @@ def connected_components(edges: DataFrame, item: str = "item", key: str = "key",
 
     ``edges`` holds one row per (item, key) link; items are numeric ids.
     """
-    links = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct()
+    links = cut_lineage(edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct())
     labels = links.select("item").distinct().withColumn("component", F.col("item"))
     for _ in range(max_rounds):
         by_key = links.join(labels, "item").groupBy("key").agg(F.min("component").alias("component"))
-        updated = cut_lineage(links.join(by_key, "key").groupBy("item").agg(F.min("component").alias("component")))
-        changed = (updated.join(labels.withColumnRenamed("component", "before"), "item")
-                   .filter(F.col("component") != F.col("before")).limit(1).count())
-        labels = updated
-        if changed == 0:
+        updated = links.join(by_key, "key").groupBy("item").agg(F.min("component").alias("component"))
+        step = cut_lineage(updated.join(labels.withColumnRenamed("component", "before"), "item").select(
+            "item", "component", (F.col("component") != F.col("before")).alias("moved")))
+        labels = step.select("item", "component")
+        if step.filter("moved").limit(1).count() == 0:
             return labels.withColumnRenamed("item", item)
     raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
