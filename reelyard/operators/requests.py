@@ -60,19 +60,125 @@ def uuid_field(v: Column, name: str) -> Column:
     return jb.is_string(v, name) & is_uuid(jb.string_field(v, name))
 
 
-def validate_video_requests(api_requests: DataFrame) -> DataFrame:
-    """Video uploads: every broken rule per request, and the coerced fields when accepted."""
-    v = F.col("v")
-    duration = F.coalesce(jb.js_number(v, "durationSeconds"), F.lit(0.0))
-    visibility = F.coalesce(jb.js_number(v, "visibility"), F.lit(0.0))
-    reasons = reasons_of(
+def video_duration(v: Column) -> Column:
+    return F.coalesce(jb.js_number(v, "durationSeconds"), F.lit(0.0))
+
+
+def video_visibility(v: Column) -> Column:
+    return F.coalesce(jb.js_number(v, "visibility"), F.lit(0.0))
+
+
+def video_rules(v: Column) -> Column:
+    return reasons_of(
         ("description", jb.present(v, "description") & ~jb.is_string(v, "description")),
-        ("duration_s", ~jb.is_whole_in(duration, 0, 2147483647)),
+        ("duration_s", ~jb.is_whole_in(video_duration(v), 0, 2147483647)),
         ("hls_url", ~(jb.is_string(v, "hlsUrl") & is_url(jb.string_field(v, "hlsUrl")))),
         ("title", ~str_len_between(v, "title", 1)),
         ("user_id", ~uuid_field(v, "userId")),
-        ("visibility", ~jb.is_whole_in(visibility, 0, 2)),
+        ("visibility", ~jb.is_whole_in(video_visibility(v), 0, 2)),
+    )
+
+
+def order_rules(v: Column) -> Column:
+    side = jb.string_field(v, "side")
+    return reasons_of(
+        ("amount_in", ~(jb.is_string(v, "amountIn") & is_digits(jb.string_field(v, "amountIn")))),
+        ("mint", ~str_len_between(v, "mint", 8)),
+        ("payer", ~str_len_between(v, "payer", 32)),
+        ("side", ~F.coalesce(side.isin("buy", "sell"), F.lit(False))),
+    )
+
+
+def social_rules(v: Column, route: Column) -> Column:
+    checks = []
+    for name in ("body", "commentId", "followee", "follower", "userId", "videoId"):
+        if name == "body":
+            broken = (route == "comment") & ~str_len_between(v, "body", 1, 2000)
+        else:
+            routes = [r for r, fields in SOCIAL_FIELDS.items() if name in fields]
+            broken = route.isin(routes) & ~uuid_field(v, name)
+        checks.append((name, broken))
+    return reasons_of(*checks)
+
+
+def post_rules(v: Column) -> Column:
+    return reasons_of(
+        ("description", jb.present(v, "description") & ~jb.is_string(v, "description")),
+        ("handle", jb.present(v, "handle") & ~str_len_between(v, "handle", 1)),
+        ("title", ~str_len_between(v, "title", 1)),
+        ("user_id", jb.present(v, "userId") & ~uuid_field(v, "userId")),
+    )
+
+
+def quote_rules(v: Column) -> Column:
+    amount = jb.js_number(v, "amount")
+    side = jb.string_field(v, "side")
+    return reasons_of(
+        ("amount", ~F.coalesce((amount > 0) & ~F.isnan(amount) & (amount < float("inf")), F.lit(False))),
+        ("side", ~F.coalesce(side.isin("buy", "sell"), F.lit(False))),
+    )
+
+
+def execute_rules(v: Column) -> Column:
+    return reasons_of(("order_id", ~uuid_field(v, "orderId")))
+
+
+def credit_rules(v: Column) -> Column:
+    return reasons_of(
+        ("amount", ~(jb.is_string(v, "amount") & is_digits(jb.string_field(v, "amount")))),
+        ("mint", ~str_len_between(v, "mint", 3)),
+        ("owner", ~str_len_between(v, "owner", 32)),
+    )
+
+
+def launch_decimals(v: Column) -> Column:
+    return F.try_variant_get(v, "$.decimals", "double")
+
+
+def launch_rules(v: Column) -> Column:
+    t = jb.json_type(v, "decimals")
+    numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE") | t.startswith("DECIMAL")
+    return reasons_of(
+        ("decimals", t.isNotNull() & ~F.coalesce(numeric & jb.is_whole_in(launch_decimals(v), 0, 9), F.lit(False))),
+        ("handle", ~str_len_between(v, "handle", 3, 20)),
+        ("initial_supply", ~(jb.is_string(v, "initialSupply") & is_digits(jb.string_field(v, "initialSupply")))),
+        ("symbol", ~str_len_between(v, "symbol", 1, 10)),
+        ("wallet", ~str_len_between(v, "wallet", 32, 44)),
+    )
+
+
+def user_upsert_rules(v: Column) -> Column:
+    return reasons_of(
+        ("avatar_url", jb.present(v, "avatarUrl") & ~(jb.is_string(v, "avatarUrl")
+                                                     & is_url(jb.string_field(v, "avatarUrl")))),
+        ("bio", jb.present(v, "bio") & ~jb.is_string(v, "bio")),
+        ("display_name", ~str_len_between(v, "displayName", 1)),
+        ("handle", ~str_len_between(v, "handle", 2)),
+    )
+
+
+def ensure_user_rules(v: Column) -> Column:
+    return reasons_of(("handle", ~str_len_between(v, "handle", 2, 32)))
+
+
+def creator_upsert_rules(v: Column) -> Column:
+    return reasons_of(
+        ("bio", jb.present(v, "bio") & ~jb.is_string(v, "bio")),
+        ("handle", ~str_len_between(v, "handle", 2)),
+        ("user_id", ~uuid_field(v, "userId")),
+        ("wallet", ~str_len_between(v, "wallet", 3)),
     )
+
+
+def wallet_binding_rules(v: Column) -> Column:
+    return reasons_of(("owner", ~str_len_between(v, "owner", 32)), ("user_id", ~uuid_field(v, "userId")))
+
+
+def validate_video_requests(api_requests: DataFrame) -> DataFrame:
+    """Video uploads: every broken rule per request, and the coerced fields when accepted."""
+    v = F.col("v")
+    duration, visibility = video_duration(v), video_visibility(v)
+    reasons = video_rules(v)
     df = _with_reasons(requests_for(api_requests, ["video"]), reasons)
     ok = F.col("accepted")
     return df.select(
@@ -91,12 +197,7 @@ def validate_order_requests(api_requests: DataFrame) -> DataFrame:
     v = F.col("v")
     side = jb.string_field(v, "side")
     amount = jb.string_field(v, "amountIn")
-    reasons = reasons_of(
-        ("amount_in", ~(jb.is_string(v, "amountIn") & is_digits(amount))),
-        ("mint", ~str_len_between(v, "mint", 8)),
-        ("payer", ~str_len_between(v, "payer", 32)),
-        ("side", ~F.coalesce(side.isin("buy", "sell"), F.lit(False))),
-    )
+    reasons = order_rules(v)
     df = _with_reasons(requests_for(api_requests, ["order"]), reasons)
     ok = F.col("accepted")
     return df.select(
@@ -108,17 +209,7 @@ def validate_order_requests(api_requests: DataFrame) -> DataFrame:
 
 def validate_social_requests(api_requests: DataFrame) -> DataFrame:
     """Follows, likes, comments and their removals: required UUID fields and comment bodies."""
-    v = F.col("v")
-    route = F.col("route")
-    checks = []
-    for name in ("body", "commentId", "followee", "follower", "userId", "videoId"):
-        if name == "body":
-            broken = (route == "comment") & ~str_len_between(v, "body", 1, 2000)
-        else:
-            routes = [r for r, fields in SOCIAL_FIELDS.items() if name in fields]
-            broken = route.isin(routes) & ~uuid_field(v, name)
-        checks.append((name, broken))
-    df = _with_reasons(requests_for(api_requests, SOCIAL_ROUTES), reasons_of(*checks))
+    df = _with_reasons(requests_for(api_requests, SOCIAL_ROUTES), social_rules(F.col("v"), F.col("route")))
     return df.select("request_id", "route", "accepted", "reasons", "received_at", "v")
 
 
@@ -169,12 +260,7 @@ def _typed(df: DataFrame, **cols: Column) -> DataFrame:
 
 def validate_post_requests(api_requests: DataFrame) -> DataFrame:
     v = F.col("v")
-    reasons = reasons_of(
-        ("description", jb.present(v, "description") & ~jb.is_string(v, "description")),
-        ("handle", jb.present(v, "handle") & ~str_len_between(v, "handle", 1)),
-        ("title", ~str_len_between(v, "title", 1)),
-        ("user_id", jb.present(v, "userId") & ~uuid_field(v, "userId")),
-    )
+    reasons = post_rules(v)
     df = _with_reasons(requests_for(api_requests, ["post"]), reasons)
     return _typed(df, title=jb.string_field(v, "title"),
                   description=F.coalesce(jb.string_field(v, "description"), F.lit("")))
@@ -182,30 +268,22 @@ def validate_post_requests(api_requests: DataFrame) -> DataFrame:
 
 def validate_quote_requests(api_requests: DataFrame) -> DataFrame:
     v = F.col("v")
-    amount = jb.js_number(v, "amount")
-    side = jb.string_field(v, "side")
-    reasons = reasons_of(
-        ("amount", ~F.coalesce((amount > 0) & ~F.isnan(amount) & (amount < float("inf")), F.lit(False))),
-        ("side", ~F.coalesce(side.isin("buy", "sell"), F.lit(False))),
-    )
+    amount, side = jb.js_number(v, "amount"), jb.string_field(v, "side")
+    reasons = quote_rules(v)
     df = _with_reasons(requests_for(api_requests, ["quote"]), reasons)
     return _typed(df, mint=jb.string_field(v, "mint"), side=side, amount=amount)
 
 
 def validate_execute_requests(api_requests: DataFrame) -> DataFrame:
     v = F.col("v")
-    reasons = reasons_of(("order_id", ~uuid_field(v, "orderId")))
+    reasons = execute_rules(v)
     df = _with_reasons(requests_for(api_requests, ["execute"]), reasons)
     return _typed(df, order_id=F.lower(jb.string_field(v, "orderId")))
 
 
 def validate_credit_requests(api_requests: DataFrame) -> DataFrame:
     v = F.col("v")
-    reasons = reasons_of(
-        ("amount", ~(jb.is_string(v, "amount") & is_digits(jb.string_field(v, "amount")))),
-        ("mint", ~str_len_between(v, "mint", 3)),
-        ("owner", ~str_len_between(v, "owner", 32)),
-    )
+    reasons = credit_rules(v)
     df = _with_reasons(requests_for(api_requests, ["credit"]), reasons)
     return _typed(df, owner=jb.string_field(v, "owner"), mint=jb.string_field(v, "mint"),
                   amount=jb.string_field(v, "amount").cast("decimal(38,0)"))
@@ -213,16 +291,8 @@ def validate_credit_requests(api_requests: DataFrame) -> DataFrame:
 
 def validate_launch_requests(api_requests: DataFrame) -> DataFrame:
     v = F.col("v")
-    t = jb.json_type(v, "decimals")
-    numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE") | t.startswith("DECIMAL")
-    decimals = F.try_variant_get(v, "$.decimals", "double")
-    reasons = reasons_of(
-        ("decimals", t.isNotNull() & ~F.coalesce(numeric & jb.is_whole_in(decimals, 0, 9), F.lit(False))),
-        ("handle", ~str_len_between(v, "handle", 3, 20)),
-        ("initial_supply", ~(jb.is_string(v, "initialSupply") & is_digits(jb.string_field(v, "initialSupply")))),
-        ("symbol", ~str_len_between(v, "symbol", 1, 10)),
-        ("wallet", ~str_len_between(v, "wallet", 32, 44)),
-    )
+    decimals = launch_decimals(v)
+    reasons = launch_rules(v)
     df = _with_reasons(requests_for(api_requests, ["launch"]), reasons)
     return _typed(df, wallet=jb.string_field(v, "wallet"), handle=jb.string_field(v, "handle"),
                   symbol=jb.string_field(v, "symbol"),
@@ -232,13 +302,7 @@ def validate_launch_requests(api_requests: DataFrame) -> DataFrame:
 
 def validate_user_upserts(api_requests: DataFrame) -> DataFrame:
     v = F.col("v")
-    reasons = reasons_of(
-        ("avatar_url", jb.present(v, "avatarUrl") & ~(jb.is_string(v, "avatarUrl")
-                                                     & is_url(jb.string_field(v, "avatarUrl")))),
-        ("bio", jb.present(v, "bio") & ~jb.is_string(v, "bio")),
-        ("display_name", ~str_len_between(v, "displayName", 1)),
-        ("handle", ~str_len_between(v, "handle", 2)),
-    )
+    reasons = user_upsert_rules(v)
     df = _with_reasons(requests_for(api_requests, ["upsert_user"]), reasons)
     return _typed(df, handle=jb.string_field(v, "handle"), display_name=jb.string_field(v, "displayName"),
                   avatar_url=jb.string_field(v, "avatarUrl"), bio=jb.string_field(v, "bio"))
@@ -246,19 +310,14 @@ def validate_user_upserts(api_requests: DataFrame) -> DataFrame:
 
 def validate_ensure_users(api_requests: DataFrame) -> DataFrame:
     v = F.col("v")
-    reasons = reasons_of(("handle", ~str_len_between(v, "handle", 2, 32)))
+    reasons = ensure_user_rules(v)
     df = _with_reasons(requests_for(api_requests, ["ensure_user"]), reasons)
     return _typed(df, handle=jb.string_field(v, "handle"))
 
 
 def validate_creator_upserts(api_requests: DataFrame) -> DataFrame:
     v = F.col("v")
-    reasons = reasons_of(
-        ("bio", jb.present(v, "bio") & ~jb.is_string(v, "bio")),
-        ("handle", ~str_len_between(v, "handle", 2)),
-        ("user_id", ~uuid_field(v, "userId")),
-        ("wallet", ~str_len_between(v, "wallet", 3)),
-    )
+    reasons = creator_upsert_rules(v)
     df = _with_reasons(requests_for(api_requests, ["upsert_creator"]), reasons)
     return _typed(df, user_id=jb.string_field(v, "userId"), handle=jb.string_field(v, "handle"),
                   wallet=jb.string_field(v, "wallet"), bio=jb.string_field(v, "bio"))
@@ -266,7 +325,7 @@ def validate_creator_upserts(api_requests: DataFrame) -> DataFrame:
 
 def validate_wallet_bindings(api_requests: DataFrame) -> DataFrame:
     v = F.col("v")
-    reasons = reasons_of(("owner", ~str_len_between(v, "owner", 32)), ("user_id", ~uuid_field(v, "userId")))
+    reasons = wallet_binding_rules(v)
     df = _with_reasons(requests_for(api_requests, ["bind_wallet"]), reasons)
     return _typed(df, owner=jb.string_field(v, "owner"), user_id=jb.string_field(v, "userId"))
 
@@ -276,28 +335,23 @@ ALL_ROUTES = SOCIAL_ROUTES + ("video", "order", "post", "quote", "execute", "cre
 
 
 def intake(api_requests: DataFrame) -> DataFrame:
-    """Every request of the log routed to its validator: request_id, route, received_at, accepted, reasons.
+    """Every request of the log routed to its rules in one pass: request_id, route, received_at, accepted, reasons.
 
-    Requests whose route is none of the site's routes (routes are matched
+    The log is deduplicated once and every body parsed once; the route picks
+    the rule set. Requests whose route is none of the site's routes (matched
     exactly) are quarantined with the reason 'route'.
     """
-    cols = ["request_id", "route", "received_at", "accepted", "reasons"]
-    # One deduplication shared by every validator: the identical exchange is reused.
-    api_requests = api_requests.dropDuplicates(["request_id"])
-    parts = [
-        validate_video_requests(api_requests).withColumn("route", F.lit("video")),
-        validate_order_requests(api_requests).withColumn("route", F.lit("order")),
-        validate_social_requests(api_requests),
-        validate_post_requests(api_requests), validate_quote_requests(api_requests),
-        validate_execute_requests(api_requests), validate_credit_requests(api_requests),
-        validate_launch_requests(api_requests), validate_user_upserts(api_requests),
-        validate_ensure_users(api_requests), validate_creator_upserts(api_requests),
-        validate_wallet_bindings(api_requests),
-    ]
-    unknown = (api_requests.filter(~F.col("route").isin(list(ALL_ROUTES)) | F.col("route").isNull())
-               .select("request_id", "route", "received_at", F.lit(False).alias("accepted"),
-                       F.array(F.lit("route")).alias("reasons")))
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out.unionByName(unknown)
+    rows = api_requests.dropDuplicates(["request_id"]).withColumn("v", jb.parse_body("body"))
+    v, route = F.col("v"), F.col("route")
+    by_route = {"video": video_rules, "order": order_rules, "post": post_rules, "quote": quote_rules,
+                "execute": execute_rules, "credit": credit_rules, "launch": launch_rules,
+                "upsert_user": user_upsert_rules, "ensure_user": ensure_user_rules,
+                "upsert_creator": creator_upsert_rules, "bind_wallet": wallet_binding_rules}
+    reasons = F.when(route.isin(*SOCIAL_ROUTES), social_rules(v, route))
+    for name, rules in by_route.items():
+        reasons = reasons.when(route == name, rules(v))
+    reasons = (F.when(~route.isin(*ALL_ROUTES) | route.isNull(), F.array(F.lit("route")))
+               .when(~jb.is_object(v), F.array(F.lit("json"))).otherwise(reasons.otherwise(F.array())))
+    return rows.select("request_id", "route", "received_at", F.size(reasons).alias("_n"),
+                       reasons.alias("reasons")).select(
+        "request_id", "route", "received_at", (F.col("_n") == 0).alias("accepted"), "reasons")
