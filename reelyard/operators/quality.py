@@ -60,7 +60,11 @@ def rules() -> dict[str, tuple[str, Column]]:
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    """Union in a balanced tree, so building the plan stays cheap for many parts."""
+    while len(parts) > 1:
+        parts = [parts[i].unionByName(parts[i + 1]) if i + 1 < len(parts) else parts[i]
+                 for i in range(0, len(parts), 2)]
+    return parts[0]
 
 
 def check_unique_keys(tables: dict) -> DataFrame:
@@ -99,22 +103,32 @@ def check_references(tables: dict) -> DataFrame:
     return _union(parts)
 
 
-def check_values(tables: dict) -> tuple[DataFrame, DataFrame]:
-    """Violations per rule (every rule listed, 0 included) and the violating rows per rule."""
+def _rules_by_table() -> dict[str, list]:
     by_table: dict[str, list] = {}
     for name, (table, broken) in rules().items():
-        by_table.setdefault(table, []).append((name, broken))
-    counts, rows = [], []
-    for table, checks in by_table.items():
-        df = tables[table]
-        agg = df.agg(*[F.count_if(F.coalesce(b, F.lit(False))).alias(n.replace(".", "__")) for n, b in checks])
-        stack = F.inline(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n.replace(".", "__")).alias("violations"))
-                                   for n, _ in checks]))
+        by_table.setdefault(table, []).append((name, F.coalesce(broken, F.lit(False))))
+    return by_table
+
+
+def check_values(tables: dict) -> DataFrame:
+    """Violations per rule, every rule listed (0 included): one aggregation per table."""
+    counts = []
+    for table, checks in _rules_by_table().items():
+        agg = tables[table].agg(*[F.count_if(b).alias(f"r{i}") for i, (_, b) in enumerate(checks)])
+        stack = F.inline(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(f"r{i}").alias("violations"))
+                                   for i, (n, _) in enumerate(checks)]))
         counts.append(agg.select(stack))
+    return _union(counts).select("rule", F.col("violations").cast("bigint"))
+
+
+def violating_rows(tables: dict) -> DataFrame:
+    """The rows breaking each rule, as JSON text, tagged with the rule (a side output of the checks)."""
+    rows = []
+    for table, checks in _rules_by_table().items():
+        df = tables[table]
         for n, b in checks:
-            rows.append(df.filter(F.coalesce(b, F.lit(False))).select(
-                F.lit(n).alias("rule"), F.to_json(F.struct(*df.columns)).alias("row")))
-    return _union(counts).select("rule", F.col("violations").cast("bigint")), _union(rows)
+            rows.append(df.filter(b).select(F.lit(n).alias("rule"), F.to_json(F.struct(*df.columns)).alias("row")))
+    return _union(rows)
 
 
 def health_report(tables: dict, names: list[str]) -> DataFrame:
@@ -128,8 +142,7 @@ def health_report(tables: dict, names: list[str]) -> DataFrame:
         for n in names])
     keys = check_unique_keys(tables).groupBy("table_name").agg(F.sum("n_rows").alias("n_key_violations"))
     orphans = check_references(tables).groupBy("table_name").agg(F.sum("n_rows").alias("n_orphans"))
-    counts, _ = check_values(tables)
-    viol = counts.select(F.split("rule", r"\.").getItem(0).alias("table_name"), "violations").groupBy(
+    viol = check_values(tables).select(F.split("rule", r"\.").getItem(0).alias("table_name"), "violations").groupBy(
         "table_name").agg(F.sum("violations").alias("n_rule_violations"))
     out = sizes.join(keys, "table_name", "left").join(orphans, "table_name", "left").join(viol, "table_name", "left")
     return out.select("table_name", F.col("n_rows").cast("bigint"), F.col("n_repeated_rows").cast("bigint"),

@@ -45,13 +45,22 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+_CHECKED: dict[tuple, bool] = {}
+
+
 def load_table(spark: SparkSession, location: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Scan one stored table with its declared schema, failing on a mismatch."""
+    """Scan one stored table with its declared schema, failing on a mismatch.
+
+    The stored schema is read from the file footers once per session and path.
+    """
     declared = schema or TABLES[name]
     path = table_path(location, name)
-    # Reading the footer schema touches metadata only, not the data.
-    check_schema(spark.read.parquet(path).schema, declared, name)
+    key = (id(spark), path, declared.json())
+    if key not in _CHECKED:
+        # Reading the footer schema touches metadata only, not the data.
+        check_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED[key] = True
     return spark.read.schema(declared).parquet(path)
 
 
