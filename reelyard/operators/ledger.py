@@ -230,3 +230,27 @@ def launch_tokens(requests: DataFrame, creators: DataFrame, tokens: DataFrame) -
             "request_id", F.array(F.when(F.col("creator_id").isNull(), F.lit("unknown_creator"))
                                   .otherwise(F.lit("mint_taken"))).alias("reasons")))
     return new, rejects
+
+
+def trade_volume(orders: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Market summary per mint over executed orders: counts by side, volumes, payers and first/last trade.
+
+    One aggregation keyed by mint with map-side partial aggregation, so a hot
+    token does not gather its orders in one task; distinct payers are counted
+    through a (mint, payer) pre-aggregation.
+    """
+    executed = orders.filter(F.col("status") == "executed")
+    per_payer = executed.groupBy("mint", "payer").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("side") == "buy").alias("buys"),
+        F.count_if(F.col("side") == "sell").alias("sells"), F.sum("amount_in").alias("spent"),
+        F.sum("amount_out").alias("received"), F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"))
+    per_mint = per_payer.groupBy("mint").agg(
+        F.sum("n").cast("bigint").alias("executed_orders"), F.sum("buys").cast("bigint").alias("buy_orders"),
+        F.sum("sells").cast("bigint").alias("sell_orders"), F.sum("spent").cast(MONEY).alias("amount_in_total"),
+        F.sum("received").cast(MONEY).alias("amount_out_total"),
+        F.count("payer").cast("bigint").alias("payers"), F.min("first_at").alias("first_trade_at"),
+        F.max("last_at").alias("last_trade_at"))
+    return per_mint.join(tokens.select("mint", "symbol"), "mint", "left").select(
+        "mint", "symbol", "executed_orders", "buy_orders", "sell_orders", "amount_in_total", "amount_out_total",
+        "payers", "first_trade_at", "last_trade_at")

@@ -355,3 +355,9 @@ def intake(api_requests: DataFrame) -> DataFrame:
     return rows.select("request_id", "route", "received_at", F.size(reasons).alias("_n"),
                        reasons.alias("reasons")).select(
         "request_id", "route", "received_at", (F.col("_n") == 0).alias("accepted"), "reasons")
+
+
+def reject_summary(verdicts: DataFrame) -> DataFrame:
+    """Quarantined requests counted per route and broken rule (a request counts once per rule)."""
+    rejected = verdicts.filter(~F.col("accepted")).select("route", F.explode("reasons").alias("reason"))
+    return rejected.groupBy("route", "reason").agg(F.count(F.lit(1)).alias("requests"))

@@ -114,3 +114,9 @@ def launches_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame
 
 def token_launch_batch(spark: SparkSession, location: str) -> DataFrame:
     return launches_with_rejects(spark, location)[0]
+
+
+def token_trade_volume(spark: SparkSession, location: str) -> DataFrame:
+    """Per mint: executed orders by side, base spent, tokens received, distinct payers, first and last trade."""
+    t = tables(spark, location, "token_orders", "tokens")
+    return ledger.trade_volume(t["token_orders"], t["tokens"])

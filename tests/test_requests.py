@@ -57,3 +57,15 @@ def test_made_up_bodies_get_every_broken_rule(spark):
         5: (False, ["route"]),
         6: (False, ["body", "userId"]),
     }
+
+
+def test_reject_summary_counts_each_broken_rule(spark, data_root):
+    log = tables(spark, f"{data_root}/sf0.01", "api_requests")["api_requests"]
+    verdicts = rq.intake(log)
+    expected = Counter()
+    for r in verdicts.collect():
+        if not r.accepted:
+            for reason in r.reasons:
+                expected[(r.route, reason)] += 1
+    got = {(r.route, r.reason): r.requests for r in rq.reject_summary(verdicts).collect()}
+    assert got == dict(expected)
