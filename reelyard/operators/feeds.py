@@ -31,12 +31,18 @@ def post_activities(posts: DataFrame) -> DataFrame:
         F.lit(None).cast("decimal(38,0)").alias("amount_in"), F.lit(None).cast("decimal(38,0)").alias("amount_out"))
 
 
-def order_activities(orders: DataFrame, wallet_owners: DataFrame, created_at: str = "created_at") -> DataFrame:
-    """One 'buy' activity per given order; actor is the user bound to the payer, NULL if unbound."""
+def order_activities(orders: DataFrame, wallet_owners: DataFrame, created_at: str = "created_at",
+                     side_aware: bool = False) -> DataFrame:
+    """One activity per given order; actor is the user bound to the payer, NULL if unbound.
+
+    The verb is 'buy' for every order, as the site logs it, or the order's
+    side with ``side_aware``.
+    """
     owners = wallet_owners.select(F.col("owner").alias("payer"), F.col("user_id").alias("actor"))
     joined = orders.join(owners, "payer", "left")
+    verb = F.col("side") if side_aware else F.lit("buy")
     return joined.select(
-        F.col("id"), F.col(created_at).alias("created_at"), "actor", F.lit("buy").alias("verb"),
+        F.col("id"), F.col(created_at).alias("created_at"), "actor", verb.alias("verb"),
         F.lit("order").alias("object_type"), F.col("id").alias("object_id"), F.lit(None).cast("string").alias("title"),
         "mint", "payer", "amount_in", "amount_out")
 

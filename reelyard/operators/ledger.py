@@ -129,18 +129,26 @@ def settle(executes: DataFrame, orders: DataFrame, tokens: DataFrame) -> tuple[D
     return changes, next_orders, rejects
 
 
-def order_legs(changes: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Two 'order-exec' legs per applied order, both for the payer: base spent and token received.
-
-    The side is ignored, so sells book like buys. Ids derive from (order, leg).
+def order_legs(changes: DataFrame, tokens: DataFrame, side_aware: bool = False) -> DataFrame:
+    """Two 'order-exec' legs per applied order, both for the payer.
+
+    By default the side is ignored, as the site books it: the payer spends
+    ``amount_in`` of the base token and receives ``amount_out`` of the mint,
+    so sells book like buys. With ``side_aware`` a sell spends ``amount_in``
+    of the mint and receives ``amount_out`` of the base token. Ids derive
+    from (order, leg).
     """
     applied = changes.filter("applied").join(tokens.select("mint", "base_token"), "mint", "left")
+    base = F.coalesce("base_token", F.lit(BASE_TOKEN))
+    sell = (F.col("side") == "sell") if side_aware else F.lit(False)
+    spent_mint = F.when(sell, F.col("mint")).otherwise(base)
+    got_mint = F.when(sell, base).otherwise(F.col("mint"))
     legs = applied.select(
         "order_id", "payer", "executed_at",
         F.inline(F.array(
-            F.struct(F.lit("base").alias("leg"), F.coalesce("base_token", F.lit(BASE_TOKEN)).alias("leg_mint"),
+            F.struct(F.lit("base").alias("leg"), spent_mint.alias("leg_mint"),
                      (F.lit(0).cast(MONEY) - F.col("amount_in")).cast(MONEY).alias("delta")),
-            F.struct(F.lit("token").alias("leg"), F.col("mint").alias("leg_mint"),
+            F.struct(F.lit("token").alias("leg"), got_mint.alias("leg_mint"),
                      F.col("amount_out").cast(MONEY).alias("delta")))))
     return legs.select(
         "order_id", "leg", key_uuid("ledger", F.col("order_id"), F.col("leg")).alias("id"),

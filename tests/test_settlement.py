@@ -74,3 +74,18 @@ def test_home_feed_holds_the_trade_and_not_the_traders_own(spark, scratch_dir):
     page = feeds.home_feeds(acts, follow_edges(t["follows"], "2026-07-01T00:00:00Z"), t["users"], t["tokens"]).collect()
     assert [(r.viewer_id, r.verb, r.actor_handle, r.token_symbol) for r in page] == [("alice", "buy", "bob", "CLIP")]
     assert frame(spark, "users", []).count() == 0
+
+
+def test_side_aware_booking_swaps_the_mints_of_a_sell(spark):
+    changes = spark.createDataFrame(
+        [("o1", True, "MTOKEN", "sell", Decimal(10), Decimal(4), WALLET, hours_ago(1))],
+        "order_id string, applied boolean, mint string, side string, amount_in decimal(38,0), "
+        "amount_out decimal(38,0), payer string, executed_at timestamp")
+    tokens = frame(spark, "tokens", [{"mint": "MTOKEN", "creator_id": "c", "curve": "linear-stub"}])
+    site = {r.leg: (r.mint, r.delta) for r in ledger.order_legs(changes, tokens).collect()}
+    aware = {r.leg: (r.mint, r.delta) for r in ledger.order_legs(changes, tokens, side_aware=True).collect()}
+    assert site == {"base": ("USDC", Decimal(-10)), "token": ("MTOKEN", Decimal(4))}
+    assert aware == {"base": ("MTOKEN", Decimal(-10)), "token": ("USDC", Decimal(4))}
+    orders = changes.withColumnRenamed("order_id", "id")
+    owners = frame(spark, "wallet_owners", [])
+    assert feeds.order_activities(orders, owners, "executed_at", side_aware=True).first().verb == "sell"
