@@ -64,9 +64,9 @@ class EngagementState(StatefulProcessor):
                 name = "like" if kind == "like" else "comment"
                 k = _KINDS[name] + engager
                 last, top = f"last_{name}_at", f"{name}_top"
-                if self.first.containsKey((k,)):
-                    old = self.first.getValue((k,))[0]
-                    if t >= old:
+                stored = self.first.getValue((k,))
+                if stored is not None:
+                    if t >= stored[0]:
                         continue
                     self.first.updateValue((k,), (t,))
                     if s[top] == k:
