@@ -52,11 +52,6 @@ def string_field(v: Column, name: str) -> Column:
     return F.when(is_string(v, name), F.try_variant_get(v, _path(name), "string"))
 
 
-def is_integer_literal(v: Column, name: str) -> Column:
-    t = json_type(v, name)
-    return F.coalesce(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
-
-
 def js_number(v: Column, name: str) -> Column:
     """ECMAScript ToNumber of the field as a double; NULL when the key is absent.
 

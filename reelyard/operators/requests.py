@@ -246,12 +246,6 @@ def resolve_post_authors(api_requests: DataFrame, users: DataFrame) -> DataFrame
         "received_at", "v")
 
 
-def quarantine(rejected: DataFrame, route: str | None = None) -> DataFrame:
-    """Shape rejected requests for the quarantine sink: request_id, route, reasons."""
-    cols = ["request_id", F.lit(route).alias("route") if route else F.col("route"), "reasons"]
-    return rejected.select(*cols)
-
-
 def _typed(df: DataFrame, **cols: Column) -> DataFrame:
     ok = F.col("accepted")
     return df.select("request_id", "route", "accepted", "reasons", "received_at",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,11 +56,6 @@ def maybe_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def rank_sequence(spark: SparkSession, k: int) -> DataFrame:
-    """A k-row table of ranks 1..k, for joining on rank instead of a cross join."""
-    return spark.range(1, k + 1).select(F.col("id").cast("int").alias("rank"))
-
-
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order`` without gathering them into one task.
 
