@@ -93,3 +93,46 @@ def test_creator_upserts_equal_sequential_replay(spark, data_root, folder):
 
     assert as_set([r.asDict() for r in nxt.collect()]) == as_set(state)
     assert sorted(r.request_id for r in rejects.collect()) == sorted(rejected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_comment_changes_equal_sequential_replay(spark, data_root, folder):
+    loc = f"{data_root}/{folder}"
+    t = tables(spark, loc, "comments", "videos", "users", "api_requests")
+    users = {r.id for r in t["users"].select("id").collect()}
+    videos = {r.id for r in t["videos"].select("id").collect()}
+    state = {}
+    for r in t["comments"].filter(F.col("object_type") == "video").collect():
+        state[r.id] = (r.object_id, r.user_id, r.body, r.created_at, None)
+    reqs = rq.social_fields(rq.validate_social_requests(t["api_requests"])).filter(
+        F.col("route").isin("comment", "uncomment")).collect()
+    got_rows = changes.comment_changes_apply(spark, loc).collect()
+    new_id = {r.request_id: r.id for r in got_rows if r.request_id is not None}
+    for r in sorted(reqs, key=lambda r: (r.received_at, r.request_id)):
+        if r.route == "comment":
+            if r.video_id in videos and r.user_id in users:
+                state[new_id[r.request_id]] = (r.video_id, r.user_id, r.body, r.received_at, r.request_id)
+        elif r.comment_id in state and state[r.comment_id][1] == r.user_id:
+            del state[r.comment_id]
+    got = {r.id: (r.video_id, r.user_id, r.body, r.created_at, r.request_id) for r in got_rows}
+    assert got == state
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_user_upserts_equal_sequential_replay(spark, data_root, folder):
+    loc = f"{data_root}/{folder}"
+    t = tables(spark, loc, "users", "api_requests")
+    state = {r.handle: [r.id, r.display_name, r.avatar_url, r.bio, r.created_at] for r in t["users"].collect()}
+    valid = rq.validate_user_upserts(t["api_requests"]).filter("accepted").collect()
+    for r in sorted(valid, key=lambda r: (r.received_at, r.request_id)):
+        if r.handle in state:
+            state[r.handle][1:4] = [r.display_name, r.avatar_url, r.bio]
+        else:
+            state[r.handle] = [None, r.display_name, r.avatar_url, r.bio, r.received_at]
+    got = {r.handle: [r.id, r.display_name, r.avatar_url, r.bio, r.created_at]
+           for r in changes.user_upserts_apply(spark, loc).collect()}
+    assert set(got) == set(state)
+    for handle, row in state.items():
+        assert got[handle][1:] == row[1:]
+        assert row[0] is None or got[handle][0] == row[0]
+    assert len({row[0] for row in got.values()}) == len(got)
