@@ -86,9 +86,8 @@ def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comment
     Rows: posts created in the window and owned videos created up to
     ``as_of`` (only those created in the window unless ``revival``, where an
     old video may return through fresh engagement). ``in_window`` marks
-    creation inside the window. Without ``revival`` the engagement rows are
-    first reduced to the candidates when their key set is small enough to
-    broadcast.
+    creation inside the window. The engagement rows are first reduced to the
+    candidates when their key set is small enough to broadcast.
     """
     lo, hi = since_of(as_of, window_hours), instant(as_of)
     post_rows = posts.filter(F.col("created_at").between(lo, hi)).select(
@@ -100,9 +99,21 @@ def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comment
         F.lit("video").alias("object_type"), F.col("id").alias("object_id"), F.col("user_id").alias("creator_id"),
         "title", "created_at", F.col("last_engaged_at").alias("stored_engaged_at"))
     cands = post_rows.unionByName(video_rows).withColumn("in_window", F.col("created_at") >= lo)
+    if revival:
+        # An older video can only return through an engagement time inside the
+        # window: its stored time, or a like or comment row stamped there. That
+        # narrow key set (found with pushed-down time filters) bounds the
+        # candidates, so lifetime counts are only needed for recently active objects.
+        recent = (likes.filter(F.col("created_at").between(lo, hi)).select(*OBJECT_KEYS)
+                  .unionByName(comments.filter(F.col("created_at").between(lo, hi)).select(*OBJECT_KEYS))
+                  .unionByName(videos.filter(F.col("last_engaged_at").between(lo, hi)).select(
+                      F.lit("video").alias("object_type"), F.col("id").alias("object_id")))
+                  .distinct())
+        cands = cands.join(recent.withColumn("_recent", F.lit(True)), OBJECT_KEYS, "left").filter(
+            F.col("in_window") | F.col("_recent").isNotNull()).drop("_recent")
     # One bounded count decides whether the candidates (and so their creators)
     # are few enough to pre-filter the engagement rows with a broadcast.
-    prefilter = not revival and fits_broadcast(cands, MAX_BROADCAST_KEYS)
+    prefilter = fits_broadcast(cands, MAX_BROADCAST_KEYS)
     if prefilter:
         keys = F.broadcast(cands.select(*OBJECT_KEYS))
         likes = likes.join(keys, OBJECT_KEYS, "left_semi")
