@@ -29,6 +29,7 @@ from reelyard.functions.clock import DEFAULT_AS_OF, age_hours, hours_before, ins
 from reelyard.functions.numbers import score6
 from reelyard.operators.engagement import engagement_events, follow_edges
 from reelyard.operators.topk import fits_broadcast
+from reelyard.session import cut_lineage
 
 MODELS = ("flat", "log_published", "log_engaged", "log_revival", "exponential", "hyperbolic", "linear")
 DEFAULT_MODEL = "log_engaged"
@@ -206,6 +207,10 @@ def score_models(models, tables: dict, as_of=DEFAULT_AS_OF, window_hours: int =
     follows = tables["follows"] if NEEDS_FOLLOWS & set(models) else None
     frame = scoring_frame(tables["posts"], tables["videos"], tables["likes"], tables["comments"], follows, as_of,
                           window_hours, revival="log_revival" in models)
+    if len(models) > 1:
+        # Several models read the same frame: materialise it once (one row per
+        # candidate, so small) instead of relying on exchange reuse.
+        frame = cut_lineage(frame)
     return {m: _model_rows(frame, m, as_of, window_hours) for m in models}
 
 

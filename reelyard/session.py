@@ -29,7 +29,7 @@ def build_session(master: str | None = None, app_name: str = "reelyard",
     """Build (or fetch) a session with the recommended settings.
 
     ``checkpoint_dir`` is only applied when the cluster has not already named
-    one in ``spark.checkpoint.dir``.
+    a checkpoint folder (``spark.checkpoint.dir``).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -41,15 +41,14 @@ def build_session(master: str | None = None, app_name: str = "reelyard",
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written state."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return path
