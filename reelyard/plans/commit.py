@@ -150,3 +150,17 @@ def quality_outputs(spark: SparkSession, location: str, out: str) -> None:
     write_state(missing, out, "unknown_requested_videos")
 
 
+
+
+def rebuild_activity_log(spark: SparkSession, location: str, out: str) -> None:
+    """Store the activity log rebuilt from posts and executed orders, meta as JSON text."""
+    write_state(feed_ops.with_meta(feeds.activity_log(spark, location)), out, "activities")
+
+
+def quarantine_requests(spark: SparkSession, location: str, out: str) -> None:
+    """Split the request log: rejected requests with every broken rule, and accepted ones for the change jobs."""
+    verdicts = quality.request_intake(spark, location)
+    write_quarantine(verdicts.filter(~F.col("accepted")).select("request_id", "route", "reasons"), out, "intake")
+    log = tables(spark, location, "api_requests")["api_requests"].dropDuplicates(["request_id"])
+    accepted = log.join(verdicts.filter("accepted").select("request_id"), "request_id", "left_semi")
+    write_state(accepted, out, "accepted_requests")

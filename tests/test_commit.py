@@ -35,6 +35,13 @@ def test_every_commit_job_writes(spark, data_root, scratch_dir):
     commit.backfill(spark, loc, f"{out}/backfill")
     commit.repair_owners(spark, loc, f"{out}/repair")
     commit.quality_outputs(spark, loc, f"{out}/quality")
+    commit.rebuild_activity_log(spark, loc, f"{out}/log")
+    commit.quarantine_requests(spark, loc, f"{out}/intake")
+    assert spark.read.parquet(f"{out}/log/activities.parquet").filter("meta IS NULL").count() == 0
+    stored = spark.read.parquet(f"{loc}/api_requests.parquet").select("request_id").distinct().count()
+    kept = spark.read.parquet(f"{out}/intake/accepted_requests.parquet").count()
+    held = spark.read.parquet(f"{out}/intake/quarantine/intake").count()
+    assert kept + held == stored
     assert read_snapshot(spark, f"{out}/snapshot").select("window_hours").distinct().count() == 2
     assert len(os.listdir(f"{out}/models")) == 7
     assert read_snapshot(spark, f"{out}/history").select("computed_at").distinct().count() == 2
