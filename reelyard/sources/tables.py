@@ -9,6 +9,7 @@ instead of a silent column of nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelyard.schemas import TABLES
@@ -75,3 +76,27 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def load_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict,
+                    partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Read one table from a live PostgreSQL database, typed like the Parquet tables.
+
+    With ``partition_column`` and bounds the read is split into
+    ``num_partitions`` range queries that run in parallel on the executors.
+    Columns are cast to the declared types (uuid and text become strings;
+    PostgreSQL's numeric(39,0) amounts are narrowed to decimal(38,0), and a
+    value that does not fit fails the read instead of turning NULL).
+    """
+    declared = TABLES[name]
+    reader = spark.read.option("fetchsize", 10_000)
+    if partition_column is not None:
+        df = reader.jdbc(url, name, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                         numPartitions=num_partitions, properties=properties)
+    else:
+        df = reader.jdbc(url, name, properties=properties)
+    missing = [f.name for f in declared.fields if f.name not in df.columns]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing column(s) {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
