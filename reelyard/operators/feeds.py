@@ -89,9 +89,10 @@ def home_feeds(activities: DataFrame, edges: DataFrame, users: DataFrame, tokens
 
 def posts_by_user(posts: DataFrame, users: DataFrame, limit: int = 25, as_of=DEFAULT_AS_OF) -> DataFrame:
     check_limit(limit, 1, 100)
-    known = posts.filter(F.col("created_at") <= instant(as_of)).join(
-        users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    page = top_k_per_key(known, ["user_id"], newest_first(), limit)
+    # Rank first (each user's page only depends on their own posts), then keep
+    # known users: the semi-join then sees at most ``limit`` rows per user.
+    ranked = top_k_per_key(posts.filter(F.col("created_at") <= instant(as_of)), ["user_id"], newest_first(), limit)
+    page = ranked.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     return page.select("user_id", F.col("rank").cast("int").alias("rank"), "id", "title", "description", "created_at")
 
 
