@@ -105,14 +105,16 @@ def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comment
         # An older video can only return through an engagement time inside the
         # window: its stored time, or a like or comment row stamped there. That
         # narrow key set (found with pushed-down time filters) bounds the
-        # candidates, so lifetime counts are only needed for recently active objects.
+        # candidates, so lifetime counts are only needed for recently active
+        # objects. The candidates are materialised once: the size check, the
+        # pre-filter and the join all read them.
         recent = (likes.filter(F.col("created_at").between(lo, hi)).select(*OBJECT_KEYS)
                   .unionByName(comments.filter(F.col("created_at").between(lo, hi)).select(*OBJECT_KEYS))
                   .unionByName(videos.filter(F.col("last_engaged_at").between(lo, hi)).select(
                       F.lit("video").alias("object_type"), F.col("id").alias("object_id")))
                   .distinct())
-        cands = cands.join(recent.withColumn("_recent", F.lit(True)), OBJECT_KEYS, "left").filter(
-            F.col("in_window") | F.col("_recent").isNotNull()).drop("_recent")
+        cands = cut_lineage(cands.join(recent.withColumn("_recent", F.lit(True)), OBJECT_KEYS, "left").filter(
+            F.col("in_window") | F.col("_recent").isNotNull()).drop("_recent"))
     # One bounded count decides whether the candidates (and so their creators)
     # are few enough to pre-filter the engagement rows with a broadcast.
     prefilter = fits_broadcast(cands, MAX_BROADCAST_KEYS)
