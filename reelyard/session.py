@@ -49,14 +49,6 @@ def build_session(master: str | None = None, app_name: str = "reelyard",
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written state."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return path
-
-
 def cut_lineage(df):
     """Materialise ``df`` for iterative jobs.
 
