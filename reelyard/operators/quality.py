@@ -68,17 +68,30 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def check_unique_keys(tables: dict) -> DataFrame:
-    """Key values held by two or more rows: table_name, key_name, key_value, n_rows."""
-    parts = []
+    """Key values held by two or more rows: table_name, key_name, key_value, n_rows.
+
+    All keys of one table are counted in a single aggregation over grouping
+    sets, so each table is scanned once however many unique keys it has.
+    """
+    by_table: dict[str, list] = {}
     for table, name, cols in UNIQUE_KEYS:
-        exprs = [F.lower(F.col(x)) if (table, x) in CASE_FOLDED else F.col(x) for x in cols]
-        rows = tables[table].select(*[e.alias(f"k{i}") for i, e in enumerate(exprs)])
-        rows = rows.filter(reduce(lambda a, b: a & b, [F.col(f"k{i}").isNotNull() for i in range(len(cols))]))
-        grouped = rows.groupBy(*[f"k{i}" for i in range(len(cols))]).agg(F.count(F.lit(1)).alias("n_rows"))
-        parts.append(grouped.filter(F.col("n_rows") > 1).select(
-            F.lit(table).alias("table_name"), F.lit(name).alias("key_name"),
-            F.concat_ws("|", *[F.col(f"k{i}").cast("string") for i in range(len(cols))]).alias("key_value"),
-            "n_rows"))
+        by_table.setdefault(table, []).append((name, cols))
+    parts = []
+    for table, keys in by_table.items():
+        columns = sorted({c for _, cols in keys for c in cols})
+        df = tables[table].select(*[(F.lower(F.col(c)) if (table, c) in CASE_FOLDED else F.col(c)).alias(c)
+                                    for c in columns])
+        sets = [[F.col(c) for c in cols] for _, cols in keys]
+        counted = df.groupingSets(sets, *columns).agg(F.count(F.lit(1)).alias("n_rows"),
+                                                      F.grouping_id().alias("_gid"))
+        for name, cols in keys:
+            # grouping_id sets a bit for every column left out of the grouping set.
+            gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
+            hit = counted.filter((F.col("_gid") == gid) & (F.col("n_rows") > 1))
+            hit = hit.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+            parts.append(hit.select(F.lit(table).alias("table_name"), F.lit(name).alias("key_name"),
+                                    F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key_value"),
+                                    "n_rows"))
     return _union(parts)
 
 
