@@ -84,14 +84,19 @@ def check_unique_keys(tables: dict) -> DataFrame:
         sets = [[F.col(c) for c in cols] for _, cols in keys]
         counted = df.groupingSets(sets, *columns).agg(F.count(F.lit(1)).alias("n_rows"),
                                                       F.grouping_id().alias("_gid"))
+        # grouping_id sets a bit for every column left out of a grouping set;
+        # one projection names each set's key and renders its value.
+        name_of, value_of, complete = None, None, None
         for name, cols in keys:
-            # grouping_id sets a bit for every column left out of the grouping set.
             gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
-            hit = counted.filter((F.col("_gid") == gid) & (F.col("n_rows") > 1))
-            hit = hit.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-            parts.append(hit.select(F.lit(table).alias("table_name"), F.lit(name).alias("key_name"),
-                                    F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key_value"),
-                                    "n_rows"))
+            is_set = F.col("_gid") == gid
+            value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+            filled = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+            name_of = (F.when(is_set, F.lit(name)) if name_of is None else name_of.when(is_set, F.lit(name)))
+            value_of = (F.when(is_set, value) if value_of is None else value_of.when(is_set, value))
+            complete = (F.when(is_set, filled) if complete is None else complete.when(is_set, filled))
+        parts.append(counted.filter((F.col("n_rows") > 1) & complete).select(
+            F.lit(table).alias("table_name"), name_of.alias("key_name"), value_of.alias("key_value"), "n_rows"))
     return _union(parts)
 
 
