@@ -20,7 +20,7 @@ JOBS = {
     "trending_page": trending.page_global, "trending_refresh": trending.trending_refresh,
     "trending_all_models": trending.all_models, "trending_windows": trending.multi_window_refresh,
     "trending_breakdown": trending.breakdown, "trending_personalized": trending.personalized,
-    "engagement_counts": trending.engagement_counts, "follower_counts": trending.follower_counts,
+    "creator_summary": trending.creator_summary, "engagement_counts": trending.engagement_counts, "follower_counts": trending.follower_counts,
     "activity_log": feeds.activity_log, "home_feed": feeds.home_feed, "posts_by_user": feeds.posts_by_user,
     "videos_by_handle": feeds.videos_by_handle, "following_lists": feeds.following_lists,
     "wallet_balances": ledger.wallet_balances, "wallet_holdings": ledger.wallet_holdings,

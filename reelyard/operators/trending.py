@@ -232,3 +232,24 @@ def score_model(model: str, tables: dict, as_of=DEFAULT_AS_OF, window_hours: int
     if model not in MODELS:
         raise ValueError(f"unknown trending model {model!r}; choose one of {', '.join(MODELS)}")
     return score_models([model], tables, as_of, window_hours)[model]
+
+
+def creator_summary(tables: dict, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
+    """Per creator with items in the window: item count, their lifetime likes and comments, total and
+    new followers, and the best default-model score.
+
+    Built on the shared scoring frame, so it costs one engagement aggregation.
+    """
+    frame = scoring_frame(tables["posts"], tables["videos"], tables["likes"], tables["comments"], tables["follows"],
+                          as_of, window_hours)
+    scored = _model_rows(frame, DEFAULT_MODEL, as_of, window_hours).join(
+        frame.select(*OBJECT_KEYS, "f_all", "f_win"), OBJECT_KEYS)
+    handles = tables["users"].select(F.col("id").alias("creator_id"), F.col("handle").alias("creator_handle"))
+    per_creator = scored.groupBy("creator_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("likes_count").alias("likes"),
+        F.sum("comments_count").alias("comments"), F.max("f_all").alias("followers"),
+        F.max("f_win").alias("new_followers"), F.max("score").alias("top_score"))
+    return per_creator.join(handles, "creator_id", "left").select(
+        "creator_id", "creator_handle", F.col("items").cast("bigint"), F.col("likes").cast("bigint"),
+        F.col("comments").cast("bigint"), F.col("followers").cast("bigint"), F.col("new_followers").cast("bigint"),
+        "top_score")

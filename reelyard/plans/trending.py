@@ -145,3 +145,8 @@ def personalized(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, window
                                       scores_nonnegative=model not in ("linear",))
 
 
+
+
+def creator_summary(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
+    """Per creator with items in the window: items, likes, comments, followers, new followers, best score."""
+    return trending.creator_summary(tables(spark, location, *SCORE_TABLES, "users"), as_of, window_hours)
