@@ -101,24 +101,33 @@ def check_unique_keys(tables: dict) -> DataFrame:
 
 
 def check_references(tables: dict) -> DataFrame:
-    """Non-NULL references with no parent: table_name, column_name, value, n_rows."""
-    parts = []
+    """Non-NULL references with no parent: table_name, column_name, value, n_rows.
+
+    Every child row is exploded into its references tagged with the parent
+    they must match, all references are counted in one aggregation (map-side
+    partial counts collapse hot values), and the distinct values are
+    anti-joined once against a tagged union of the parent keys.
+    """
+    refs: dict[str, list] = {}
     for child, col, parent, pcol, _ in REFERENCES:
-        counted = (tables[child].filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value"))
-                   .agg(F.count(F.lit(1)).alias("n_rows")))
-        orphans = counted.join(tables[parent].select(F.col(pcol).alias("value")), "value", "left_anti")
-        parts.append(orphans.select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "value",
-                                    "n_rows"))
+        refs.setdefault(child, []).append((col, F.lit(parent)))
     for child, col in POLYMORPHIC:
-        counted = (tables[child].filter(F.col(col).isNotNull()).groupBy("object_type", F.col(col).alias("value"))
-                   .agg(F.count(F.lit(1)).alias("n_rows")))
-        parents = tables["posts"].select(F.lit("post").alias("object_type"), F.col("id").alias("value")).unionByName(
-            tables["videos"].select(F.lit("video").alias("object_type"), F.col("id").alias("value")))
-        orphans = counted.join(parents, ["object_type", "value"], "left_anti")
-        per_value = orphans.groupBy("value").agg(F.sum("n_rows").alias("n_rows"))
-        parts.append(per_value.select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "value",
-                                      F.col("n_rows").cast("bigint").alias("n_rows")))
-    return _union(parts)
+        parent = F.when(F.col("object_type") == "post", F.lit("posts")).when(
+            F.col("object_type") == "video", F.lit("videos"))
+        refs.setdefault(child, []).append((col, parent))
+    children = _union([
+        tables[child].select(F.lit(child).alias("table_name"), F.explode(F.array(*[
+            F.struct(F.lit(col).alias("column_name"), F.col(col).alias("value"), parent.alias("parent"))
+            for col, parent in cols])).alias("r")).select("table_name", "r.*")
+        for child, cols in refs.items()])
+    counted = (children.filter(F.col("value").isNotNull())
+               .groupBy("table_name", "column_name", "parent", "value").agg(F.count(F.lit(1)).alias("n_rows")))
+    keys = sorted({(parent, pcol) for _, _, parent, pcol, _ in REFERENCES} | {("posts", "id"), ("videos", "id")})
+    parents = _union([tables[parent].select(F.lit(parent).alias("parent"), F.col(pcol).alias("value"))
+                      for parent, pcol in keys])
+    orphans = counted.join(parents, ["parent", "value"], "left_anti")
+    return orphans.groupBy("table_name", "column_name", "value").agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"))
 
 
 def _rules_by_table() -> dict[str, list]:
