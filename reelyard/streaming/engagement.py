@@ -37,6 +37,8 @@ _SUMMARY = T.StructType([
     T.StructField("last_comment_at", T.TimestampType()), T.StructField("comment_top", T.StringType()),
 ])
 _KINDS = {"like": "l:", "comment": "c:"}
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _py(ts):
@@ -106,7 +108,15 @@ def engagement_updates(likes: DataFrame, comments: DataFrame, object_type: str |
 def start_engagement_counts(spark: SparkSession, likes_path: str, comments_path: str, state_root: str,
                             object_type: str | None = None, available_now: bool = True,
                             max_files_per_trigger: int | None = None):
-    """Start the stream; outputs land under ``state_root``/output, state under ``state_root``/checkpoint."""
+    """Start the stream; outputs land under ``state_root``/output, state under ``state_root``/checkpoint.
+
+    The per-object map state needs the RocksDB state store. When the caller's
+    session uses another provider, the query runs in a sibling session (same
+    cluster, own settings) so the caller's settings stay untouched.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) != ROCKSDB_PROVIDER:
+        spark = spark.newSession()
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
     likes = stream_table(spark, likes_path, "likes", max_files_per_trigger)
     comments = stream_table(spark, comments_path, "comments", max_files_per_trigger)
     out = f"{state_root.rstrip('/')}/output"
