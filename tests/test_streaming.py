@@ -103,3 +103,17 @@ def test_quarantine_stream_equals_batch_rejects(spark, sf001, scratch_dir):
     judged = spark.read.parquet(f"{sf001}/api_requests.parquet").filter(
         F.col("route").isin("video", "order", "follow", "unfollow", "like", "unlike", "comment", "uncomment"))
     assert accepted.count() + got.count() == judged.select("request_id").distinct().count()
+
+
+def test_engagement_stream_runs_from_a_session_without_rocksdb(spark, sf001, scratch_dir):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    likes = _split(spark, sf001, "likes", scratch_dir, parts=1)
+    comments = _split(spark, sf001, "comments", scratch_dir, parts=1)
+    _deliver(likes, f"{scratch_dir}/in/likes", 0, 1)
+    _deliver(comments, f"{scratch_dir}/in/comments", 0, 1)
+    got = engagement.run_engagement_counts(plain, f"{scratch_dir}/in/likes", f"{scratch_dir}/in/comments",
+                                           f"{scratch_dir}/state")
+    assert got.count() > 0
+    assert plain.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
