@@ -41,6 +41,42 @@ def trending_breakdown(scores: DataFrame, limit: int = 50) -> DataFrame:
                        "likes_count", "comments_count", "follows_count", "score")
 
 
+def _page_entry(score) -> "F.Column":
+    """A page entry as a struct whose natural order is the page order (score desc, time desc, type, id)."""
+    return F.struct((F.lit(0) - score).alias("neg_score"), (F.lit(0) - F.unix_micros("created_at")).alias("neg_at"),
+                    "object_type", "object_id", "creator_id", "creator_handle", "base_score",
+                    score.alias("score"))
+
+
+def _pages_from_global_and_boosted(viewers: DataFrame, base: DataFrame, followed: DataFrame, k: int,
+                                   boost) -> DataFrame:
+    """Non-negative scores: merge each viewer's best boosted items with the global top k.
+
+    Only boosted candidates (at most k per viewer after the per-key limit) are
+    shuffled; the global top k travels as a scalar subquery holding a k-element
+    array, and the merge, sort and cut run as array functions on each viewer
+    row, so no viewer x k rows are ever shuffled.
+    """
+    plain = F.col("base_score").cast("decimal(22,8)")
+    per_creator = top_k_per_key(base, ["creator_id"], page_order(), k, rank_col="creator_rank")
+    boosted = (followed.join(viewers, "viewer_id", "left_semi")
+               .join(per_creator.drop("creator_rank"), "creator_id", "inner")
+               .withColumn("score", boost))
+    best = top_k_per_key(boosted, ["viewer_id"], page_order(), k, rank_col="_r")
+    mine = best.groupBy("viewer_id").agg(F.sort_array(F.collect_list(_page_entry(F.col("score")))).alias("mine"))
+    top = top_k(base.withColumn("score", plain), page_order(), k, rank_col="_r")
+    everyone = top.agg(F.sort_array(F.collect_list(_page_entry(F.col("score"))))).scalar()
+    pages = viewers.join(mine, "viewer_id", "left").select("viewer_id", "mine", everyone.alias("everyone"))
+    # Viewers without boosted items get an empty list of the same type.
+    pages = pages.withColumn("mine", F.coalesce("mine", F.filter("everyone", lambda e: F.lit(False))))
+    others = F.filter(F.col("everyone"), lambda g: ~F.exists(
+        F.col("mine"), lambda b: (b["object_type"] == g["object_type"]) & (b["object_id"] == g["object_id"])))
+    merged = F.slice(F.sort_array(F.concat(F.col("mine"), others)), 1, k)
+    out = pages.select("viewer_id", F.posexplode(merged).alias("pos", "e"))
+    return out.select("viewer_id", (F.col("pos") + 1).cast("int").alias("rank"), "e.object_type", "e.object_id",
+                      "e.creator_id", "e.creator_handle", "e.base_score", "e.score")
+
+
 def personalized_pages(spark: SparkSession, viewers: DataFrame, items: DataFrame, edges: DataFrame,
                        limit: int = 10, scores_nonnegative: bool = True) -> DataFrame:
     """Per-viewer pages where items by followed creators get ``round(score * 1.10, 8)``.
@@ -66,8 +102,10 @@ def personalized_pages(spark: SparkSession, viewers: DataFrame, items: DataFrame
     boost = F.round(F.col("base_score") * F.lit(BOOST).cast("decimal(3,2)"), 8).cast("decimal(22,8)")
     plain = F.col("base_score").cast("decimal(22,8)")
 
-    per_creator = top_k_per_key(base, ["creator_id"], page_order(), k, rank_col="creator_rank").drop("creator_rank")
     followed = edges.select(F.col("follower_id").alias("viewer_id"), F.col("followee_id").alias("creator_id"))
+    if scores_nonnegative:
+        return _pages_from_global_and_boosted(viewers, base, followed, k, boost)
+    per_creator = top_k_per_key(base, ["creator_id"], page_order(), k, rank_col="creator_rank").drop("creator_rank")
     boosted = (followed.join(viewers, "viewer_id", "left_semi")
                .join(per_creator, "creator_id", "inner")
                .withColumn("boosted", F.lit(True)))
