@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from reelyard.plans import commit
-from reelyard.sources.snapshots import read_snapshot
+from reelyard.sources.snapshots import read_history, read_snapshot
 
 
 def test_settlement_rerun_adds_no_second_copy(spark, data_root, scratch_dir):
@@ -44,6 +44,7 @@ def test_every_commit_job_writes(spark, data_root, scratch_dir):
     assert kept + held == stored
     assert read_snapshot(spark, f"{out}/snapshot").select("window_hours").distinct().count() == 2
     assert len(os.listdir(f"{out}/models")) == 7
-    assert read_snapshot(spark, f"{out}/history").select("computed_at").distinct().count() == 2
+    assert read_snapshot(spark, f"{out}/models/linear", 48).count() > 0
+    assert read_history(spark, f"{out}/history").select("computed_at").distinct().count() == 2
     for folder in ("social", "profiles", "quality", "backfill"):
         assert os.listdir(f"{out}/{folder}")

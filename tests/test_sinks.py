@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators import trending
 from reelyard.plans.trending import candidates
-from reelyard.sources.snapshots import append_snapshot, latest_refresh, read_snapshot, replace_snapshot
+from reelyard.sources.snapshots import append_snapshot, latest_refresh, read_history, read_snapshot, replace_snapshot
 from reelyard.sources.tables import SchemaMismatch, load_table
 from tests.builders import AS_OF, hours_ago, write_tables
 
@@ -53,7 +53,7 @@ def test_history_append_keeps_one_copy_per_refresh(spark, scratch_dir):
     append_snapshot(scores, hist, "2026-06-30T00:00:00Z")
     append_snapshot(scores, hist, AS_OF)
     append_snapshot(scores, hist, AS_OF)
-    h = read_snapshot(spark, hist)
+    h = read_history(spark, hist)
     assert h.count() == 2
     assert latest_refresh(h).select("computed_at").distinct().count() == 1
 
