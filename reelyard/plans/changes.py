@@ -48,6 +48,7 @@ def comment_changes_apply(spark: SparkSession, location: str) -> DataFrame:
 
 
 def resolve_post_authors(spark: SparkSession, location: str) -> DataFrame:
+    """The author of each post request, or why it cannot be resolved."""
     t = tables(spark, location, "api_requests", "users")
     return rq.resolve_post_authors(t["api_requests"], t["users"]).select("request_id", "user_id", "reason")
 
@@ -69,10 +70,12 @@ def posts_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame, D
 
 
 def publish_posts_batch(spark: SparkSession, location: str) -> DataFrame:
+    """New posts from valid post requests with a known author."""
     return posts_with_rejects(spark, location)[0]
 
 
 def videos_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """New videos from valid upload requests by known users, and the rejected requests."""
     t = tables(spark, location, "api_requests", "users")
     checked = rq.validate_video_requests(t["api_requests"])
     known = t["users"].select(F.col("id").alias("user_id"), F.lit(True).alias("known"))
@@ -85,22 +88,26 @@ def videos_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame,
 
 
 def publish_videos_batch(spark: SparkSession, location: str) -> DataFrame:
+    """New videos from valid upload requests by known users."""
     return videos_with_rejects(spark, location)[0]
 
 
 def user_upserts_apply(spark: SparkSession, location: str) -> DataFrame:
+    """The users table after profile upserts by handle, last write winning."""
     t = tables(spark, location, "users", "api_requests")
     valid = rq.validate_user_upserts(t["api_requests"]).filter("accepted")
     return changes.upsert_users(t["users"], valid)
 
 
 def ensure_users_apply(spark: SparkSession, location: str) -> DataFrame:
+    """The users table with a user for every login handle and capitalised display names."""
     t = tables(spark, location, "users", "api_requests")
     valid = rq.validate_ensure_users(t["api_requests"]).filter("accepted")
     return changes.ensure_users(t["users"], valid)
 
 
 def wallet_bindings_apply(spark: SparkSession, location: str) -> DataFrame:
+    """Wallet ownership after bind requests, last binding per wallet winning."""
     t = tables(spark, location, "wallet_owners", "users", "api_requests")
     valid = rq.validate_wallet_bindings(t["api_requests"]).filter("accepted").join(
         t["users"].select(F.col("id").alias("user_id")), "user_id", "left_semi")
@@ -108,16 +115,19 @@ def wallet_bindings_apply(spark: SparkSession, location: str) -> DataFrame:
 
 
 def repair_video_owners(spark: SparkSession, location: str, fallback_handle: str = "system") -> DataFrame:
+    """Each video's owner and visibility after giving ownerless videos to the fallback user."""
     t = tables(spark, location, "videos", "users")
     return changes.repair_video_owners(t["videos"], t["users"], fallback_handle).select("id", "user_id", "visibility")
 
 
 def backfill_defaults(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row per NULL cell of tokens, orders and videos filled with its default."""
     t = tables(spark, location, "tokens", "token_orders", "videos")
     return changes.backfill_defaults(t["tokens"], t["token_orders"], t["videos"], as_of)[0]
 
 
 def creators_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """The creators table after replaying creator upserts, and the rejected requests."""
     from reelyard.operators.creators import upsert_creators
 
     t = tables(spark, location, "creators", "users", "api_requests")

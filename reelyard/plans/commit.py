@@ -43,11 +43,13 @@ def refresh_all_models(spark: SparkSession, location: str, snapshot_root: str, a
 
 def append_trending_history(spark: SparkSession, location: str, history: str, refresh_times,
                             window_hours: int = 48) -> None:
+    """Append one default-model refresh per time to the trending history."""
     for at in refresh_times:
         append_snapshot(trending.trending_refresh(spark, location, at, window_hours), history, at)
 
 
 def bump_videos(spark: SparkSession, location: str, out: str, as_of=DEFAULT_AS_OF) -> None:
+    """Store the videos table with last engagement times moved up."""
     write_state(trending.bumped_videos(spark, location, as_of), out, "videos")
 
 
@@ -61,18 +63,21 @@ def settle_orders(spark: SparkSession, location: str, out: str, ledger_path: str
 
 
 def book_faucet_credits(spark: SparkSession, location: str, out: str, ledger_path: str) -> None:
+    """Append accepted faucet credits to the ledger and quarantine the rest."""
     entries, rejects = ledger.credits_with_rejects(spark, location)
     append_new(spark, entries.select(*LEDGER_COLUMNS), ledger_path)
     write_quarantine(rejects, out, "faucet_credits")
 
 
 def launch_tokens(spark: SparkSession, location: str, out: str, tokens_path: str) -> None:
+    """Append launched tokens and quarantine rejected launch requests."""
     new, rejects = ledger.launches_with_rejects(spark, location)
     append_new(spark, new.drop("request_id"), tokens_path, key="mint")
     write_quarantine(rejects, out, "token_launch")
 
 
 def store_previews(spark: SparkSession, location: str, out: str, orders_path: str) -> None:
+    """Append preview orders and quarantine rejected order requests."""
     orders, rejects = ledger.previews_with_rejects(spark, location)
     append_new(spark, orders.drop("request_id", "symbol"), orders_path)
     write_quarantine(rejects, out, "order_preview")
@@ -88,6 +93,7 @@ def publish_posts(spark: SparkSession, location: str, out: str, activities_path:
 
 
 def publish_videos(spark: SparkSession, location: str, out: str) -> None:
+    """Store the next videos state and quarantine rejected uploads."""
     videos, rejects = changes.videos_with_rejects(spark, location)
     stored = tables(spark, location, "videos")["videos"]
     write_state(stored.unionByName(videos.drop("request_id")), out, "videos")
@@ -127,6 +133,7 @@ def apply_profile_changes(spark: SparkSession, location: str, out: str) -> None:
 
 
 def backfill(spark: SparkSession, location: str, out: str, as_of=DEFAULT_AS_OF) -> None:
+    """Store tokens, orders and videos with their NULL cells filled."""
     t = tables(spark, location, "tokens", "token_orders", "videos")
     _, filled = ops.backfill_defaults(t["tokens"], t["token_orders"], t["videos"], as_of)
     for name, df in filled.items():
@@ -134,6 +141,7 @@ def backfill(spark: SparkSession, location: str, out: str, as_of=DEFAULT_AS_OF)
 
 
 def repair_owners(spark: SparkSession, location: str, out: str, fallback_handle: str = "system") -> None:
+    """Store the videos table with ownerless videos repaired."""
     t = tables(spark, location, "videos", "users")
     write_state(ops.repair_video_owners(t["videos"], t["users"], fallback_handle).select(*t["videos"].columns), out,
                 "videos")

@@ -8,4 +8,5 @@ from reelyard.sources.tables import load_table
 
 
 def tables(spark: SparkSession, location: str, *names: str) -> dict:
+    """Typed scans of the named tables, by name."""
     return {n: load_table(spark, location, n) for n in names}

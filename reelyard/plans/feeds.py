@@ -19,6 +19,7 @@ def activity_log(spark: SparkSession, location: str) -> DataFrame:
 
 
 def recent_activities(spark: SparkSession, location: str, limit: int = 10) -> DataFrame:
+    """The newest activities site-wide."""
     return feeds.recent_activities(activity_log(spark, location), limit)
 
 
@@ -32,11 +33,13 @@ def home_feed(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, limit: in
 
 
 def posts_by_user(spark: SparkSession, location: str, limit: int = 25, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each known user's newest posts."""
     t = tables(spark, location, "posts", "users")
     return feeds.posts_by_user(t["posts"], t["users"], limit, as_of)
 
 
 def videos_by_handle(spark: SparkSession, location: str, limit: int = 10, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each user's newest videos with the creator handle."""
     t = tables(spark, location, "videos", "users")
     return feeds.videos_by_handle(t["videos"], t["users"], limit, as_of)
 
@@ -50,6 +53,7 @@ def requested_video_ids(api_requests: DataFrame) -> DataFrame:
 
 
 def video_details_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Videos named by engagement requests, and the requested ids that match none."""
     t = tables(spark, location, "api_requests", "videos", "users")
     return feeds.video_details(requested_video_ids(t["api_requests"]), t["videos"], t["users"])
 
@@ -60,22 +64,27 @@ def video_details(spark: SparkSession, location: str) -> DataFrame:
 
 
 def following_lists(spark: SparkSession, location: str, limit: int = 50, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each user's followed accounts, newest follow first."""
     t = tables(spark, location, "follows", "users")
     return feeds.following_lists(follow_edges(t["follows"], as_of), t["users"], limit)
 
 
 def token_details(spark: SparkSession, location: str) -> DataFrame:
+    """Tokens with their creator's handle; tokens of unknown creators are left out."""
     t = tables(spark, location, "tokens", "creators")
     return feeds.token_details(t["tokens"], t["creators"])
 
 
 def latest_creator_token(spark: SparkSession, location: str) -> DataFrame:
+    """The newest token that is not the base currency."""
     return feeds.latest_creator_token(tables(spark, location, "tokens")["tokens"])
 
 
 def creator_for_user(spark: SparkSession, location: str) -> DataFrame:
+    """The newest creator profile of every user that has one."""
     return feeds.creator_for_user(tables(spark, location, "creators")["creators"])
 
 
 def recent_orders(spark: SparkSession, location: str, limit: int = 5, status: str | None = None) -> DataFrame:
+    """The newest token orders, optionally of one status."""
     return feeds.recent_orders(tables(spark, location, "token_orders")["token_orders"], limit, status)

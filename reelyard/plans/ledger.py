@@ -13,15 +13,18 @@ from reelyard.plans.common import tables
 
 
 def wallet_balances(spark: SparkSession, location: str) -> DataFrame:
+    """Exact balance of every wallet in every mint."""
     return ledger.wallet_balances(tables(spark, location, "ledger_entries")["ledger_entries"])
 
 
 def wallet_holdings(spark: SparkSession, location: str) -> DataFrame:
+    """Balances of bound wallets with their user, by owner then mint."""
     t = tables(spark, location, "ledger_entries", "wallet_owners")
     return ledger.wallet_holdings(t["ledger_entries"], t["wallet_owners"])
 
 
 def quotes_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Priced quote requests and the rejected ones."""
     t = tables(spark, location, "api_requests", "tokens")
     return ledger.quote(rq.validate_quote_requests(t["api_requests"]), t["tokens"])
 
@@ -32,6 +35,7 @@ def quote_batch(spark: SparkSession, location: str) -> DataFrame:
 
 
 def previews_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Preview orders from order requests and the rejected ones."""
     t = tables(spark, location, "api_requests", "tokens")
     return ledger.preview_orders(rq.validate_order_requests(t["api_requests"]), t["tokens"])
 
@@ -58,11 +62,13 @@ def order_settlement(spark: SparkSession, location: str) -> DataFrame:
 
 
 def order_ledger_legs(spark: SparkSession, location: str) -> DataFrame:
+    """The two ledger legs of each order this batch executes."""
     return settlement(spark, location)["legs"].select("order_id", "leg", "owner", "mint", "delta", "reason",
                                                       "created_at")
 
 
 def order_activities(spark: SparkSession, location: str) -> DataFrame:
+    """One buy activity for each order this batch executes."""
     return settlement(spark, location)["activities"].select(
         "id", "verb", "object_type", "object_id", "actor", "created_at", "mint", "amount_in", "amount_out", "payer")
 
@@ -82,11 +88,13 @@ def trade_feed_fanout(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -
 
 
 def credits_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Ledger entries for accepted faucet credits and the rejected requests."""
     t = tables(spark, location, "api_requests", "tokens")
     return ledger.faucet_credits(rq.validate_credit_requests(t["api_requests"]), t["tokens"])
 
 
 def faucet_credits_apply(spark: SparkSession, location: str) -> DataFrame:
+    """Ledger entries for accepted faucet credits."""
     return credits_with_rejects(spark, location)[0]
 
 
@@ -103,16 +111,19 @@ def balances_after_settlement(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ledger_order_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Missing, misplaced and unknown order legs in the ledger."""
     t = tables(spark, location, "token_orders", "tokens", "ledger_entries")
     return ledger.reconcile(t["token_orders"], t["tokens"], t["ledger_entries"])
 
 
 def launches_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Tokens from valid launch requests and the rejected requests."""
     t = tables(spark, location, "api_requests", "creators", "tokens")
     return ledger.launch_tokens(rq.validate_launch_requests(t["api_requests"]), t["creators"], t["tokens"])
 
 
 def token_launch_batch(spark: SparkSession, location: str) -> DataFrame:
+    """Tokens from valid launch requests."""
     return launches_with_rejects(spark, location)[0]
 
 

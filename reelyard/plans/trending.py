@@ -53,26 +53,32 @@ def score(spark: SparkSession, location: str, model: str = trending.DEFAULT_MODE
 
 
 def score_flat(spark, location, as_of=DEFAULT_AS_OF, window_hours: int = 48):
+    """Every candidate scored 1, so ranking falls back to recency."""
     return score(spark, location, "flat", as_of, window_hours)
 
 
 def score_log_published(spark, location, as_of=DEFAULT_AS_OF, window_hours: int = 48):
+    """Windowed likes, comments and follows, decayed by log of age since publication."""
     return score(spark, location, "log_published", as_of, window_hours)
 
 
 def score_log_revival(spark, location, as_of=DEFAULT_AS_OF, window_hours: int = 48):
+    """Lifetime engagement where fresh engagement brings old videos back."""
     return score(spark, location, "log_revival", as_of, window_hours)
 
 
 def score_exponential(spark, location, as_of=DEFAULT_AS_OF, window_hours: int = 48):
+    """Windowed weighted engagement with a 12-hour half-life."""
     return score(spark, location, "exponential", as_of, window_hours)
 
 
 def score_hyperbolic(spark, location, as_of=DEFAULT_AS_OF, window_hours: int = 48):
+    """Windowed engagement weighted 1, 2, 3 with an 18-hour hyperbolic decay."""
     return score(spark, location, "hyperbolic", as_of, window_hours)
 
 
 def score_linear(spark, location, as_of=DEFAULT_AS_OF, window_hours: int = 48):
+    """Lifetime post engagement and creator followers minus age in hours."""
     return score(spark, location, "linear", as_of, window_hours)
 
 
