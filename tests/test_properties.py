@@ -76,3 +76,43 @@ def test_pruned_pages_equal_brute_force(spark, items, follows, limit, nonnegativ
         for rank, (_, _, _, oid, sc) in enumerate(sorted(scored)[:limit], 1):
             expected[(v, rank)] = (oid, sc)
     assert {k: (o, Decimal(s)) for k, (o, s) in got.items()} == expected
+
+
+JS_SPACE = " \t\n\r\x0b\x0c\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
+
+
+def js_to_number(text: str) -> float:
+    """ECMAScript Number(string), written out plainly as a reference model."""
+    import re
+
+    s = text.strip(JS_SPACE)
+    if s == "":
+        return 0.0
+    if re.fullmatch(r"[+-]?Infinity", s):
+        return float("-inf") if s.startswith("-") else float("inf")
+    for prefix, base in (("0x", 16), ("0o", 8), ("0b", 2)):
+        if s[:2].lower() == prefix and len(s) > 2:
+            try:
+                return float(int(s[2:], base))
+            except ValueError:
+                return float("nan")
+    if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", s):
+        return float(s)
+    return float("nan")
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet="0123456789+-.eExXob Infinity\t\u3000", max_size=8), min_size=1, max_size=20))
+def test_javascript_number_of_strings_matches_the_reference_model(spark, texts):
+    import json
+
+    from reelyard.functions import json_body as jb
+
+    df = spark.createDataFrame([(json.dumps({"n": t}),) for t in texts], "body string")
+    got = [r.n for r in df.select(jb.js_number(jb.parse_body("body"), "n").alias("n")).collect()]
+    for text, value in zip(texts, got):
+        expected = js_to_number(text)
+        if expected != expected:
+            assert value != value, (text, value)
+        else:
+            assert value == expected, (text, value, expected)
