@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from reelyard.functions.clock import DEFAULT_AS_OF, instant
 from reelyard.operators.topk import check_limit, clamp_limit, top_k, top_k_per_key
 
-NEWEST_FIRST = ("created_at", "id")
-
 
 def newest_first() -> list:
     return [F.col("created_at").desc(), F.col("id").asc()]

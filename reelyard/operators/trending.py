@@ -33,8 +33,6 @@ from reelyard.session import cut_lineage
 
 MODELS = ("flat", "log_published", "log_engaged", "log_revival", "exponential", "hyperbolic", "linear")
 DEFAULT_MODEL = "log_engaged"
-SNAPSHOT_COLUMNS = ("object_type", "object_id", "creator_id", "title", "created_at", "last_engaged_at",
-                    "likes_count", "comments_count", "follows_count", "score", "window_hours")
 # Largest candidate key set shipped to every task to pre-filter engagement rows
 # (about 64 bytes a key, so at most some 64 MB per executor).
 MAX_BROADCAST_KEYS = 1_000_000
