@@ -4,7 +4,7 @@ Each request is a row (request_id, received_at, route, body). Copies share a
 request_id and count once. Requests apply in order of received_at, then
 request_id. Validators never raise: they list every broken rule of a request
 in a sorted ``reasons`` array, and an empty array means accepted. Field names
-in reasons follow each validator's contract.
+in reasons follow each validator's rules.
 """
 
 from __future__ import annotations

@@ -100,9 +100,9 @@ def test_quarantine_stream_equals_batch_rejects(spark, sf001, scratch_dir):
     _same(got.select(*cols), expected)
     assert got.groupBy("request_id").count().filter("count > 1").count() == 0
     accepted = quarantine.accepted_result(spark, state)
-    judged = spark.read.parquet(f"{sf001}/api_requests.parquet").filter(
+    screened = spark.read.parquet(f"{sf001}/api_requests.parquet").filter(
         F.col("route").isin("video", "order", "follow", "unfollow", "like", "unlike", "comment", "uncomment"))
-    assert accepted.count() + got.count() == judged.select("request_id").distinct().count()
+    assert accepted.count() + got.count() == screened.select("request_id").distinct().count()
 
 
 def test_engagement_stream_runs_from_a_session_without_rocksdb(spark, sf001, scratch_dir):
