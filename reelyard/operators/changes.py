@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.functions.clock import DEFAULT_AS_OF, instant
+from reelyard.functions.clock import DEFAULT_AS_OF, instant, utc_text
 from reelyard.functions.ids import key_uuid
 from reelyard.functions.text import initcap_words
 from reelyard.operators.requests import order_key
@@ -187,8 +187,6 @@ def backfill_defaults(tokens: DataFrame, orders: DataFrame, videos: DataFrame, a
     Returns (one row per filled cell: table_name, row_key, column_name,
     new_value text; the filled tables by name).
     """
-    from reelyard.functions.clock import utc_text
-
     fills = {
         "tokens": ("mint", tokens, {"symbol": F.lit("TKN"), "decimals": F.lit(9),
                                     "initial_supply": F.lit(0).cast("decimal(38,0)"), "created_at": instant(as_of)}),

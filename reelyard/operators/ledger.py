@@ -12,7 +12,7 @@ rerun after a partial write appends only the missing rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.functions.ids import key_uuid
@@ -216,8 +216,6 @@ def launch_tokens(requests: DataFrame, creators: DataFrame, tokens: DataFrame) -
     smallest id, when several match). A mint already stored, or produced by an
     earlier accepted request, is rejected. The wallet is not checked.
     """
-    from pyspark.sql import Window
-
     valid = requests.filter("accepted").withColumn("handle_key", F.lower("handle"))
     owners = (creators.select(F.lower("handle").alias("handle_key"), F.col("id").alias("creator_id"), "created_at")
               .groupBy("handle_key").agg(F.min(F.struct("created_at", "creator_id")).getField("creator_id")
