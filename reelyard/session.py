@@ -6,8 +6,10 @@ with these settings (or their cluster's equivalent) and passes it in.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume: UTC session clock, adaptive execution with skew
 # handling, and Arrow for the few pandas-backed steps.
@@ -50,14 +52,29 @@ def build_session(master: str | None = None, app_name: str = "reelyard",
     return spark
 
 
-def cut_lineage(df):
-    """Materialise ``df`` for iterative jobs.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results, which all executors share.
+
+    A cluster names it in ``spark.checkpoint.dir``; only a local session, whose
+    executors live in this very process, gets a temporary one if none is set.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelyard-checkpoints-"))
+    return context.getCheckpointDir().rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path of its own for this run below the checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write the rows of ``df`` to the checkpoint folder and forget how they were made.
 
-    With a checkpoint folder configured (``spark.checkpoint.dir`` on a
-    cluster), the rows are written there and the lineage is cut, so a lost
-    executor never forces earlier rounds to rerun. Without one the rows are
-    only persisted, which keeps the lineage.
+    A lost executor then never forces earlier steps to rerun.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
