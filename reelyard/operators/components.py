@@ -20,7 +20,7 @@ def _stars(links: DataFrame) -> DataFrame:
     smallest = both.groupBy("node").agg(F.min("other").alias("least"))
     smallest = smallest.select("node", F.least("node", "least").alias("least"))
     large = (both.filter("other > node").join(smallest, "node").filter("other != least")
-             .select(F.col("other").alias("a"), F.col("least").alias("b")).distinct())
+             .select(F.col("other").alias("a"), F.col("least").alias("b")))
     roots = large.groupBy("a").agg(F.min("b").alias("root"))
     small = large.join(roots, "a").filter("b != root").select("b", "root")
     return roots.union(small).toDF("a", "b").distinct()
