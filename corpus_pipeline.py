@@ -52,9 +52,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its token ids, their number, and whether they decode to the text."""
-    coded = byte_bpe.decode(byte_bpe.encode(docs), out="_decoded")
-    return coded.select("doc_id", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
-                        (F.col("_decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
+    coded = byte_bpe.round_trip(docs)
+    return coded.select("doc_id", "source", "n_tokens", "token_ids",
+                        (F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)).alias("decodes"))
 
 
 STAGES = [
