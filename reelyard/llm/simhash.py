@@ -14,8 +14,8 @@ the guaranteed count are dropped, and the bit distance of the rest is checked.
 
 Equal fingerprints are merged before the search, and a posting list with many
 members is split over several tasks, so neither exact copies nor large groups
-of near copies pile up in one place. Each task returns a spanning forest of
-the links it found, never all pairs of a group.
+of near copies pile up in one place. Each task links the members it found
+connected to the smallest of them, and never returns all pairs of a group.
 """
 
 from __future__ import annotations
@@ -85,8 +85,8 @@ def fingerprints(docs: DataFrame, text: str = "text", out: str = "fingerprint",
 BLOCK = 2048
 
 
-def _forest(left: np.ndarray, right: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links between two blocks of one posting, thinned to a spanning forest."""
+def _stars(left: np.ndarray, right: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Links between two blocks of one posting: each member to the smallest one it is connected with."""
     same = left is right
     values = left if same else np.concatenate([left, right])
     offset = 0 if same else len(left)
@@ -98,18 +98,17 @@ def _forest(left: np.ndarray, right: np.ndarray, max_bits: int) -> list[tuple[in
             i = parent[i]
         return i
 
-    links = []
     needed = BYTES - max_bits
-    for start in range(0, len(left), 256):
-        differing = left[start:start + 256, None] ^ right[None, :]
+    for start in range(0, len(left), 64):
+        differing = left[start:start + 64, None] ^ right[None, :]
         shared = (differing.view(np.uint8).reshape(*differing.shape, BYTES) == 0).sum(axis=2, dtype=np.uint8)
         near = (shared >= needed) & (np.bitwise_count(differing.view(np.uint64)) <= max_bits)
         for a, b in np.argwhere(near).tolist():
-            a, b = start + a, offset + b
-            if a != b and (x := root(a)) != (y := root(b)):
-                parent[max(x, y)] = min(x, y)
-                links.append((int(values[a]), int(values[b])))
-    return links
+            x, y = root(start + a), root(offset + b)
+            if x != y:
+                small, large = (x, y) if values[x] < values[y] else (y, x)
+                parent[large] = small
+    return [(int(values[i]), int(values[root(i)])) for i in range(len(values)) if parent[i] != i]
 
 
 def near_links(codes: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -160,7 +159,7 @@ def _compare_groups(rows: pd.DataFrame, group: list[str], max_bits: int, last: b
         left = right = codes[start:end]
         if low != high:
             left, right = left[blocks[start:end] == low], left[blocks[start:end] == high]
-        links += _forest(left, right, max_bits)
+        links += _stars(left, right, max_bits)
         start = end
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64"), rows.iloc[start:]
 
