@@ -12,8 +12,9 @@ put together by an ordered aggregation, again once per distinct run.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import duckdb
@@ -21,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: How the 50k byte-level vocabulary splits a text before merging.
@@ -54,9 +55,9 @@ FROM ids LEFT JOIN vocabulary USING (token) GROUP BY run ORDER BY run
 """
 
 #: Pieces and runs that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 #: New pieces encoded by one query, in bytes.
-QUERY_BYTES = 4_000_000
+QUERY_BYTES = 1_500_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -175,15 +176,23 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _by_batch(frame: DataFrame, column: str, out: str, ranks: str | None, work) -> DataFrame:
+def _by_batch(frame: DataFrame, column: str, ranks: str | None, kind: str,
+              work: Callable[[ByteBPE, list], list | pd.DataFrame]) -> Column:
+    """A column of ``kind`` that each worker's codec makes from batches of ``column``."""
     shared = frame.sparkSession.sparkContext.broadcast(read_ranks(ranks or default_ranks()))
+    table = kind.startswith("struct")
 
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for values in batches:
-            yield pd.Series(work(codec(shared.value), values.tolist()), dtype=object)
+    def convert(values: pd.Series) -> pd.Series | pd.DataFrame:
+        made = work(codec(shared.value), values.tolist())
+        return made if table else pd.Series(made, dtype=object)
 
-    return frame.withColumn(out, run(F.col(column)))
+    if table:
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            yield from map(convert, batches)
+    else:
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            yield from map(convert, batches)
+    return F.pandas_udf(run, kind)(F.col(column))
 
 
 def encode(docs: DataFrame, text: str = "text", ids: str = "token_ids", ranks: str | None = None) -> DataFrame:
@@ -192,18 +201,32 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "token_ids", ranks: s
     Null and empty texts have no ids (an empty value, not null). An existing
     column of that name is replaced; all others stay as they are.
     """
-    return _by_batch(docs, text, ids, ranks, lambda bpe, values: bpe.encode(values))
+    return docs.withColumn(ids, _by_batch(docs, text, ranks, "binary", ByteBPE.encode))
 
 
 def decode(docs: DataFrame, ids: str = "token_ids", out: str = "decoded", ranks: str | None = None) -> DataFrame:
     """``docs`` with the bytes that each row's ids stand for (empty for null or no ids)."""
-    return _by_batch(docs, ids, out, ranks, lambda bpe, values: bpe.decode(values))
+    return docs.withColumn(out, _by_batch(docs, ids, ranks, "binary", ByteBPE.decode))
 
 
-def digests(docs: DataFrame, text: str = "text", ranks: str | None = None) -> DataFrame:
-    """``docs`` with ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` in place of the bulky ids and bytes."""
-    coded = decode(encode(docs, text, "_ids", ranks), "_ids", "_bytes", ranks)
-    return coded.withColumns({
-        "n_tokens": (F.octet_length("_ids") / 4).cast("long"),
-        "ids_sha256": F.sha2("_ids", 256),
-        "decoded_sha256": F.sha2("_bytes", 256)}).drop("_ids", "_bytes")
+def _round_trip(bpe: ByteBPE, texts: list) -> pd.DataFrame:
+    """Ids and digests, a few texts at a time so that ids and bytes of long texts need little room."""
+    rows = []
+    for start in range(0, len(texts), 500):
+        encoded = bpe.encode(texts[start:start + 500])
+        rows += [(len(ids) // 4, ids, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest())
+                 for ids, text in zip(encoded, bpe.decode(encoded))]
+    return pd.DataFrame(rows, columns=["n_tokens", "token_ids", "ids_sha256", "decoded_sha256"])
+
+
+def round_trip(docs: DataFrame, text: str = "text", with_ids: bool = True, ranks: str | None = None) -> DataFrame:
+    """``docs`` encoded and decoded again in one pass, so that one worker serves both directions.
+
+    Adds ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` (of the bytes decoded
+    from the ids) and, if wanted, ``token_ids``.
+    """
+    fields = ["n_tokens", *(["token_ids"] if with_ids else []), "ids_sha256", "decoded_sha256"]
+    kinds = {"n_tokens": "long", "token_ids": "binary"}
+    kind = f"struct<{','.join(f'{f}:{kinds.get(f, 'string')}' for f in fields)}>"
+    coded = _by_batch(docs, text, ranks, kind, lambda bpe, texts: _round_trip(bpe, texts)[fields])
+    return docs.withColumn("_coded", coded).withColumns({f: F.col("_coded")[f] for f in fields}).drop("_coded")

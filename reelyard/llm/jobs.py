@@ -65,7 +65,7 @@ def mix_sources(spark: SparkSession, location: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, location: str) -> DataFrame:
     """Token count and digests of the byte-level BPE ids, and of the text decoded from them."""
-    return byte_bpe.digests(read(spark, location, "documents").select("doc_id", "text")).select(
+    return byte_bpe.round_trip(read(spark, location, "documents").select("doc_id", "text"), with_ids=False).select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
