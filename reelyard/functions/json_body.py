@@ -52,6 +52,13 @@ def string_field(v: Column, name: str) -> Column:
     return F.when(is_string(v, name), F.try_variant_get(v, _path(name), "string"))
 
 
+def _digits_value(literal: Column, base: int) -> Column:
+    """The double that a literal like 0xff stands for; of any length, infinite beyond the largest double."""
+    digits = F.split(F.lower(F.substring(literal, 3, 1 << 20)), "")
+    return F.aggregate(digits, F.lit(0.0), lambda value, digit: F.when(digit == "", value).otherwise(
+        value * base + F.instr(F.lit("0123456789abcdef"), digit) - 1))
+
+
 def js_number(v: Column, name: str) -> Column:
     """ECMAScript ToNumber of the field as a double; NULL when the key is absent.
 
@@ -66,10 +73,9 @@ def js_number(v: Column, name: str) -> Column:
     sign = F.when(trimmed.startswith("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
     decimal_value = F.when(trimmed.rlike(_JS_DECIMAL), trimmed.try_cast("double"))
     infinity = F.when(unsigned == "Infinity", sign * F.lit(float("inf")))
-    radix = (F.when(trimmed.rlike(r"^0[xX][0-9a-fA-F]+\z"), F.conv(F.substring(trimmed, 3, 1 << 20), 16, 10))
-             .when(trimmed.rlike(r"^0[oO][0-7]+\z"), F.conv(F.substring(trimmed, 3, 1 << 20), 8, 10))
-             .when(trimmed.rlike(r"^0[bB][01]+\z"), F.conv(F.substring(trimmed, 3, 1 << 20), 2, 10))
-             ).try_cast("double")
+    radix = (F.when(trimmed.rlike(r"^0[xX][0-9a-fA-F]+\z"), _digits_value(trimmed, 16))
+             .when(trimmed.rlike(r"^0[oO][0-7]+\z"), _digits_value(trimmed, 8))
+             .when(trimmed.rlike(r"^0[bB][01]+\z"), _digits_value(trimmed, 2)))
     string_number = F.when(trimmed == "", F.lit(0.0)).otherwise(
         F.coalesce(decimal_value, infinity, radix, F.lit(float("nan"))))
     return (

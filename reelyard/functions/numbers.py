@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from reelyard.schemas import SCORE
 
 TWO_POW_63 = 9223372036854775808.0
+#: Stored prices have 14 digits before the point.
+PRICE_LIMIT = 1e14
 
 
 def score6(x: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.functions.ids import key_uuid
-from reelyard.functions.numbers import TWO_POW_63, stub_price, stub_raw_out
+from reelyard.functions.numbers import PRICE_LIMIT, TWO_POW_63, stub_price, stub_raw_out
 from reelyard.operators.requests import order_key
 
 BASE_TOKEN = "USDC"
@@ -65,12 +65,14 @@ def quote(requests: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]
     price = stub_price(F.col("initial_supply"))
     raw = stub_raw_out(F.col("side"), F.col("amount"), price)
     priced = joined.withColumns({"price": price, "raw_out": raw})
-    good = F.coalesce(F.col("is_known"), F.lit(False)) & (F.col("raw_out") < TWO_POW_63)
+    good = (F.coalesce(F.col("is_known"), F.lit(False)) & (F.col("raw_out") < TWO_POW_63)
+            & (F.col("price") < PRICE_LIMIT))
     out = priced.filter(good).select(
         "request_id", "mint", "side", "amount", "price", price_6(F.col("price")).alias("price_6"),
         F.floor("raw_out").cast("bigint").alias("amount_out"))
     rejects = requests.filter(~F.col("accepted")).select("request_id", "reasons").unionByName(
         priced.filter(~good).select("request_id", F.array(F.when(F.col("is_known").isNull(), F.lit("unknown_mint"))
+                                                          .when(~(F.col("price") < PRICE_LIMIT), F.lit("price_overflow"))
                                                           .otherwise(F.lit("amount_out_overflow"))).alias("reasons")))
     return out, rejects
 
@@ -88,6 +90,7 @@ def preview_orders(requests: DataFrame, tokens: DataFrame) -> tuple[DataFrame, D
     priced = valid.withColumns({"price_d": price, "raw_out": raw})
     known = F.coalesce(F.col("is_known"), F.lit(False))
     reason = (F.when(F.col("amount_in") == 0, F.lit("amount_in_zero")).when(~known, F.lit("unknown_mint"))
+              .when(~(F.col("price_d") < PRICE_LIMIT), F.lit("price_overflow"))
               .when(~(F.col("raw_out") < TWO_POW_63), F.lit("amount_out_overflow")))
     priced = priced.withColumn("reject", reason)
     orders = priced.filter(F.col("reject").isNull()).select(

@@ -118,7 +118,7 @@ def register_tokens(tables: dict, catalogue: DataFrame, on_conflict: str = "igno
         F.coalesce("handle", "owner_handle").alias("handle"),
         F.when(F.col("o").isNotNull(), F.col("o").getField("owner_display_name")).otherwise(
             F.col("display_name")).alias("display_name"),
-        "avatar_url", "bio", F.coalesce(F.col("created_at"), instant(as_of)).alias("created_at"))
+        "avatar_url", "bio", F.when(F.col("id").isNull(), instant(as_of)).otherwise(F.col("created_at")).alias("created_at"))
     owner_ids = next_users.join(owners, next_users["handle"] == owners["owner_handle"]).select(
         F.col("id").alias("owner_id"), "owner_handle", "o")
     c = creators.join(owner_ids, creators["user_id"] == owner_ids["owner_id"], "left")
@@ -149,8 +149,8 @@ def register_tokens(tables: dict, catalogue: DataFrame, on_conflict: str = "igno
 
     next_tokens = t.select(
         "mint", pick("creator_id"), pick("symbol"), pick("decimals"), pick("initial_supply"),
-        F.coalesce("curve", F.lit("linear-stub")).alias("curve"), pick("base_token"),
-        F.coalesce(F.col("created_at"), instant(as_of)).alias("created_at"),
+        F.when(stored, F.col("curve")).otherwise(F.lit("linear-stub")).alias("curve"), pick("base_token"),
+        F.when(stored, F.col("created_at")).otherwise(instant(as_of)).alias("created_at"),
         F.when(listed & ~stored, F.lit("inserted")).when(refresh, F.lit("updated"))
         .when(listed, F.lit("unchanged")).alias("action"))
     return {"users": next_users, "creators": next_creators, "tokens": next_tokens.drop("action"),

@@ -24,7 +24,7 @@ def number_rows(df: DataFrame, keys: Sequence[str] = (), order: Sequence | None
     """
     if order is not None:
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = cut_lineage(df).withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+    placed = cut_lineage(df.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
     group = [*keys, "_part"]
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (placed.groupBy(*group).agg(F.count("*").alias("_rows"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.operators.topk import check_limit, global_rank, maybe_broadcast, top_k, top_k_per_key
+from reelyard.operators.topk import check_limit, global_rank, top_k, top_k_per_key
 
 
 
@@ -110,28 +110,15 @@ def personalized_pages(spark: SparkSession, viewers: DataFrame, items: DataFrame
                .join(per_creator, "creator_id", "inner")
                .withColumn("boosted", F.lit(True)))
 
-    if scores_nonnegative:
-        # Global top-k plus each followed creator's top-k holds the page; any
-        # boosted prefix item is also in its creator's top-k, so the flag
-        # comes from ``boosted`` when the pool is merged.
-        ranked = top_k(base, page_order(), k, rank_col="global_rank")
-        prefix_len = viewers.select("viewer_id", F.lit(k).alias("prefix_len"))
-    else:
-        ranked = global_rank(base, page_order(), "global_rank")
-        n_boosted = (followed.join(base.select("creator_id"), "creator_id", "inner")
-                     .groupBy("viewer_id").agg(F.count(F.lit(1)).alias("b")))
-        prefix_len = (viewers.join(n_boosted, "viewer_id", "left")
-                      .select("viewer_id", (F.lit(k) + F.coalesce("b", F.lit(0))).alias("prefix_len")))
+    ranked = global_rank(base, page_order(), "global_rank")
+    n_boosted = (followed.join(base.select("creator_id"), "creator_id", "inner")
+                 .groupBy("viewer_id").agg(F.count(F.lit(1)).alias("b")))
+    prefix_len = (viewers.join(n_boosted, "viewer_id", "left")
+                  .select("viewer_id", (F.lit(k) + F.coalesce("b", F.lit(0))).alias("prefix_len")))
     slots = prefix_len.select("viewer_id", F.explode(F.sequence(F.lit(1), F.col("prefix_len"))).alias("global_rank"))
-    # The top-k prefix has at most k rows, so it is broadcast as is; the full
-    # ranking of the general case is broadcast only behind a size check.
-    ranked = F.broadcast(ranked) if scores_nonnegative else maybe_broadcast(ranked, 100_000)
-    prefix = slots.join(ranked, "global_rank", "inner").drop("global_rank")
-    if scores_nonnegative:
-        prefix = prefix.withColumn("boosted", F.lit(False))
-    else:
-        prefix = (prefix.join(followed.withColumn("boosted", F.lit(True)), ["viewer_id", "creator_id"], "left")
-                  .withColumn("boosted", F.coalesce("boosted", F.lit(False))))
+    prefix = (slots.join(ranked, "global_rank").drop("global_rank")
+              .join(followed.withColumn("boosted", F.lit(True)), ["viewer_id", "creator_id"], "left")
+              .withColumn("boosted", F.coalesce("boosted", F.lit(False))))
 
     cols = ["viewer_id", "object_type", "object_id", "creator_id", "creator_handle", "base_score", "created_at",
             "boosted"]

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelyard.operators.numbering import number_rows
+
 
 def check_limit(limit: int, low: int, high: int, name: str = "limit") -> int:
     if not isinstance(limit, int) or isinstance(limit, bool) or not low <= limit <= high:
@@ -42,32 +44,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(w))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Size check before a broadcast: True when ``df`` has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when a row count proves it small; otherwise leave the join to Spark."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Number all rows 1..n in ``order`` without gathering them into one task.
-
-    A range-partitioned sort spreads the rows; each sorted partition is counted,
-    the (few) partition counts become offsets, and a row's rank is its offset
-    plus its position within the partition.
-    """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    sorted_df = sorted_df.withColumn("_pos", F.monotonically_increasing_id())
-    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    ranked = sorted_df.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")).drop(
-        "_part", "_pos", "_first", "_offset")
+    """Number all rows 1..n in ``order`` without gathering them into one task."""
+    return number_rows(df, order=order, out=rank_col, start=1).withColumn(rank_col, F.col(rank_col).cast("int"))

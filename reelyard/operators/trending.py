@@ -28,15 +28,10 @@ from pyspark.sql import functions as F
 from reelyard.functions.clock import DEFAULT_AS_OF, age_hours, hours_before, instant
 from reelyard.functions.numbers import score6
 from reelyard.operators.engagement import engagement_events, follow_edges
-from reelyard.operators.topk import fits_broadcast
 from reelyard.session import cut_lineage
 
 MODELS = ("flat", "log_published", "log_engaged", "log_revival", "exponential", "hyperbolic", "linear")
 DEFAULT_MODEL = "log_engaged"
-# Largest candidate key set shipped to every task to pre-filter engagement rows
-# (about 64 bytes a key, so at most some 64 MB per executor).
-MAX_BROADCAST_KEYS = 1_000_000
-
 OBJECT_KEYS = ["object_type", "object_id"]
 
 
@@ -57,9 +52,10 @@ def trending_candidates(posts: DataFrame, videos: DataFrame, as_of=DEFAULT_AS_OF
     return post_rows.unionByName(video_rows)
 
 
-def engagement_summary(likes: DataFrame, comments: DataFrame, as_of, since: Column) -> DataFrame:
+def engagement_summary(likes: DataFrame, comments: DataFrame, as_of, since: Column,
+                       objects: DataFrame | None = None) -> DataFrame:
     """Lifetime and windowed like/comment counts and latest times per object, in one aggregation."""
-    events = engagement_events(likes, comments, as_of)
+    events = engagement_events(likes, comments, as_of, objects=objects)
     t = F.col("created_at")
     like, comment = F.col("kind") == "like", F.col("kind") == "comment"
     recent = t >= since
@@ -104,8 +100,8 @@ def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comment
         # window: its stored time, or a like or comment row stamped there. That
         # narrow key set (found with pushed-down time filters) bounds the
         # candidates, so lifetime counts are only needed for recently active
-        # objects. The candidates are materialised once: the size check, the
-        # pre-filter and the join all read them.
+        # objects. The candidates are materialised once: the pre-filters and
+        # the join all read them.
         recent = (likes.filter(F.col("created_at").between(lo, hi)).select(*OBJECT_KEYS)
                   .unionByName(comments.filter(F.col("created_at").between(lo, hi)).select(*OBJECT_KEYS))
                   .unionByName(videos.filter(F.col("last_engaged_at").between(lo, hi)).select(
@@ -113,18 +109,9 @@ def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comment
                   .distinct())
         cands = cut_lineage(cands.join(recent.withColumn("_recent", F.lit(True)), OBJECT_KEYS, "left").filter(
             F.col("in_window") | F.col("_recent").isNotNull()).drop("_recent"))
-    # One bounded count decides whether the candidates (and so their creators)
-    # are few enough to pre-filter the engagement rows with a broadcast.
-    prefilter = fits_broadcast(cands, MAX_BROADCAST_KEYS)
-    if prefilter:
-        keys = F.broadcast(cands.select(*OBJECT_KEYS))
-        likes = likes.join(keys, OBJECT_KEYS, "left_semi")
-        comments = comments.join(keys, OBJECT_KEYS, "left_semi")
-    frame = cands.join(engagement_summary(likes, comments, as_of, lo), OBJECT_KEYS, "left")
+    frame = cands.join(engagement_summary(likes, comments, as_of, lo, cands), OBJECT_KEYS, "left")
     if follows is not None:
-        if prefilter:
-            follows = follows.join(F.broadcast(cands.select(F.col("creator_id").alias("followee_id"))),
-                                   "followee_id", "left_semi")
+        follows = follows.join(cands.select(F.col("creator_id").alias("followee_id")), "followee_id", "left_semi")
         frame = frame.join(follow_summary(follows, as_of, lo), "creator_id", "left")
     else:
         frame = frame.withColumns({"f_all": F.lit(0), "f_win": F.lit(0),

@@ -9,7 +9,7 @@ from reelyard.functions.clock import DEFAULT_AS_OF
 from reelyard.operators import changes
 from reelyard.operators import requests as rq
 from reelyard.operators.creators import upsert_creators
-from reelyard.operators.engagement import first_likes, follow_edges
+from reelyard.operators.engagement import first_likes, stored_follows
 from reelyard.plans.common import tables
 
 FAR_FUTURE = "9999-12-31T23:59:59Z"
@@ -24,7 +24,7 @@ def _social(spark: SparkSession, location: str, routes: tuple) -> DataFrame:
 def follow_changes_apply(spark: SparkSession, location: str) -> DataFrame:
     """The follow graph after this batch of follow and unfollow requests."""
     t = tables(spark, location, "follows", "users")
-    state = follow_edges(t["follows"], FAR_FUTURE)
+    state = stored_follows(t["follows"])
     nxt, _ = changes.follow_changes(state, _social(spark, location, ("follow", "unfollow")), t["users"])
     return nxt
 

@@ -16,7 +16,7 @@ from reelyard.functions.clock import DEFAULT_AS_OF
 from reelyard.operators import changes as ops
 from reelyard.operators import feeds as feed_ops
 from reelyard.operators import requests as rq
-from reelyard.operators.engagement import first_likes, follow_edges
+from reelyard.operators.engagement import first_likes, stored_follows
 from reelyard.plans import changes, feeds, ledger, quality, trending
 from reelyard.plans.common import tables
 from reelyard.sources.snapshots import append_snapshot, replace_snapshot
@@ -105,7 +105,7 @@ def apply_social_changes(spark: SparkSession, location: str, out: str) -> None:
     t = tables(spark, location, "follows", "likes", "comments", "videos", "users", "api_requests")
     social = rq.social_fields(rq.validate_social_requests(t["api_requests"]))
     far = "9999-12-31T23:59:59Z"
-    follows, follow_rejects = ops.follow_changes(follow_edges(t["follows"], far), social, t["users"])
+    follows, follow_rejects = ops.follow_changes(stored_follows(t["follows"]), social, t["users"])
     likes_state = first_likes(t["likes"], far, "video").select(F.col("object_id").alias("video_id"), "user_id",
                                                                 "created_at")
     likes, like_rejects = ops.like_changes(likes_state, social, t["videos"], t["users"])

@@ -10,7 +10,7 @@ req AS (
   WHERE regexp_full_match(coalesce(a, ''), '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
     AND regexp_full_match(coalesce(b, ''), '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')),
 st AS (SELECT follower_id AS a, followee_id AS b, min(created_at) AS t FROM follows
-       WHERE follower_id <> followee_id GROUP BY 1, 2),
+       GROUP BY 1, 2),
 ev AS (
   SELECT a, b, received_at, request_id, route FROM req WHERE route = 'follow' AND a <> b AND a IN (SELECT id FROM users) AND b IN (SELECT id FROM users)
   UNION ALL
