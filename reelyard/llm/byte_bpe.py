@@ -55,7 +55,7 @@ FROM ids LEFT JOIN vocabulary USING (token) GROUP BY run ORDER BY run
 """
 
 #: Pieces and runs that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 #: New pieces encoded by one query, in bytes.
 QUERY_BYTES = 1_500_000
 

@@ -26,8 +26,8 @@ K, S = 12, 5
 SLOTS = 128
 #: A slot is four hex digits: 10 bits of the anchor's hash and 6 of its place. Slots without an anchor show this.
 EMPTY = "----"
-#: Anchors match if their places differ by at most this many 64ths of the text.
-NEAR = 6
+#: Places are offsets on a logarithmic scale, three steps for each doubling; anchors match up to this many apart.
+NEAR = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,8 +64,8 @@ def sketch(text: str) -> np.ndarray:
     """Per slot the anchor bits and place as one number from 0 to 65,535, or -1."""
     data = text.encode("utf-8", "replace")
     hashes, places = anchors(data)
-    relative = (places * 64 // max(1, len(data))).astype(np.uint64)
-    keys = np.sort((hashes & ~np.uint64(63)) | relative)
+    offsets = np.minimum(3 * np.log2(1.0 + places), 63).astype(np.uint64)
+    keys = np.sort((hashes & ~np.uint64(63)) | offsets)
     starts = np.searchsorted(keys, _SLOT_STARTS)
     found = keys[np.minimum(starts, len(keys) - 1)] if len(keys) else np.zeros(SLOTS, np.uint64)
     filled = (starts < len(keys)) & ((found >> np.uint64(57)) == _SLOT_NUMBERS)
