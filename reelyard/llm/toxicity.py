@@ -26,6 +26,8 @@ from reelyard.llm.samples import labelled_sample
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or 48 <= b <= 57 or b >= 128 else 32
                    for b in range(256))
 
+#: Texts scored at a time.
+BLOCK = 256
 #: Byte lengths of the word beginnings that are terms of their own.
 BEGINNINGS = (4, 5)
 
@@ -148,6 +150,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         machine = shared.value
         for texts in batches:
-            yield pd.Series(machine.scores([hashed_terms(t, buckets) for t in texts]))
+            # A few texts at a time, so that the terms of long ones need little room.
+            scores = [machine.scores([hashed_terms(t, buckets) for t in texts[start:start + BLOCK]])
+                      for start in range(0, len(texts), BLOCK)]
+            yield pd.Series(np.concatenate([np.zeros(0), *scores]))
 
     return docs.withColumn("toxicity", score(F.col(text)))
