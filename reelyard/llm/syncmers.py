@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.session import cut_lineage
+from reelyard.session import new_folder
 
 #: Bytes of an anchor and of its inner runs: a quarter of all positions become anchors.
 K, S = 12, 5
@@ -169,7 +169,11 @@ def edit_trial(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         if held is not None:
             yield _table([(held[0], *(None,) * (width - 1), part, first, held[1])], fields)
 
-    done = cut_lineage(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(neighbours, fields))
+    stored = new_folder(docs.sparkSession, "fingerprints")
+    compared = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(neighbours, fields)
+    # Hex digits carry four bits in eight; this compression halves them on disk.
+    compared.write.option("compression", "zstd").parquet(stored)
+    done = docs.sparkSession.read.parquet(stored)
     borders = done.filter("part IS NOT NULL").select("key", "part", "first_text", "last_text")
     # One short row per partition is put in order; the texts follow by join.
     parts = borders.select("part")
