@@ -4,9 +4,9 @@ A text is cut into pieces by the vocabulary's split pattern, and every piece is
 encoded on its own. Pieces repeat, so a worker encodes each new piece once: an
 embedded database holds one row per token position, joins neighbouring tokens
 with the merge table, and a recursive query contracts the leftmost pair of the
-lowest rank in every piece until no pair is left. Decoding goes the other way:
-runs of ids that spell one word or mark are joined with the vocabulary and
-put together by an ordered aggregation, again once per distinct run.
+lowest rank in every piece until no pair is left. Decoding joins the ids of
+whole texts with the vocabulary and puts them together by an ordered
+aggregation.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import duckdb
 import numpy as np
@@ -28,35 +29,38 @@ from pyspark.sql import functions as F
 #: How the 50k byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: One row per token position; a position merged into its left neighbour gets token -1.
+#: One row per token position, placed by piece number (upper half) and position in the piece (lower half). A step
+#: contracts one pair in every open piece: it rewrites the left token and drops the right one. Pieces without a pair
+#: are closed and leave the recursion.
 ENCODE_SQL = """
-WITH RECURSIVE state(piece, pos, token) USING KEY (piece, pos) AS (
-    SELECT piece, pos, token FROM pieces
+WITH RECURSIVE state(place, token, open) AS (
+    SELECT piece::BIGINT * 4294967296 + pos, token, true FROM pieces
     UNION ALL
     (WITH pairs AS MATERIALIZED (
-        SELECT piece, pos, token, before, merged
-        FROM (SELECT *, lead(token) OVER near AS following, lag(pos) OVER near AS before
-              FROM state WHERE token >= 0 WINDOW near AS (PARTITION BY piece ORDER BY pos)) AS tokens
+        SELECT place, token, before, place >> 32 AS piece,
+               merged::BIGINT * 4294967296 + (place & 4294967295) AS choice
+        FROM (SELECT place, token, lag(place) OVER near AS before,
+                     CASE WHEN lead(place) OVER near >> 32 = place >> 32 THEN lead(token) OVER near END AS following
+              FROM state WHERE open WINDOW near AS (ORDER BY place)) AS tokens
         LEFT JOIN merges ON first_token = token AND second_token = following),
-    best AS (
-        SELECT piece, min(merged::BIGINT * 4294967296 + pos) AS choice FROM pairs
-        WHERE merged IS NOT NULL GROUP BY piece)
-    SELECT pairs.piece, pos,
-           CASE WHEN pos = (choice & 4294967295) THEN (choice >> 32)::INTEGER
-                WHEN before = (choice & 4294967295) THEN -1 ELSE token END
-    FROM pairs JOIN best USING (piece)))
-SELECT piece, token FROM state WHERE token >= 0 ORDER BY piece, pos
+    best AS (SELECT piece, min(choice) AS choice FROM pairs GROUP BY piece)
+    SELECT place, CASE WHEN pairs.choice = best.choice THEN (best.choice >> 32)::INTEGER ELSE token END,
+           best.choice IS NOT NULL
+    FROM pairs JOIN best USING (piece)
+    WHERE best.choice IS NULL OR before IS NULL
+       OR before <> piece * 4294967296 + (best.choice & 4294967295)))
+SELECT (place >> 32)::INTEGER AS piece, token FROM state WHERE NOT open ORDER BY place
 """
 
 #: Vocabulary entries are hex text here, since strings aggregate and byte strings do not.
 DECODE_SQL = """
-SELECT run, string_agg(spelling, '' ORDER BY pos) AS spelled
-FROM ids LEFT JOIN vocabulary USING (token) GROUP BY run ORDER BY run
+SELECT string_agg(spelling, '' ORDER BY pos) AS spelled
+FROM ids LEFT JOIN vocabulary USING (token) GROUP BY part ORDER BY part
 """
 
-#: Pieces and runs that a worker remembers before it starts afresh.
+#: Pieces that a worker remembers before it forgets all but those in the texts at hand.
 REMEMBERED = 500_000
-#: New pieces encoded by one query, in bytes.
+#: Bytes of new pieces, or of ids, that one query takes; longer ids are decoded in parts.
 QUERY_BYTES = 1_500_000
 
 
@@ -83,10 +87,7 @@ class ByteBPE:
         self._store("vocabulary", token=tokens, spelling=[token.hex() for token in ranks])
         self.known = np.zeros(int(tokens.max()) + 1, bool)
         self.known[tokens] = True
-        self.starts = np.zeros(len(self.known), bool)
-        self.starts[[rank for token, rank in ranks.items() if token[0] < 128 and not token[:1].isalpha()]] = True
         self.encoded: dict[str, bytes] = {}
-        self.decoded: dict[bytes, bytes] = {}
 
     def _store(self, name: str, **columns) -> None:
         self.database.register("incoming", pa.table(columns))
@@ -97,21 +98,11 @@ class ByteBPE:
         """The ids of every whole text; none for null or empty."""
         split = [self.pattern.findall(text or "") for text in texts]
         if len(self.encoded) > REMEMBERED:
-            self.encoded.clear()
-        self._learn({piece for pieces in split for piece in pieces} - self.encoded.keys())
-        return [b"".join(map(self.encoded.__getitem__, pieces)) for pieces in split]
-
-    def _learn(self, pieces: Iterable[str]) -> None:
-        batch, size = [], 0
-        for piece in sorted(pieces):
-            data = piece.encode("utf-8", "replace")
-            batch.append((piece, data))
-            size += len(data)
-            if size >= QUERY_BYTES:
-                self._encode_pieces(batch)
-                batch, size = [], 0
-        if batch:
+            self.encoded = {piece: self.encoded[piece] for piece in set(chain.from_iterable(split)) & self.encoded.keys()}
+        new = sorted(set(filterfalse(self.encoded.__contains__, chain.from_iterable(split))))
+        for batch in _batches((piece, piece.encode("utf-8", "replace")) for piece in new):
             self._encode_pieces(batch)
+        return [b"".join(map(self.encoded.__getitem__, pieces)) for pieces in split]
 
     def _encode_pieces(self, batch: list[tuple[str, bytes]]) -> None:
         number, position = _positions([len(data) for _, data in batch])
@@ -127,35 +118,31 @@ class ByteBPE:
 
     def decode(self, encoded: Sequence[bytes | None]) -> list[bytes]:
         """The bytes that every sequence of ids stands for; an id outside the vocabulary is an error."""
-        split = [self._runs(ids or b"") for ids in encoded]
-        if len(self.decoded) > REMEMBERED:
-            self.decoded.clear()
-        new = sorted({run for runs in split for run in runs} - self.decoded.keys())
-        batch, size = [], 0
-        for run in new:
-            batch.append(run)
-            size += len(run)
-            if size >= QUERY_BYTES:
-                self._decode_runs(batch)
-                batch, size = [], 0
-        if batch:
-            self._decode_runs(batch)
-        return [b"".join(map(self.decoded.__getitem__, runs)) for runs in split]
-
-    def _runs(self, ids: bytes) -> list[bytes]:
-        """Ids cut before every token that starts with a space, digit, mark or line break."""
-        tokens = np.frombuffer(ids, "<u4")
-        if len(tokens) and (tokens.max() >= len(self.known) or not self.known[tokens].all()):
-            raise ValueError("an id is not in the vocabulary")
-        cuts = (np.flatnonzero(self.starts[tokens]) * 4).tolist()
-        cuts = [0, *cuts, len(ids)]
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:]) if b > a]
-
-    def _decode_runs(self, batch: list[bytes]) -> None:
-        number, position = _positions([len(run) // 4 for run in batch])
-        self._store("ids", run=number, pos=position, token=np.frombuffer(b"".join(batch), "<u4").astype(np.int32))
-        for run, (_, spelled) in zip(batch, self.database.execute(DECODE_SQL).fetchall()):
-            self.decoded[run] = bytes.fromhex(spelled)
+        spelled: list[list[bytes]] = [[] for _ in encoded]
+        parts = ((row, ids[start:start + QUERY_BYTES]) for row, ids in enumerate(encoded)
+                 for start in range(0, len(ids or b""), QUERY_BYTES))
+        for batch in _batches(parts):
+            tokens = np.frombuffer(b"".join(ids for _, ids in batch), "<u4")
+            if tokens.max() >= len(self.known) or not self.known[tokens].all():
+                raise ValueError("an id is not in the vocabulary")
+            number, position = _positions([len(ids) // 4 for _, ids in batch])
+            self._store("ids", part=number, pos=position, token=tokens.astype(np.int32))
+            for (row, _), (text,) in zip(batch, self.database.execute(DECODE_SQL).fetchall()):
+                spelled[row].append(bytes.fromhex(text))
+        return [b"".join(parts) for parts in spelled]
+
+
+def _batches(parts: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Pairs of an owner and its bytes, together until they hold ``QUERY_BYTES``."""
+    batch, size = [], 0
+    for owner, data in parts:
+        batch.append((owner, data))
+        size += len(data)
+        if size >= QUERY_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
 
 
 def _positions(lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
