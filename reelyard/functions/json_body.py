@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # JavaScript white space and line terminators, which Number() trims.
 _JS_SPACE = r"[\s\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000\uFEFF]"
 _JS_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# An array, nested or not, that holds at most one string, number, boolean or null.
+_ONE_ELEMENT = r'^\[+([^\[\]{},"]*|"(?:[^"\\]|\\.)*")\]+\z'
 
 
 def parse_body(col: Column | str = "body") -> Column:
@@ -63,11 +65,16 @@ def js_number(v: Column, name: str) -> Column:
     """ECMAScript ToNumber of the field as a double; NULL when the key is absent.
 
     Numbers keep their value, strings are trimmed and read as decimal, hex,
-    octal or binary literals ('' is 0), booleans are 1 or 0, JSON null is 0,
-    and anything else is NaN.
+    octal or binary literals ('' is 0), booleans are 1 or 0, JSON null is 0, an
+    array of at most one element reads as the text of that element, and
+    anything else is NaN.
     """
     t = json_type(v, name)
-    text = F.try_variant_get(v, _path(name), "string")
+    written = F.try_variant_get(v, _path(name), "string")
+    single = t.startswith("ARRAY<") & written.rlike(_ONE_ELEMENT)
+    element = F.get(F.from_json(F.concat(F.lit("["), F.regexp_extract(written, _ONE_ELEMENT, 1), F.lit("]")),
+                                "array<string>"), 0)
+    text = F.when(single, F.coalesce(element, F.lit(""))).otherwise(written)
     trimmed = F.regexp_replace(text, rf"^{_JS_SPACE}+|{_JS_SPACE}+$", "")
     unsigned = F.regexp_replace(trimmed, r"^[+-]", "")
     sign = F.when(trimmed.startswith("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
@@ -80,12 +87,11 @@ def js_number(v: Column, name: str) -> Column:
         F.coalesce(decimal_value, infinity, radix, F.lit(float("nan"))))
     return (
         F.when(t.isNull(), None)
-        .when(t == "STRING", string_number)
+        .when((t == "STRING") | single, string_number)
         .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
               F.try_variant_get(v, _path(name), "double"))
         .when(t == "BOOLEAN", F.try_variant_get(v, _path(name), "boolean").cast("double"))
         .when(t == "VOID", F.lit(0.0))
-        .when(t.startswith("ARRAY<") & (F.try_variant_get(v, _path(name), "string") == "[]"), F.lit(0.0))
         .otherwise(F.lit(float("nan"))))
 
 

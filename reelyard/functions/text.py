@@ -41,7 +41,7 @@ def is_url(col: Column) -> Column:
     """Whether a WHATWG URL parser accepts the text with no base URL."""
     trimmed = F.regexp_replace(F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+$", ""), r"[\t\n\r]", "")
     port_ok = F.coalesce(
-        F.regexp_extract(trimmed, r"^[^:]+:[/\\]*(?:[^/\\?#]*@)?[^/\\?#:]+:([0-9]+)", 1), F.lit(""))
+        F.regexp_extract(trimmed, r"^[^:]+:[/\\]*(?:[^/\\?#]*@)?[^/\\?#:]+:0*([0-9]+)", 1), F.lit(""))
     special = trimmed.rlike(_SPECIAL_URL) & ((port_ok == "") | (F.length(port_ok) <= 5) & (
         port_ok.cast("int") <= 65535))
     return F.coalesce(special | trimmed.rlike(_OTHER_URL), F.lit(False))

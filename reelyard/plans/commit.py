@@ -54,12 +54,16 @@ def bump_videos(spark: SparkSession, location: str, out: str, as_of=DEFAULT_AS_O
 
 
 def settle_orders(spark: SparkSession, location: str, out: str, ledger_path: str, activities_path: str) -> None:
-    """Settlement in write order: next orders, then ledger legs, then activities, then quarantine."""
+    """Settlement in write order: ledger legs, activities, quarantine, and the next orders last.
+
+    Orders only count as executed once everything they cause is stored, so a
+    run that stops half way can be repeated from the same orders.
+    """
     s = ledger.settlement(spark, location)
-    write_state(s["next_orders"], out, "token_orders")
     append_new(spark, s["legs"].select(*LEDGER_COLUMNS), ledger_path)
     append_new(spark, feed_ops.with_meta(s["activities"]), activities_path)
     write_quarantine(s["rejects"], out, "order_settlement")
+    write_state(s["next_orders"], out, "token_orders")
 
 
 def book_faucet_credits(spark: SparkSession, location: str, out: str, ledger_path: str) -> None:
@@ -123,13 +127,23 @@ def apply_social_changes(spark: SparkSession, location: str, out: str) -> None:
 
 
 def apply_profile_changes(spark: SparkSession, location: str, out: str) -> None:
-    """Next users (upserts, then ensured logins), creators and wallet bindings."""
-    write_state(changes.user_upserts_apply(spark, location), out, "users_after_upserts")
-    write_state(changes.ensure_users_apply(spark, location), out, "users_after_logins")
+    """Next users (upserts, then ensured logins), creators and wallet bindings, with all rejects quarantined."""
+    t = tables(spark, location, "users", "api_requests")
+    upserts, logins = rq.validate_user_upserts(t["api_requests"]), rq.validate_ensure_users(t["api_requests"])
+    updated = ops.upsert_users(t["users"], upserts.filter("accepted"))
+    write_state(ops.ensure_users(updated, logins.filter("accepted")), out, "users")
     creators, rejects = changes.creators_with_rejects(spark, location)
     write_state(creators, out, "creators")
     write_state(changes.wallet_bindings_apply(spark, location), out, "wallet_owners")
     write_quarantine(rejects, out, "creator_upserts")
+    write_quarantine(upserts.filter("NOT accepted").select("request_id", "reasons"), out, "user_upserts")
+    write_quarantine(logins.filter("NOT accepted").select("request_id", "reasons"), out, "logins")
+    bindings = rq.validate_wallet_bindings(t["api_requests"])
+    known = t["users"].select(F.col("id").alias("user_id"))
+    unknown = bindings.filter("accepted").join(known, "user_id", "left_anti").select(
+        "request_id", F.array(F.lit("unknown_user")).alias("reasons"))
+    write_quarantine(bindings.filter("NOT accepted").select("request_id", "reasons").unionByName(unknown), out,
+                     "wallet_bindings")
 
 
 def backfill(spark: SparkSession, location: str, out: str, as_of=DEFAULT_AS_OF) -> None:

@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from reelyard.functions.clock import epoch_micros, instant
 from reelyard.schemas import TABLES
+from reelyard.sources.store import nothing_stored
 
 MANIFEST = T.StructType([T.StructField("window_hours", T.IntegerType()), T.StructField("run", T.StringType()),
                          T.StructField("computed_at", T.TimestampType()),
@@ -33,7 +34,9 @@ MANIFEST = T.StructType([T.StructField("window_hours", T.IntegerType()), T.Struc
 def _manifest(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(MANIFEST).parquet(f"{path.rstrip('/')}/_runs")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return spark.createDataFrame([], MANIFEST)
 
 

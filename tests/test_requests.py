@@ -7,6 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reelyard.functions import json_body as jb
+from reelyard.functions.text import is_url
 from reelyard.operators import requests as rq
 from reelyard.plans.common import tables
 
@@ -69,3 +71,17 @@ def test_reject_summary_counts_each_broken_rule(spark, data_root):
                 expected[(r.route, reason)] += 1
     got = {(r.route, r.reason): r.requests for r in rq.reject_summary(verdicts).collect()}
     assert got == dict(expected)
+
+
+def test_numbers_and_repeated_keys_read_as_in_javascript(spark):
+    # Bodies are made up for the test.
+    cases = {'{"n": [5]}': 5.0, '{"n": [["0x10"]]}': 16.0, '{"n": []}': 0.0, '{"n": [null]}': 0.0,
+             '{"n": [true]}': None, '{"n": [1, 2]}': None, '{"n": {"a": 1}}': None, '{"n": 1, "n": 2}': 2.0}
+    rows = spark.createDataFrame([(body,) for body in cases], "body string").withColumn("v", jb.parse_body("body"))
+    got = {r.body: r.n for r in rows.select("body", F.nanvl(jb.js_number(F.col("v"), "n"), F.lit(None)).alias("n")).collect()}
+    assert got == cases
+
+
+def test_ports_may_have_leading_zeros(spark):
+    urls = spark.createDataFrame([("http://x:0000080/",), ("http://x:65536/",), ("http://x:0/",)], "u string")
+    assert [r.ok for r in urls.select(is_url(F.col("u")).alias("ok")).collect()] == [True, False, True]

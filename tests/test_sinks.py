@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from reelyard.operators import trending
 from reelyard.plans.trending import candidates
 from reelyard.sources.snapshots import append_snapshot, latest_refresh, read_history, read_snapshot, replace_snapshot
 from reelyard.sources.tables import SchemaMismatch, load_table
+from reelyard.sources.store import append_new
+from reelyard.streaming.sinks import read_batches, write_batch
 from tests.builders import AS_OF, hours_ago, write_tables
 
 
@@ -64,3 +67,19 @@ def test_candidate_window_is_inclusive(spark, scratch_dir):
                "created_at": hours_ago(1)}]
     folder = write_tables(spark, f"{scratch_dir}/t", {"posts": posts, "videos": videos})
     assert sorted(r.object_id for r in candidates(spark, folder).collect()) == ["p0", "p48"]
+
+
+def test_unfinished_stream_attempts_are_not_read(spark, scratch_dir):
+    rows = spark.range(10)
+    rows.limit(3).write.parquet(f"{scratch_dir}/batch=0/attempt=0")  # stopped before it was listed
+    write_batch(rows, 0, scratch_dir)
+    write_batch(rows, 0, scratch_dir)
+    assert read_batches(spark, scratch_dir, rows.schema).count() == 10
+
+
+def test_append_refuses_a_folder_without_the_key(spark, scratch_dir):
+    append_new(spark, spark.range(3), f"{scratch_dir}/new")
+    append_new(spark, spark.range(5), f"{scratch_dir}/new")
+    assert spark.read.parquet(f"{scratch_dir}/new").count() == 5
+    with pytest.raises(AnalysisException):
+        append_new(spark, spark.range(3).withColumnRenamed("id", "other"), f"{scratch_dir}/new", key="other")
