@@ -79,24 +79,65 @@ def _margins(weights, vectors, flat, starts):
     return np.add.reduceat(weights[flat], starts) + 0.5 * (sums * sums - squares).sum(axis=1), sums
 
 
+def _far(toxic, counts, share, deviations: float) -> np.ndarray:
+    """Where the number of toxic texts is that many standard deviations from what ``share`` lets expect."""
+    return np.abs(toxic - counts * share) >= deviations * np.sqrt(counts * share * (1 - share))
+
+
+def _telling_terms(documents: Sequence[np.ndarray], y: np.ndarray, buckets: int, min_documents: int,
+                   min_deviations: float, pair_deviations: float, leading: int) -> np.ndarray:
+    """Terms that tell toxic texts from clean ones, by themselves or beside another term."""
+    flat = np.concatenate([*documents, np.zeros(0, np.int64)]).astype(np.int64)
+    lengths = np.fromiter((len(d) for d in documents), np.int64, len(documents))
+    counts = np.bincount(flat, minlength=buckets)
+    toxic = np.bincount(flat, np.repeat(y, lengths), buckets)
+    mean = y.mean() if len(y) else 0.0
+    if not 0 < mean < 1:
+        return np.zeros(0, np.int64)
+    often = counts >= min_documents
+    telling = often & _far(toxic, counts, mean, min_deviations)
+    # Beside a term that leans towards toxic texts, another may decide although its own share is the average.
+    lean = np.where(often, (toxic - counts * mean) / np.sqrt(np.maximum(counts, 1)), 0)
+    first = np.argsort(-lean, kind="stable")[:leading]
+    first = first[lean[first] > 0]
+    place = np.full(buckets, -1, np.int32)
+    place[first] = np.arange(len(first))
+    held = place[flat] >= 0
+    holders = np.repeat(np.arange(len(documents), dtype=np.int32), lengths)[held]
+    holders = holders[np.argsort(place[flat[held]], kind="stable")]
+    del flat, held
+    for term, texts in zip(first, np.split(holders, np.cumsum(counts[first])[:-1])):
+        marks = y[texts]
+        # One text of the average kind is added, so that no share is 0 or 1.
+        share = (marks.sum() + mean) / (len(texts) + 1)
+        beside = np.concatenate([documents[i] for i in texts])
+        together = np.bincount(beside, minlength=buckets)
+        toxic_together = np.bincount(beside, np.repeat(marks, lengths[texts]), buckets)
+        partners = (together >= min_documents) & _far(toxic_together, together, share, pair_deviations)
+        partners[term] = False
+        if partners.any():
+            telling |= partners
+            telling[term] = True
+    return np.flatnonzero(telling)
+
+
 def fit(documents: Sequence[np.ndarray], labels: Sequence[int], buckets: int, factors: int = 4,
-        min_documents: int = 5, min_deviations: float = 4.0, steps: int = 1500, rate: float = 0.1,
-        shrink: float = 5e-4, seed: int = 7) -> FactorisationMachine:
+        min_documents: int = 5, min_deviations: float = 4.0, pair_deviations: float = 6.0, leading: int = 1000,
+        steps: int = 1500, rate: float = 0.1, shrink: float = 5e-4, seed: int = 7) -> FactorisationMachine:
     """Fit by adaptive gradient steps on the logistic loss.
 
-    A term carries weight only if at least ``min_documents`` labelled documents
-    hold it and its share of toxic ones lies ``min_deviations`` standard
-    deviations from the overall share; the thousands of chance words in a long
-    text then add nothing. After every step weights also move towards zero by
-    ``shrink`` times their step size.
+    A term takes part only if at least ``min_documents`` labelled documents
+    hold it and it tells something: its share of toxic ones lies
+    ``min_deviations`` standard deviations from the overall share, or, among
+    the documents that hold one of the ``leading`` terms most typical of toxic
+    texts, ``pair_deviations`` from the share there. The second way admits
+    words that are as common in clean texts and matter only beside an insult;
+    the thousands of chance words in a long text add nothing. After every step
+    weights also move towards zero by ``shrink`` times their step size.
     """
     y = np.asarray(labels, np.float64)
-    flat = np.concatenate([*documents, np.zeros(0, np.int64)]).astype(np.int64)
-    counts = np.bincount(flat, minlength=buckets)
-    toxic = np.bincount(flat, np.repeat(y, [len(d) for d in documents]), buckets)
     mean = y.mean() if len(y) else 0.0
-    far = np.abs(toxic - counts * mean) >= min_deviations * np.sqrt(counts * mean * (1 - mean))
-    known = np.flatnonzero((counts >= min_documents) & far) if 0 < mean < 1 else np.zeros(0, np.int64)
+    known = _telling_terms(documents, y, buckets, min_documents, min_deviations, pair_deviations, leading)
     slots = np.zeros(buckets, np.int64)
     slots[known] = np.arange(1, len(known) + 1)
     rng = np.random.default_rng(seed)

@@ -179,6 +179,17 @@ def test_classifiers_learn_and_survive_odd_rows(spark, docs, empty):
         assert score(empty, train).count() == 0
 
 
+def test_toxicity_tells_an_insult_beside_a_group_from_either_alone():
+    # Made-up texts: "grobian" and "gruppe" are toxic only together; "schuft" always is, so "gruppe" is as common in both.
+    extra = [["grobian", "gruppe"]] * 2 + [["schuft"]] * 2 + [["grobian"]] * 4 + [["gruppe"]] * 8 + [[]] * 4
+    rng = np.random.default_rng(5)
+    texts = [" ".join([f"w{x}" for x in rng.integers(0, 701, 30)] + extra[i % 20]) for i in range(3_000)]
+    terms = [toxicity.hashed_terms(text, 1 << 18) for text in texts]
+    scores = toxicity.fit(terms[:2_000], [int(i % 20 < 4) for i in range(2_000)], 1 << 18).scores(terms[2_000:])
+    toxic = np.arange(2_000, 3_000) % 20 < 4
+    assert scores[toxic].min() > 0.7 and np.quantile(scores[~toxic], 0.99) < 0.2
+
+
 def test_archives_return_every_payload(spark):
     rows = [(3, "http://a/ü", "<p>x</p>"), (1, "http://b", "<p>x</p>"), (2, None, None), (5, "u\nv", ""), (None, "n", "z"),
             (9, "http://c", "line\r\n\r\nline " * 9_000), (1, "http://b", "<p>x</p>")]
