@@ -2,8 +2,10 @@
 
 A page is read into a light tree of its block elements. Every paragraph earns
 points for its length and commas and passes them up to its ancestors, less with
-each level; text inside links lowers a container's score. The best container
-and those of its siblings that score well hold the article.
+each level; text inside links lowers a container's score. The article is the
+``article`` or ``main`` element around the best container or, without one, the
+lowest ancestor that holds all prose of the page. All its text stays except
+page furniture and groups of links.
 """
 
 from __future__ import annotations
@@ -22,6 +24,11 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     select summary table tbody td tfoot th thead tr ul""".split())
 #: Ancestors that a paragraph passes points to.
 LEVELS = 5
+#: Blocks that are prose however short they are; others are from LONG characters on.
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+LONG = 100
+#: Parts of running text, which stay or go with their container even if they are all link.
+PARTS = PROSE | frozenset("dd dt figcaption li td th tr".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article's text.
@@ -46,20 +53,25 @@ HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Element:
-    """A block element: where it hangs, whether its text is left out, and what it scored."""
+    """A block element: where it hangs, whether its text is left out, and what it and its descendants hold."""
 
-    __slots__ = ("tag", "parent", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "dropped", "inside", "points", "chars", "linked", "prose")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.inside = tag in ("article", "main") or parent is not None and parent.inside
+        self.points, self.chars, self.linked, self.prose = 0.0, 0, 0, 0
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
+    def is_links(self) -> bool:
+        return self.linked * 2 > self.chars
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in DROPPED:
+
+def _is_furniture(tag: str, attributes: str, inside: bool) -> bool:
+    # The header of an article holds its headline.
+    if tag in DROPPED and not (tag == "header" and inside):
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
@@ -75,11 +87,12 @@ def _is_furniture(tag: str, attributes: str) -> bool:
     return False
 
 
-def _text_blocks(html: str) -> list[tuple[Element, str]]:
-    """Every non-empty block of text in page order with the element it lies in, scores passed upwards."""
+def _text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
+    """All elements, parents first, and every block of text in page order: its element, text and linked characters."""
     here = Element("html", None, False)
+    elements = [here]
     parts: list[str] = []
-    blocks: list[tuple[Element, str]] = []
+    blocks: list[tuple[Element, str, int]] = []
     linked = links = 0
 
     def close_block() -> None:
@@ -87,20 +100,7 @@ def _text_blocks(html: str) -> list[tuple[Element, str]]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text and not here.dropped:
-            blocks.append((here, text))
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            here.chars += len(text)
-            here.linked += min(linked, len(text))
-            up = here.parent
-            if up is None:
-                here.points += points
-            for level in range(1, LEVELS + 1):
-                if up is None:
-                    break
-                up.points += points / level
-                up.chars += len(text)
-                up.linked += min(linked, len(text))
-                up = up.parent
+            blocks.append((here, text, min(linked, len(text))))
         linked = 0
 
     def add(raw: str) -> None:
@@ -123,7 +123,7 @@ def _text_blocks(html: str) -> list[tuple[Element, str]]:
             links = 0 if found[2] else 1
         elif tag == "br":
             parts.append(" ")
-        elif tag in BLOCKS or not found[2] and tag not in VOID and _is_furniture(tag, found[4]):
+        elif tag in BLOCKS or not found[2] and tag not in VOID and _is_furniture(tag, found[4], here.inside):
             close_block()
             links = 0
             if found[2]:
@@ -135,13 +135,50 @@ def _text_blocks(html: str) -> list[tuple[Element, str]]:
             elif tag not in VOID:
                 if here.tag == "p" or here.tag in ENDED_BY.get(tag, ()):
                     here = here.parent or here
-                here = Element(tag, here, here.dropped or _is_furniture(tag, found[4]))
+                here = Element(tag, here, here.dropped or _is_furniture(tag, found[4], here.inside))
+                elements.append(here)
         elif found[2] and here.tag == tag and here.parent is not None:
             close_block()
             here = here.parent
     add(html[end:])
     close_block()
-    return blocks
+    return elements, blocks
+
+
+def _measure(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
+    """Pass points to the nearest ancestors and sums of characters to all."""
+    for element, text, linked in blocks:
+        element.chars += len(text)
+        element.linked += linked
+        if linked * 2 <= len(text) and (element.tag in PROSE or len(text) >= LONG):
+            element.prose += len(text)
+        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        up = element.parent or element
+        for level in range(1, LEVELS + 1):
+            up.points += points / level
+            up = up.parent
+            if up is None:
+                break
+    for element in reversed(elements):
+        if element.parent is not None:
+            element.parent.chars += element.chars
+            element.parent.linked += element.linked
+            element.parent.prose += element.prose
+
+
+def _articles(elements: list[Element]) -> set[Element]:
+    """The elements that hold the article; several if a page is made of ``article`` elements of similar size."""
+    best = max(elements, key=Element.score)
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):
+        found = [element for element in around if element.tag == tag]
+        if found:
+            enough = 0.2 * (found[-1].chars - found[-1].linked)
+            return {found[-1]} | {e for e in elements if e.tag == tag and not e.is_links()
+                                  and e.chars and e.chars - e.linked >= enough}
+    return {next(element for element in around if element.prose == around[-1].prose)}
 
 
 def main_text(html: str | None) -> str:
@@ -150,33 +187,15 @@ def main_text(html: str | None) -> str:
     Character references are decoded, and white space inside a block becomes
     one space.
     """
-    blocks = _text_blocks(html or "")
+    elements, blocks = _text_blocks(html or "")
     if not blocks:
         return ""
-    containers: dict[Element, None] = {}
-    for element, _ in blocks:
-        element = element.parent or element
-        while element is not None and element not in containers:
-            containers[element] = None
-            element = element.parent
-    best = max(containers, key=Element.score)
-    enough = max(1.0, 0.2 * best.score())
-    verdicts: dict[Element, bool] = {best: True}
-
-    def kept(element: Element) -> bool:
-        path = []
-        while element not in verdicts and element.parent not in (None, best.parent):
-            path.append(element)
-            element = element.parent
-        if element not in verdicts:
-            # Beside the best container: siblings that score well and paragraphs with little link text stay.
-            beside = element.parent is not None and element.parent is best.parent
-            verdicts[element] = beside and (element.score() >= enough
-                                            or element.tag == "p" and element.linked * 4 < element.chars)
-        verdicts.update(dict.fromkeys(path, verdicts[element]))
-        return verdicts[element]
-
-    return "\n".join(text for element, text in blocks if kept(element))
+    _measure(elements, blocks)
+    kept = _articles(elements)
+    for element in elements:
+        if element.parent in kept and (element.tag in PARTS or not element.is_links()):
+            kept.add(element)
+    return "\n".join(text for element, text, _ in blocks if element in kept)
 
 
 def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:

@@ -64,6 +64,19 @@ def test_page_text_keeps_the_article_only(spark):
     assert page_text.extract_text(pages.filter("page_id > 9")).count() == 0
 
 
+def test_page_text_keeps_all_blocks_of_the_article():
+    long = "<p>A long, even, steady paragraph, with commas, that goes on.</p>" * 9
+    lines = "\n".join(["A long, even, steady paragraph, with commas, that goes on."] * 9)
+    links = "<ul><li><a href='/1'>One more</a></li><li><a href='/2'>And another</a></li></ul>"
+    for tag in ("article", "main", "div"):
+        page = f"<body><nav>Home</nav><{tag}>%s</{tag}><footer>Imprint</footer></body>"
+        assert page_text.main_text(page % f"<h1>Title</h1><div>{long}</div><pre>code</pre>{links}") == f"Title\n{lines}\ncode"
+        assert page_text.main_text(page % f"<section>{long}</section><section><p>Short.</p></section>") == f"{lines}\nShort."
+        cousin = f"<div><div>{long}</div></div><div><div><blockquote>Said so.</blockquote></div></div>"
+        assert page_text.main_text(page % cousin) == f"{lines}\nSaid so."
+    assert page_text.main_text(f"<article><header><h1>Title</h1></header>{long}</article>") == f"Title\n{lines}"
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, empty):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2 ** 63, 150, dtype=np.uint64)
