@@ -11,6 +11,7 @@ page furniture and groups of links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -33,11 +34,18 @@ PARTS = PROSE | frozenset("dd dt figcaption li td th tr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article's text.
 DROPPED = frozenset("aside button dialog fieldset footer form head header menu nav select".split())
-#: Words in class, id and role that mark page furniture and reader comments.
-FURNITURE = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter
-    notice notification pagination popup promo promoted related reply replies respond share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split())
+#: Whole names in class, id and role of reader comments and advertising, which can be longer than the article.
+FOREIGN = frozenset("""ad ads ad-banner ad-container ad-slot ad-wrapper adsbygoogle advert adverts advertisement
+    advertisements advertising comment comment-body comment-form comment-list comment-section commentlist comments
+    comments-area comments-list comments-section disqus disqus_thread post-comments replies reply respond sponsor
+    sponsored user-comments""".split())
+#: Whole names that mark page furniture only while less than half of the page's text lies under them.
+FURNITURE = frozenset("""alert banner breadcrumb breadcrumbs consent contentinfo cookie cookies cookie-banner
+    cookie-consent cookie-notice footer header login main-menu main-nav main-navigation masthead menu modal nav navbar
+    navigation newsletter newsletter-signup notice notification page-footer page-header pagination popup post-navigation
+    promo promoted related related-articles related-posts share share-buttons sharing sidebar signup site-footer
+    site-header site-nav site-navigation social social-links social-share subscribe toolbar widget widget-area
+    """.split())
 #: A new element of the first kind ends an open one of the second kind.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -48,18 +56,21 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
     |<[!?][^>]*+(?:>|\Z)
     |<(/?)([a-zA-Z][^\s/>]*+)((?:[^<>"']|"[^"<>]*+"|'[^'<>]*+'|["'])*+)(?:>|\Z)""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
-WORD = re.compile(r"[a-z]+")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Element:
     """A block element: where it hangs, whether its text is left out, and what it and its descendants hold."""
 
-    __slots__ = ("tag", "parent", "dropped", "inside", "points", "chars", "linked", "prose")
+    __slots__ = ("tag", "parent", "dropped", "inside", "names", "points", "chars", "linked", "prose")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, names: frozenset[str] = frozenset()):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.inside = tag in ("article", "main") or parent is not None and parent.inside
+        self.names = names | parent.names if parent is not None else names
+        if tag == "h1":
+            # A headline often lies in a header.
+            self.names -= {"header", "page-header"}
         self.points, self.chars, self.linked, self.prose = 0.0, 0, 0, 0
 
     def score(self) -> float:
@@ -69,22 +80,24 @@ class Element:
         return self.linked * 2 > self.chars
 
 
-def _is_furniture(tag: str, attributes: str, inside: bool) -> bool:
+def _marks(tag: str, attributes: str, inside: bool) -> tuple[bool, frozenset[str]]:
+    """Whether an element is left out in any case, and its names that speak for leaving it out."""
     # The header of an article holds its headline.
     if tag in DROPPED and not (tag == "header" and inside):
-        return True
+        return True, frozenset()
     if not attributes or tag in ("html", "body", "main", "article"):
-        return False
+        return False, frozenset()
+    names: set[str] = set()
     for name, *values in NAMES.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
+            return True, frozenset()
         if name == "style":
             if HIDDEN.search(value):
-                return True
-        elif not FURNITURE.isdisjoint(WORD.findall(value.lower())):
-            return True
-    return False
+                return True, frozenset()
+        else:
+            names.update(value.lower().split())
+    return False, (FOREIGN | FURNITURE) & names if names else frozenset()
 
 
 def _text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
@@ -123,7 +136,7 @@ def _text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, int
             links = 0 if found[2] else 1
         elif tag == "br":
             parts.append(" ")
-        elif tag in BLOCKS or not found[2] and tag not in VOID and _is_furniture(tag, found[4], here.inside):
+        elif tag in BLOCKS or not found[2] and tag not in VOID and any(_marks(tag, found[4], here.inside)):
             close_block()
             links = 0
             if found[2]:
@@ -135,7 +148,8 @@ def _text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, int
             elif tag not in VOID:
                 if here.tag == "p" or here.tag in ENDED_BY.get(tag, ()):
                     here = here.parent or here
-                here = Element(tag, here, here.dropped or _is_furniture(tag, found[4], here.inside))
+                dropped, names = _marks(tag, found[4], here.inside)
+                here = Element(tag, here, here.dropped or dropped, names)
                 elements.append(here)
         elif found[2] and here.tag == tag and here.parent is not None:
             close_block()
@@ -145,6 +159,20 @@ def _text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, int
     return elements, blocks
 
 
+def _without_furniture(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks outside furniture; a name under which most of the text lies does not count as furniture."""
+    if not any(element.names for element, _, _ in blocks):
+        return blocks
+    own = [block for block in blocks if FOREIGN.isdisjoint(block[0].names)] or blocks
+    held: Counter[str] = Counter()
+    for element, text, linked in own:
+        for name in element.names:
+            held[name] += len(text) - linked
+    half = sum(len(text) - linked for _, text, linked in own) / 2
+    furniture = {name for name, chars in held.items() if chars < half or not chars}
+    return [block for block in own if furniture.isdisjoint(block[0].names)]
+
+
 def _measure(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
     """Pass points to the nearest ancestors and sums of characters to all."""
     for element, text, linked in blocks:
@@ -188,6 +216,7 @@ def main_text(html: str | None) -> str:
     one space.
     """
     elements, blocks = _text_blocks(html or "")
+    blocks = _without_furniture(blocks)
     if not blocks:
         return ""
     _measure(elements, blocks)

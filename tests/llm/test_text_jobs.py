@@ -77,6 +77,16 @@ def test_page_text_keeps_all_blocks_of_the_article():
     assert page_text.main_text(f"<article><header><h1>Title</h1></header>{long}</article>") == f"Title\n{lines}"
 
 
+def test_page_text_is_not_dropped_by_layout_names():
+    text = "<p>A steady paragraph, with commas, that goes on.</p>"
+    line = "A steady paragraph, with commas, that goes on."
+    for name in ("content no-sidebar", "has-sidebar", "elementor-widget-text-editor", "widget", "sidebar"):
+        page = f"<body><div class='{name}'>{text * 2}</div><div class='{name}'>{text}</div><div class=share>Share</div></body>"
+        assert page_text.main_text(page) == "\n".join([line] * 3)
+    beside = f"<div>{text}</div><div class='box sidebar'><p>About us.</p></div><div id=comments>{text * 5}</div>"
+    assert page_text.main_text(beside) == line
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, empty):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2 ** 63, 150, dtype=np.uint64)
