@@ -2,9 +2,11 @@
 
 Every text becomes a vector of how often each three-character pattern of
 character kinds occurs (letters of either case, digits, breaks, punctuation,
-symbols) and how many of its words are repeats. A latent-semantic projection,
-fitted on a bounded sample of labelled texts, packs that into a few dozen
-numbers. The labelled vectors are broadcast; each partition multiplies its
+symbols) and how many of its words are repeats, and of how often each hashed
+word occurs. Latent-semantic projections, fitted on a bounded sample of
+labelled texts, pack layout and words into a few dozen numbers each. There is
+one vote by layout and one by words; their odds are multiplied, so a vote that
+tells nothing changes nothing. The labelled vectors are broadcast; each partition multiplies its
 documents against all of them in blocks, and every labelled document votes
 with a weight that falls steeply with its angle.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,9 @@ PATTERNS = 16 ** 3
 #: Shares of distinct words below which a text counts as repetitive, one term each.
 REPETITION_STEPS = (0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5)
 REPETITION_WEIGHT = 3.0
+LAYOUT = PATTERNS + len(REPETITION_STEPS)
+#: Slots that lower-cased words are hashed to.
+WORDS = 1 << 12
 #: Documents multiplied with the labelled vectors at a time.
 BLOCK = 256
 
@@ -59,8 +65,8 @@ KINDS = _character_kinds()
 
 
 def features(texts: Sequence[str | None]) -> np.ndarray:
-    """One row of pattern and repetition terms per whole text; all zero for null or empty."""
-    out = np.zeros((len(texts), PATTERNS + len(REPETITION_STEPS)), np.float32)
+    """One row of pattern, repetition and word terms per whole text; all zero for null or empty."""
+    out = np.zeros((len(texts), LAYOUT + WORDS), np.float32)
     for row, text in zip(out, texts):
         data = (text or "").encode("utf-8", "replace")
         kinds = KINDS[np.frombuffer(data, np.uint8)]
@@ -70,51 +76,76 @@ def features(texts: Sequence[str | None]) -> np.ndarray:
         words = data.split()
         if words:
             distinct = len(set(words)) / len(words)
-            row[PATTERNS:] = [REPETITION_WEIGHT * (distinct < step) for step in REPETITION_STEPS]
+            row[PATTERNS:LAYOUT] = [REPETITION_WEIGHT * (distinct < step) for step in REPETITION_STEPS]
+            hashes = np.fromiter(map(crc32, data.lower().split()), np.int64, len(words))
+            row[LAYOUT:] = np.log1p(np.bincount(hashes % WORDS, minlength=WORDS) * (1000 / len(words)))
     return out
 
 
 @dataclass
 class NeighbourVote:
-    """The projection and the labelled vectors with their labels."""
+    """The projections of layout and words, and the labelled vectors with their labels."""
 
-    projection: np.ndarray
-    vectors: np.ndarray
+    projections: tuple[np.ndarray, np.ndarray]
+    vectors: tuple[np.ndarray, np.ndarray]
     labels: np.ndarray
     prior: float
     steepness: int = 32
 
-    def project(self, rows: np.ndarray) -> np.ndarray:
-        latent = rows @ self.projection
-        return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    def votes(self, rows: np.ndarray, part: int) -> np.ndarray:
+        """Share of the weighted votes for label 1; the overall share where nothing is similar."""
+        similar = _unit(rows @ self.projections[part]) @ self.vectors[part].T
+        weights = np.maximum(similar, 0).astype(np.float64) ** self.steepness
+        # A thousandth of one full vote for the prior decides only where no neighbour is close.
+        return (weights @ self.labels + 1e-3 * self.prior) / (weights.sum(axis=1) + 1e-3)
 
     def scores(self, texts: Sequence[str | None]) -> np.ndarray:
-        """Share of the weighted votes for label 1; the overall share where nothing is similar."""
+        """Probability of label 1 from both votes; the overall share where nothing is similar."""
         out = np.empty(len(texts))
+        if not 0 < self.prior < 1 or not len(self.labels):
+            out[:] = self.prior
+            return out
         for start in range(0, len(texts), BLOCK):
-            similar = self.project(features(texts[start:start + BLOCK])) @ self.vectors.T
-            weights = np.maximum(similar, 0).astype(np.float64) ** self.steepness
-            # A thousandth of one full vote for the prior decides only where no neighbour is close.
-            out[start:start + BLOCK] = (weights @ self.labels + 1e-3 * self.prior) / (weights.sum(axis=1) + 1e-3)
-        return np.clip(out, 0, 1)
+            rows = features(texts[start:start + BLOCK])
+            odds = _log_odds(self.votes(rows[:, :LAYOUT], 0)) + _log_odds(self.votes(rows[:, LAYOUT:], 1))
+            out[start:start + BLOCK] = 1 / (1 + np.exp(_log_odds(self.prior) - odds))
+        return out
 
 
-def fit(texts: Sequence[str], labels: Sequence[int], dimensions: int = 32) -> NeighbourVote:
-    """Weigh terms by rarity in the sample and keep its main directions."""
-    marks = np.asarray(labels, np.float64)
-    rows = features(texts)
-    rarity = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))) + 0.1
-    rows *= rarity
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def _log_odds(share):
+    share = np.clip(share, 1e-3, 1 - 1e-3)
+    return np.log(share / (1 - share))
+
+
+def _main_directions(rows: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """A projection that weighs terms by rarity and keeps the main directions, and the projected rows."""
+    rarity = (np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))) + 0.1).astype(np.float32)
+    rows = rows * rarity
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
     used = np.flatnonzero(rows.any(axis=0))
-    _, directions = np.linalg.eigh(rows[:, used].T.astype(np.float64) @ rows[:, used])
     projection = np.zeros((rows.shape[1], min(dimensions, max(1, len(used)))), np.float32)
     if len(used):
-        projection[used] = directions[:, -projection.shape[1]:]
-    vectors = rows @ projection
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        # Repeated multiplication turns random directions into the main ones; a full decomposition would need more room.
+        directions = np.random.default_rng(7).normal(size=(rows.shape[1], min(2 * dimensions, len(used)))).astype(np.float32)
+        for _ in range(12):
+            directions = np.linalg.qr(rows.T @ (rows @ directions))[0]
+        turn = np.linalg.svd(rows @ directions, full_matrices=False)[2]
+        projection = directions @ turn[:projection.shape[1]].T
+    return rarity[:, None] * projection, rows @ projection
+
+
+def fit(texts: Sequence[str], labels: Sequence[int], dimensions: int = 32) -> NeighbourVote:
+    """Find the main directions of layout and of words in the sample."""
+    marks = np.asarray(labels, np.float64)
+    rows = features(texts)
+    layout, layout_vectors = _main_directions(rows[:, :LAYOUT], dimensions)
+    words, word_vectors = _main_directions(rows[:, LAYOUT:], dimensions)
     prior = float(marks.mean()) if len(marks) else 0.5
-    return NeighbourVote((rarity[:, None] * projection).astype(np.float32), vectors, marks, prior)
+    return NeighbourVote((layout, words), (_unit(layout_vectors), _unit(word_vectors)), marks, prior)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",

@@ -213,6 +213,16 @@ def test_toxicity_tells_an_insult_beside_a_group_from_either_alone():
     assert scores[toxic].min() > 0.7 and np.quantile(scores[~toxic], 0.99) < 0.2
 
 
+def test_quality_tells_texts_that_differ_only_in_their_words():
+    # Made-up words of equal length and layout: poor texts take a third of theirs from a list of their own.
+    rng = np.random.default_rng(2)
+    good, poor = [f"{a}{b}{c}" for a in "bdfg" for b in "aeio" for c in "klmnprst"], [f"z{b}{c}" for b in "aeio" for c in "klmnprst"]
+    marks = np.arange(900) % 4 != 0
+    texts = [" ".join([*rng.choice(good, 40), *rng.choice(good if mark else poor, 20)]) + "." for mark in marks]
+    scores = neighbour_quality.fit(texts[:600], marks[:600].astype(int)).scores(texts[600:])
+    assert ((scores >= 0.5) == marks[600:]).mean() > 0.97
+
+
 def test_archives_return_every_payload(spark):
     rows = [(3, "http://a/ü", "<p>x</p>"), (1, "http://b", "<p>x</p>"), (2, None, None), (5, "u\nv", ""), (None, "n", "z"),
             (9, "http://c", "line\r\n\r\nline " * 9_000), (1, "http://b", "<p>x</p>")]
