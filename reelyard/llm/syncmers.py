@@ -5,8 +5,8 @@ hash) lies at either end. Whether a run is chosen depends on its own bytes
 alone, so an unchanged passage keeps its anchors however the text around it is
 edited. A fingerprint keeps, for each of a fixed number of hash slots, the
 anchor with the smallest hash and its place in the text, so two texts can be
-compared slot by slot: an anchor matches if it is the same and lies at about
-the same place.
+compared slot by slot: an anchor matches if it is the same and has moved about
+as far as most of the others, so a passage is found at any depth of a text.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ K, S = 12, 5
 SLOTS = 128
 #: A slot is four hex digits: 10 bits of the anchor's hash and 6 of its place. Slots without an anchor show this.
 EMPTY = "----"
-#: Places are offsets on a logarithmic scale, three steps for each doubling; anchors match up to this many apart.
-NEAR = 2
+#: Places are offsets in steps of so many bytes, counted round a circle of PLACES; the difference of two places is then
+#: the same wherever a passage lies. Anchors match if they moved up to NEAR steps more or less than the others.
+STEP, PLACES, NEAR = 256, 64, 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,8 +65,9 @@ def sketch(text: str) -> np.ndarray:
     """Per slot the anchor bits and place as one number from 0 to 65,535, or -1."""
     data = text.encode("utf-8", "replace")
     hashes, places = anchors(data)
-    offsets = np.minimum(3 * np.log2(1.0 + places), 63).astype(np.uint64)
-    keys = np.sort((hashes & ~np.uint64(63)) | offsets)
+    # Of equal anchors the first in the text counts.
+    order = np.argsort(hashes, kind="stable")
+    keys = (hashes[order] & ~np.uint64(63)) | (places[order] // STEP % PLACES).astype(np.uint64)
     starts = np.searchsorted(keys, _SLOT_STARTS)
     found = keys[np.minimum(starts, len(keys) - 1)] if len(keys) else np.zeros(SLOTS, np.uint64)
     filled = (starts < len(keys)) & ((found >> np.uint64(57)) == _SLOT_NUMBERS)
@@ -89,7 +91,7 @@ def read(fingerprint: str) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of anchors that two texts have in common at the same places, from 0 to 1.
+    """Estimated share of anchors that two texts have in common at places equally far apart, from 0 to 1.
 
     The share of agreeing slots estimates common anchors over all distinct
     ones; it is restated as common anchors over the average number of anchors,
@@ -99,8 +101,10 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     used = int(((a >= 0) | (b >= 0)).sum())
     if not used:
         return 1.0
-    same = (a >= 0) & (b >= 0) & (a >> 6 == b >> 6) & (np.abs((a & 63) - (b & 63)) <= NEAR)
-    share = int(same.sum()) / used
+    same = (a >= 0) & (b >= 0) & (a >> 6 == b >> 6)
+    moved = np.bincount((b[same] - a[same]) % PLACES, minlength=PLACES)
+    around = np.concatenate([moved[-NEAR:], moved, moved[:NEAR]])
+    share = int(np.convolve(around, np.ones(2 * NEAR + 1, np.int64), "valid").max()) / used
     return 2 * share / (1 + share)
 
 

@@ -121,6 +121,14 @@ def test_syncmer_fingerprints_follow_edits(docs, empty):
     assert len(syncmers.edit_trial(docs).collect()) == docs.count() and syncmers.edit_trial(empty).count() == 0
 
 
+def test_syncmer_fingerprints_find_a_text_behind_a_preamble():
+    # Made-up words; the preamble is as long as the text.
+    words = [f"w{x}" for x in np.random.default_rng(4).integers(0, 10 ** 6, 6_000)]
+    text, preamble = " ".join(words[:3_000]), " ".join(words[3_000:])
+    assert 0.5 < syncmers.likeness(syncmers.sketch(text), syncmers.sketch(preamble + " " + text)) < 0.83
+    assert syncmers.likeness(syncmers.sketch(text), syncmers.sketch(preamble)) < 0.1
+
+
 def test_mix_meets_targets_and_limits(spark, docs, empty):
     rows = [(i, f"s{i % 7}" if i % 3 else "s0", 1 + i * 37 % 400) for i in range(9_000)] + [(None, None, 5), (1, "z", None)]
     items = spark.createDataFrame(rows, "doc_id long, source string, size long")
