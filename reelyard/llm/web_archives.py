@@ -221,12 +221,20 @@ def _rewrite_file(path: str, firsts: dict, folder: str) -> str:
     return target + ".index"
 
 
+def checked_payload(payload: bytes, digest: str, length: int) -> bytes:
+    """The payload of a response as read; an error if its length or SHA-1 is not what the headers say."""
+    if len(payload) != length or base32_sha1(hashlib.sha1(payload).hexdigest()) != digest:
+        raise ValueError(f"archived payload of {len(payload)} bytes differs from its headers: {length} bytes, sha1:{digest}")
+    return payload
+
+
 def read_archives(spark: SparkSession, folder: str, indexes: DataFrame) -> DataFrame:
     """Read every record listed in the sidecar indexes, each by its own offset.
 
     Columns: ``page``, ``url``, ``record_type``, ``payload_digest``,
     ``payload_bytes`` (of the full payload, also for revisits), ``refers_to``
-    and ``payload`` (null for revisits).
+    and ``payload`` (null for revisits). A response whose payload does not match
+    its headers is an error.
     """
     fields = ("page string, url string, record_type string, payload_digest string, payload_bytes long, "
               "refers_to string, payload binary")
@@ -246,11 +254,11 @@ def read_archives(spark: SparkSession, folder: str, indexes: DataFrame) -> DataF
                 file.seek(offset)
                 ((headers, block),) = read_records(iter([file.read(length)]))
                 head, _, payload = block.partition(b"\r\n\r\n")
-                kind = headers["warc-type"]
-                rows.append((headers.get("source-page"), headers.get("warc-target-uri"), kind,
-                             headers["warc-payload-digest"].removeprefix("sha1:"),
-                             int(parse_headers(head)["content-length"]), headers.get("refers-to-page"),
-                             payload if kind == "response" else None))
+                kind, digest = headers["warc-type"], headers["warc-payload-digest"].removeprefix("sha1:")
+                size = int(parse_headers(head)["content-length"])
+                rows.append((headers.get("source-page"), headers.get("warc-target-uri"), kind, digest, size,
+                             headers.get("refers-to-page"),
+                             checked_payload(payload, digest, size) if kind == "response" else None))
             yield pd.DataFrame(rows, columns=[f.split()[0] for f in fields.split(", ")])
         if file is not None:
             file.close()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import json
 import re
 from collections import Counter
 
@@ -244,3 +246,20 @@ def test_archives_return_every_payload(spark):
                              ("5", "revisit", "2"), (None, "response", None), ("9", "response", None)])
     assert all(digest(bytes(r.payload).decode()) == r.payload_digest for r in got if r.record_type == "response")
     assert web_archives.archive_pages(pages.filter("page_id > 99")).count() == 0
+
+
+def test_a_changed_payload_in_an_archive_is_an_error(spark, tmp_path):
+    # The second archive is damaged on purpose: one letter of its payload differs from what the digest was made of.
+    digest = base64.b32encode(hashlib.sha1(b"<p>whole</p>").digest()).decode()
+    for name, payload in (("good", b"<p>whole</p>"), ("bad", b"<p>whale</p>")):
+        member = gzip.compress(web_archives.response_record("1", "http://a", payload, digest))
+        folder = tmp_path / name
+        folder.mkdir()
+        (folder / "a.warc.gz").write_bytes(member)
+        entry = {"archive": f"{folder}/a.warc.gz", "offset": 0, "length": len(member)}
+        (folder / "a.index").write_text(json.dumps(entry) + "\n")
+    read = lambda name: web_archives.read_archives(
+        spark, f"{tmp_path}/{name}", spark.createDataFrame([(f"{tmp_path}/{name}/a.index",)], "index string")).collect()
+    assert [bytes(r.payload) for r in read("good")] == [b"<p>whole</p>"]
+    with pytest.raises(Exception, match="differs from its headers"):
+        read("bad")
