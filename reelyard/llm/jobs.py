@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.llm import byte_bpe, mixing, neighbour_quality, page_text, quality_rules, sharding, simhash, syncmers
-from reelyard.llm import toxicity, web_archives
+from reelyard.llm import byte_bpe, exact_search, mixing, neighbour_quality, page_text, quality_rules, sharding, simhash, syncmers
+from reelyard.llm import token_alignment, toxicity, web_archives, whitening
+from reelyard.llm.vectors import scaled, usable
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Scores from here on predict label 1.
@@ -100,3 +101,27 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     records = web_archives.archive_pages(read(spark, location, "pages"))
     return records.select(F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", F.col("refers_to").cast("long").alias("refers_to"), "url")
+
+
+def token_alignments(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document, and how usual their links are."""
+    return token_alignment.link_statistics(read(spark, location, "documents")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def similar_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The five stored vectors most similar to every fiftieth one, by exact search."""
+    vectors = read(spark, location, "embeddings").filter(usable("embedding")).select(
+        "vec_id", scaled("embedding", 256).alias("vector"))
+    found = exact_search.top_k(vectors.filter(F.col("vec_id") % 50 == 0), vectors, k=5)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def whitened_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 32 main whitened components of every stored vector, one row each."""
+    vectors = read(spark, location, "embeddings").filter(usable("embedding")).select(
+        "vec_id", F.transform(scaled("embedding", 64), lambda x: x + 1_000_000).alias("vector"))
+    white = whitening.whiten(vectors, components=32)
+    return white.select("vec_id", F.posexplode("whitened"), "n", "deviation", "explained", "identity_error").select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+        F.col("col").alias("whitened"), F.col("explained")[F.col("pos")].alias("explained"), "identity_error")
