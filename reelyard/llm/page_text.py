@@ -46,28 +46,38 @@ FURNITURE = frozenset("""alert banner breadcrumb breadcrumbs consent contentinfo
     promo promoted related related-articles related-posts share share-buttons sharing sidebar signup site-footer
     site-header site-nav site-navigation social social-links social-share subscribe toolbar widget widget-area
     """.split())
+#: Names of furniture that can also be what a part of an article is about; there they count only for groups of links.
+TOPICS = frozenset("related social".split())
 #: A new element of the first kind ends an open one of the second kind.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 
-#: Comments, elements whose content is no markup, declarations, and tags with quoted attributes.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|iframe|object|svg|math|textarea|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)
+#: Attributes of a tag; a quoted value may hold any character.
+ATTRIBUTES = r"""(?:[^<>"'=]|=\s*+"[^"]*+"|=\s*+'[^']*+'|["'=])*+"""
+#: Comments, elements whose content is no text, declarations, and tags.
+MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)
+    |<svg(?=[\s/]){ATTRIBUTES}(?<=/)>
+    |<(script|style|noscript|template|iframe|object|svg|textarea|title)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*+>|\Z)
     |<[!?][^>]*+(?:>|\Z)
-    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^<>"']|"[^"<>]*+"|'[^'<>]*+'|["'])*+)(?:>|\Z)""", re.S | re.I | re.X)
-NAMES = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+    |<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)""", re.S | re.I | re.X)
+NAMES = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+#: A link to another site, as in a list of sources.
+SOURCE = re.compile(r"""\bhref\s*=\s*["']?\s*https?:""", re.I)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Element:
     """A block element: where it hangs, whether its text is left out, and what it and its descendants hold."""
 
-    __slots__ = ("tag", "parent", "dropped", "inside", "names", "points", "chars", "linked", "prose")
+    __slots__ = ("tag", "parent", "dropped", "inside", "names", "topics", "points", "chars", "linked",
+                 "prose")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool, names: frozenset[str] = frozenset()):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.inside = tag in ("article", "main") or parent is not None and parent.inside
         self.names = names | parent.names if parent is not None else names
+        self.topics = self.names & TOPICS if parent is not None and parent.inside else frozenset()
+        self.names -= self.topics
         if tag == "h1":
             # A headline often lies in a header.
             self.names -= {"header", "page-header"}
@@ -95,7 +105,7 @@ def _marks(tag: str, attributes: str, inside: bool) -> tuple[bool, frozenset[str
         if name == "style":
             if HIDDEN.search(value):
                 return True, frozenset()
-        else:
+        elif name in ("class", "id", "role"):
             names.update(value.lower().split())
     return False, (FOREIGN | FURNITURE) & names if names else frozenset()
 
@@ -107,6 +117,15 @@ def _text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, int
     parts: list[str] = []
     blocks: list[tuple[Element, str, int]] = []
     linked = links = 0
+    #: How many elements of each tag are open.
+    opened: Counter[str] = Counter()
+
+    def leave(up: Element) -> None:
+        """Close elements up to ``up`` and go on in its parent."""
+        nonlocal here
+        while here is not up.parent:
+            opened[here.tag] -= 1
+            here = here.parent
 
     def close_block() -> None:
         nonlocal linked
@@ -133,27 +152,28 @@ def _text_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, int
             continue
         tag = tag.lower()
         if tag == "a":
-            links = 0 if found[2] else 1
+            links = 0 if found[2] or here.inside and SOURCE.search(found[4]) else 1
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS or not found[2] and tag not in VOID and any(_marks(tag, found[4], here.inside)):
             close_block()
             links = 0
             if found[2]:
-                up = here
-                while up is not None and up.tag != tag:
-                    up = up.parent
-                if up is not None and up.parent is not None:
-                    here = up.parent
+                if opened[tag]:
+                    up = here
+                    while up.tag != tag:
+                        up = up.parent
+                    leave(up)
             elif tag not in VOID:
                 if here.tag == "p" or here.tag in ENDED_BY.get(tag, ()):
-                    here = here.parent or here
+                    leave(here)
                 dropped, names = _marks(tag, found[4], here.inside)
                 here = Element(tag, here, here.dropped or dropped, names)
                 elements.append(here)
+                opened[tag] += 1
         elif found[2] and here.tag == tag and here.parent is not None:
             close_block()
-            here = here.parent
+            leave(here)
     add(html[end:])
     close_block()
     return elements, blocks
@@ -222,7 +242,7 @@ def main_text(html: str | None) -> str:
     _measure(elements, blocks)
     kept = _articles(elements)
     for element in elements:
-        if element.parent in kept and (element.tag in PARTS or not element.is_links()):
+        if element.parent in kept and (element.tag in PARTS and not element.topics or not element.is_links()):
             kept.add(element)
     return "\n".join(text for element, text, _ in blocks if element in kept)
 

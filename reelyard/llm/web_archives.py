@@ -37,9 +37,22 @@ GZIP = 31
 WARC_DATE = "2026-07-01T00:00:00Z"
 
 
+#: Spark's names of stores that Arrow calls otherwise; DBFS is also mounted as a folder.
+SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "abfs://": "abfss://", "dbfs:/": "file:///dbfs/"}
+
+
+def store_uri(path: str) -> str:
+    """The URI by which Arrow opens a path that Spark writes to."""
+    for ours, theirs in SCHEMES.items():
+        if path.startswith(ours):
+            return theirs + path.removeprefix(ours).lstrip("/")
+    if "://" in path:
+        return path
+    return "file:///" + path.removeprefix("file:").lstrip("/")
+
+
 def _store(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if "://" in path else path.replace("file:/", "file:///", 1)
-                                  if path.startswith("file:/") else "file://" + path)
+    return fs.FileSystem.from_uri(store_uri(path))
 
 
 def base32_sha1(hex_digest: str) -> str:
@@ -189,8 +202,9 @@ def normalise(archives: DataFrame, revisits: DataFrame, folder: str) -> DataFram
                 firsts = {r["number"]: r for r in again} if again is not None else {}
                 yield pd.DataFrame({"index": [_rewrite_file(path, firsts, folder)]})
 
-    # One task per file: files are of bounded size, and each is inflated as a stream.
-    return cut_lineage(work.repartition(F.col("archive")).mapInPandas(rewrite, "index string"))
+    # About one file per task, as long as there are cores: files are of bounded size, and each is inflated as a stream.
+    tasks = max(work.sparkSession.sparkContext.defaultParallelism, work.count() // 4)
+    return cut_lineage(work.repartition(tasks, "archive").mapInPandas(rewrite, "index string"))
 
 
 def _rewrite_file(path: str, firsts: dict, folder: str) -> str:
@@ -263,7 +277,10 @@ def read_archives(spark: SparkSession, folder: str, indexes: DataFrame) -> DataF
         if file is not None:
             file.close()
 
-    return entries.join(finished, "archive", "left_semi").mapInPandas(read, fields)
+    # Neighbours in an archive stay together; a large one is read by several tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, indexes.count())
+    return (entries.join(finished, "archive", "left_semi").repartitionByRange(tasks, "archive", "offset")
+            .sortWithinPartitions("archive", "offset").mapInPandas(read, fields))
 
 
 def archive_pages(pages: DataFrame, key: str = "page_id", url: str = "url", payload: str = "html",

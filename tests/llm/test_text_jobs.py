@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import json
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -89,6 +90,39 @@ def test_page_text_is_not_dropped_by_layout_names():
     assert page_text.main_text(beside) == line
 
 
+@pytest.mark.parametrize("part, text", [
+    ('<p title="Hidden gems of Rome">Rome.</p>', "Rome."),
+    ('<section aria-label="Hidden costs"><p>Costs.</p></section>', "Costs."),
+    ('<section data-hidden="false"><p>Shown.</p></section>', "Shown."),
+    ('<div data-id="comments"><p>Kept.</p></div>', "Kept."),
+    ('<svg-icon></svg-icon><p>After an icon.</p>', "After an icon."),
+    ('<svg class="i"/><p>After a drawing.</p>', "After a drawing."),
+    ('<svg viewBox="0 0 1 1"><text>no</text></svg><p>After a drawing.</p>', "After a drawing."),
+    ('<p>We know <math><mi>x</mi> = 2</math> holds</p>', "We know x = 2 holds"),
+    ('<p title="a > b">Quoted.</p>', "Quoted."),
+    ('<section class="social"><p>Social life of bees.</p></section>', "Social life of bees."),
+    ('<section class="related"><ul><li><a href="/1">More</a></li></ul></section>', ""),
+    ('<h2>Sources</h2><ul><li><a href="https://a.example/1">A study</a></li></ul>', "Sources\nA study"),
+    ('<p hidden>Secret.</p>', ""),
+])
+def test_page_text_reads_attributes_and_tags_exactly(part, text):
+    line = "A steady paragraph, with commas, that goes on."
+    page = f"<body><nav>Home</nav><article><p>{line}</p>{part}<p>{line}</p></article></body>"
+    assert page_text.main_text(page) == "\n".join(x for x in (line, text, line) if x)
+
+
+def test_page_text_copes_with_stray_end_tags():
+    start = time.process_time()
+    assert page_text.main_text("<div>" * 20_000 + "Deep." + "</p>" * 20_000) == "Deep."
+    assert time.process_time() - start < 2
+
+
+def test_archives_open_the_paths_that_spark_writes():
+    uris = {"s3a://bucket/a": "s3://bucket/a", "dbfs:/tmp/a": "file:///dbfs/tmp/a", "file:/tmp/a": "file:///tmp/a",
+            "/tmp/a": "file:///tmp/a", "file:///tmp/a": "file:///tmp/a", "hdfs://host/a": "hdfs://host/a"}
+    assert {path: web_archives.store_uri(path) for path in uris} == uris
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, empty):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2 ** 63, 150, dtype=np.uint64)
