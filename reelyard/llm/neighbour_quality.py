@@ -13,7 +13,7 @@ with a weight that falls steeply with its angle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.samples import labelled_sample
+from reelyard.llm.samples import fit_on_sample
 
 PATTERNS = 16 ** 3
 #: Shares of distinct words below which a text counts as repetitive, one term each.
@@ -82,6 +82,21 @@ def features(texts: Sequence[str | None]) -> np.ndarray:
     return out
 
 
+def packed(text: str | None) -> bytes:
+    """The terms of a text that aren't zero: their places (16 bits each), then their values."""
+    row = features([text])[0]
+    places = np.flatnonzero(row)
+    return places.astype(np.uint16).tobytes() + row[places].tobytes()
+
+
+def unpacked(rows: Sequence[bytes]) -> np.ndarray:
+    out = np.zeros((len(rows), LAYOUT + WORDS), np.float32)
+    for row, data in zip(out, rows):
+        count = len(data) // 6
+        row[np.frombuffer(data, np.uint16, count)] = np.frombuffer(data[2 * count:], np.float32)
+    return out
+
+
 @dataclass
 class NeighbourVote:
     """The projections of layout and words, and the labelled vectors with their labels."""
@@ -121,29 +136,41 @@ def _log_odds(share):
     return np.log(share / (1 - share))
 
 
-def _main_directions(rows: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """A projection that weighs terms by rarity and keeps the main directions, and the projected rows."""
-    rarity = (np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))) + 0.1).astype(np.float32)
-    rows = rows * rarity
-    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-    used = np.flatnonzero(rows.any(axis=0))
-    projection = np.zeros((rows.shape[1], min(dimensions, max(1, len(used)))), np.float32)
-    if len(used):
+def _main_directions(blocks: Callable[[], Iterator[np.ndarray]], dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """A projection that weighs terms by rarity and keeps the main directions, and the projected rows.
+
+    ``blocks`` yields the rows, some at a time, as often as it is called.
+    """
+    count, held = 0, 0
+    for rows in blocks():
+        count, held = count + len(rows), held + np.count_nonzero(rows, axis=0)
+    rarity = (np.log((1 + count) / (1 + held)) + 0.1).astype(np.float32)
+
+    def weighted() -> Iterator[np.ndarray]:
+        for rows in blocks():
+            yield _unit(rows * rarity)
+
+    used = np.count_nonzero(held)
+    projection = np.zeros((len(rarity), min(dimensions, max(1, used))), np.float32)
+    if used:
         # Repeated multiplication turns random directions into the main ones; a full decomposition would need more room.
-        directions = np.random.default_rng(7).normal(size=(rows.shape[1], min(2 * dimensions, len(used)))).astype(np.float32)
+        directions = np.random.default_rng(7).normal(size=(len(rarity), min(2 * dimensions, used))).astype(np.float32)
         for _ in range(12):
-            directions = np.linalg.qr(rows.T @ (rows @ directions))[0]
-        turn = np.linalg.svd(rows @ directions, full_matrices=False)[2]
+            directions = np.linalg.qr(sum(rows.T @ (rows @ directions) for rows in weighted()))[0]
+        turn = np.linalg.svd(np.concatenate([rows @ directions for rows in weighted()]), full_matrices=False)[2]
         projection = directions @ turn[:projection.shape[1]].T
-    return rarity[:, None] * projection, rows @ projection
+    return rarity[:, None] * projection, np.concatenate([rows @ projection for rows in weighted()])
 
 
-def fit(texts: Sequence[str], labels: Sequence[int], dimensions: int = 32) -> NeighbourVote:
-    """Find the main directions of layout and of words in the sample."""
+def fit(rows: Sequence[bytes], labels: Sequence[int], dimensions: int = 32) -> NeighbourVote:
+    """Find the main directions of layout and of words in the packed terms of the sample."""
     marks = np.asarray(labels, np.float64)
-    rows = features(texts)
-    layout, layout_vectors = _main_directions(rows[:, :LAYOUT], dimensions)
-    words, word_vectors = _main_directions(rows[:, LAYOUT:], dimensions)
+
+    def part(columns: slice) -> Callable[[], Iterator[np.ndarray]]:
+        return lambda: (unpacked(rows[start:start + BLOCK])[:, columns] for start in range(0, max(1, len(rows)), BLOCK))
+
+    layout, layout_vectors = _main_directions(part(slice(LAYOUT)), dimensions)
+    words, word_vectors = _main_directions(part(slice(LAYOUT, None)), dimensions)
     prior = float(marks.mean()) if len(marks) else 0.5
     return NeighbourVote((layout, words), (_unit(layout_vectors), _unit(word_vectors)), marks, prior)
 
@@ -158,8 +185,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     the neighbours, or 0.5 if there are none. A column of ``docs`` named
     ``quality_score`` is replaced.
     """
-    sample = labelled_sample(docs, labels, key, text, label, sample_rows)
-    shared = docs.sparkSession.sparkContext.broadcast(fit(sample[text].tolist(), sample[label].tolist()))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        fit_on_sample(docs, labels, key, text, label, sample_rows, packed, fit))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -1,31 +1,53 @@
-"""Bounded samples of labelled rows for fitting small models on the driver."""
+"""Small models fitted on bounded samples of labelled rows, in one task of the cluster."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Model = TypeVar("Model")
+
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int,
-                    max_chars: int = 100_000_000) -> pd.DataFrame:
-    """At most ``rows`` labelled texts: columns ``text`` and ``label`` (0 or 1), in a repeatable order.
+def fit_on_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int,
+                  terms: Callable[[str], bytes], fit: Callable[[list[bytes], np.ndarray], Model],
+                  max_bytes: int = 200_000_000) -> Model:
+    """``fit`` of the terms and labels (0 or 1) of at most ``rows`` labelled texts, in a repeatable order.
 
-    Rows are chosen by a hash of their key before any text moves, so only the
-    sample's texts reach the driver. ``max_chars`` bounds their total length:
-    the first rows whose texts fit are used, each whole. Rows without a key, a
-    text or a 0/1 label teach nothing and are left out; a key that is labelled
-    more than once counts once, with its highest label.
+    Rows are chosen by a hash of their key before any text moves. Their terms
+    are taken where the texts lie and meet in one task; only the model reaches
+    the driver. ``max_bytes`` bounds the terms held at once: a text whose terms
+    no longer fit is left out, and the next ones are still tried. Rows without a
+    key, a text or a 0/1 label teach nothing; a key that is labelled more than
+    once counts once, with its highest label.
     """
     chosen = (labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1))
               .groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64(F.col("_key").cast("string")), "_key").limit(rows))
+
+    @F.pandas_udf("binary")
+    def taken(texts: pd.Series) -> pd.Series:
+        return pd.Series([terms(t) for t in texts], index=texts.index, dtype=object)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, marks, size = [], [], 0
+        for batch in batches:
+            for data, mark in zip(batch["terms"], batch["label"]):
+                if size + len(data) <= max_bytes:
+                    size += len(data)
+                    found.append(data)
+                    marks.append(mark)
+        yield pd.DataFrame({"model": [pickle.dumps(fit(found, np.array(marks, np.int64)))]})
+
     texts = docs.filter(F.col(text).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    found = texts.join(F.broadcast(chosen), "_key")
-    taken, chars = [], 0
-    for row in found.orderBy(F.xxhash64(F.col("_key").cast("string")), F.xxhash64("_text")).toLocalIterator():
-        chars += len(row["_text"])
-        if chars > max_chars:
-            break
-        taken.append((row["_text"], row["_label"]))
-    return pd.DataFrame(taken, columns=[text, label])
+    sample = texts.join(F.broadcast(chosen), "_key").select(
+        F.xxhash64(F.col("_key").cast("string")).alias("order"), F.xxhash64("_text").alias("then"),
+        taken("_text").alias("terms"), F.col("_label").alias("label"))
+    # At most ``rows`` rows meet here.
+    model = sample.repartition(1).sortWithinPartitions("order", "then").mapInPandas(learn, "model binary").first()
+    return pickle.loads(model["model"]) if model is not None else fit([], np.zeros(0, np.int64))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.samples import labelled_sample
+from reelyard.llm.samples import fit_on_sample
 
 #: Terms are runs of ASCII letters and digits (lower-cased) and of non-ASCII characters.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or 48 <= b <= 57 or b >= 128 else 32
@@ -87,10 +87,11 @@ def _far(toxic, counts, share, deviations: float) -> np.ndarray:
 def _telling_terms(documents: Sequence[np.ndarray], y: np.ndarray, buckets: int, min_documents: int,
                    min_deviations: float, pair_deviations: float, leading: int) -> np.ndarray:
     """Terms that tell toxic texts from clean ones, by themselves or beside another term."""
-    flat = np.concatenate([*documents, np.zeros(0, np.int64)]).astype(np.int64)
     lengths = np.fromiter((len(d) for d in documents), np.int64, len(documents))
-    counts = np.bincount(flat, minlength=buckets)
-    toxic = np.bincount(flat, np.repeat(y, lengths), buckets)
+    counts, toxic = (np.zeros(buckets, np.int64) for _ in range(2))
+    for terms, mark in zip(documents, y):
+        counts[terms] += 1
+        toxic[terms] += int(mark)
     mean = y.mean() if len(y) else 0.0
     if not 0 < mean < 1:
         return np.zeros(0, np.int64)
@@ -102,10 +103,10 @@ def _telling_terms(documents: Sequence[np.ndarray], y: np.ndarray, buckets: int,
     first = first[lean[first] > 0]
     place = np.full(buckets, -1, np.int32)
     place[first] = np.arange(len(first))
-    held = place[flat] >= 0
-    holders = np.repeat(np.arange(len(documents), dtype=np.int32), lengths)[held]
-    holders = holders[np.argsort(place[flat[held]], kind="stable")]
-    del flat, held
+    places = [place[terms] for terms in documents]
+    places = [found[found >= 0] for found in places]
+    holders = np.repeat(np.arange(len(documents), dtype=np.int32), [len(found) for found in places])
+    holders = holders[np.argsort(np.concatenate([*places, np.zeros(0, np.int32)]), kind="stable")]
     for term, texts in zip(first, np.split(holders, np.cumsum(counts[first])[:-1])):
         marks = y[texts]
         # One text of the average kind is added, so that no share is 0 or 1.
@@ -183,9 +184,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     without any label every score is the same small number. A column of
     ``docs`` named ``toxicity`` is replaced.
     """
-    sample = labelled_sample(docs, labels, key, text, label, sample_rows)
-    model = fit([hashed_terms(t, buckets) for t in sample[text]], sample[label].tolist(), buckets)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(fit_on_sample(
+        docs, labels, key, text, label, sample_rows, lambda text: hashed_terms(text, buckets).astype(np.int32).tobytes(),
+        lambda terms, marks: fit([np.frombuffer(t, np.int32) for t in terms], marks, buckets)))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -263,7 +263,7 @@ def test_quality_tells_texts_that_differ_only_in_their_words():
     good, poor = [f"{a}{b}{c}" for a in "bdfg" for b in "aeio" for c in "klmnprst"], [f"z{b}{c}" for b in "aeio" for c in "klmnprst"]
     marks = np.arange(900) % 4 != 0
     texts = [" ".join([*rng.choice(good, 40), *rng.choice(good if mark else poor, 20)]) + "." for mark in marks]
-    scores = neighbour_quality.fit(texts[:600], marks[:600].astype(int)).scores(texts[600:])
+    scores = neighbour_quality.fit([neighbour_quality.packed(t) for t in texts[:600]], marks[:600].astype(int)).scores(texts[600:])
     assert ((scores >= 0.5) == marks[600:]).mean() > 0.97
 
 
