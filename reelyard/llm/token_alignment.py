@@ -12,6 +12,7 @@ parts it has seen: frequent words are aligned once, not once per occurrence.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
@@ -34,7 +35,7 @@ CUT = re.compile(f"(?<=[^{WHITE}]) (?=.)", re.DOTALL)
 #: Parts that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 #: Characters aligned at a time.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 3_000_000
 #: An id pair is stored as first id * 2**20 + second id.
 ID_BITS = 20
 #: So many id pairs at most can each make up a share of 1 / FREQUENT of all rows; these are broadcast.
@@ -228,6 +229,14 @@ def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", first
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = _aligner(*shared.value)
+        # Nothing here refers to itself; searching all remembered parts for such cycles would cost a tenth of the time.
+        gc.disable()
+        try:
+            yield from map(pa.RecordBatch.from_pydict, columns_of(aligner, batches))
+        finally:
+            gc.enable()
+
+    def columns_of(aligner: Aligner, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             start = 0
             for texts in _blocks(batch.column("text").to_pylist()):
@@ -239,7 +248,7 @@ def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", first
                 if pairs:
                     ends = np.concatenate([[0], np.cumsum(each)]).astype(np.int32)
                     columns |= {"pairs": pa.ListArray.from_arrays(ends, ids), "links": pa.ListArray.from_arrays(ends, links)}
-                yield pa.RecordBatch.from_pydict(columns)
+                yield columns
                 start += len(texts)
 
     aligned = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(align, fields)
