@@ -328,8 +328,8 @@ ALL_ROUTES = SOCIAL_ROUTES + ("video", "order", "post", "quote", "execute", "cre
                               "ensure_user", "upsert_creator", "bind_wallet")
 
 
-def intake(api_requests: DataFrame) -> DataFrame:
-    """Every request of the log routed to its rules in one pass: request_id, route, received_at, accepted, reasons.
+def judged(api_requests: DataFrame) -> DataFrame:
+    """Every request once, with its parsed body ``v`` and ``reasons``, the rules it breaks.
 
     The log is deduplicated once and every body parsed once; the route picks
     the rule set. Requests whose route is none of the site's routes (matched
@@ -346,8 +346,13 @@ def intake(api_requests: DataFrame) -> DataFrame:
         reasons = reasons.when(route == name, rules(v))
     reasons = (F.when(~route.isin(*ALL_ROUTES) | route.isNull(), F.array(F.lit("route")))
                .when(~jb.is_object(v), F.array(F.lit("json"))).otherwise(reasons.otherwise(F.array())))
-    return rows.select("request_id", "route", "received_at", F.size(reasons).alias("_n"),
-                       reasons.alias("reasons")).select(
+    return rows.withColumn("reasons", reasons)
+
+
+def intake(api_requests: DataFrame) -> DataFrame:
+    """The verdict on every request of the log: request_id, route, received_at, accepted, reasons."""
+    return judged(api_requests).select(
+        "request_id", "route", "received_at", F.size("reasons").alias("_n"), "reasons").select(
         "request_id", "route", "received_at", (F.col("_n") == 0).alias("accepted"), "reasons")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.functions.clock import DEFAULT_AS_OF
-from reelyard.operators import changes
+from reelyard.operators import changes, log_replay
 from reelyard.operators import requests as rq
 from reelyard.operators.creators import upsert_creators
 from reelyard.operators.engagement import first_likes, stored_follows
@@ -142,3 +142,15 @@ def creators_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame
 def creator_upserts_apply(spark: SparkSession, location: str) -> DataFrame:
     """Creators after replaying profile upserts one at a time with unique handles and wallets."""
     return creators_with_rejects(spark, location)[0]
+
+
+def request_log_replay(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each request of the log was accepted and changed anything, given all requests before it."""
+    return replayed_log(spark, location).outcomes.select("request_id", "route", "accepted", "changed")
+
+
+def replayed_log(spark: SparkSession, location: str) -> log_replay.Replayed:
+    """The whole request log applied to the stored tables."""
+    return log_replay.replay_log(tables(
+        spark, location, "api_requests", "users", "creators", "wallet_owners", "follows", "posts", "videos", "likes",
+        "comments", "tokens", "token_orders"))

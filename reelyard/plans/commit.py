@@ -146,6 +146,20 @@ def apply_profile_changes(spark: SparkSession, location: str, out: str) -> None:
                      "wallet_bindings")
 
 
+def replay_requests(spark: SparkSession, location: str, out: str, ledger_path: str, activities_path: str) -> None:
+    """Apply the whole request log: ledger entries and activities first, then quarantine and all next table states.
+
+    What the shared logs already hold isn't added again, so a run that stopped
+    half way is completed by another one from the same tables, with a new ``out``.
+    """
+    done = changes.replayed_log(spark, location)
+    append_new(spark, done.ledger_entries.select(*LEDGER_COLUMNS), ledger_path)
+    append_new(spark, feed_ops.with_meta(done.activities), activities_path)
+    write_quarantine(done.outcomes.filter(~F.col("accepted")).select("request_id", "route", "reasons"), out, "request_log")
+    for name, state in done.states.items():
+        write_state(state, out, name)
+
+
 def backfill(spark: SparkSession, location: str, out: str, as_of=DEFAULT_AS_OF) -> None:
     """Store tokens, orders and videos with their NULL cells filled."""
     t = tables(spark, location, "tokens", "token_orders", "videos")

@@ -135,3 +135,17 @@ def test_user_upserts_equal_sequential_replay(spark, data_root, folder):
         assert got[handle][1:] == row[1:]
         assert row[0] is None or got[handle][0] == row[0]
     assert len({row[0] for row in got.values()}) == len(got)
+
+
+def test_creators_without_a_user_keep_their_handle_and_wallet(spark):
+    # Made-up creators; the second belongs to nobody.
+    made = "2026-06-01 00:00:00"
+    creators = spark.createDataFrame([("c1", "u1", "w1", "Ann"), ("c2", None, "w2", "Bob")],
+                                     "id string, user_id string, wallet string, handle string").selectExpr(
+        "*", "'' AS bio", "0S AS status", f"timestamp'{made}' AS created_at")
+    requests = spark.createDataFrame([(1, "u1", "bob", "w3"), (2, "u3", "cid", "w2"), (3, "u3", "cid", "w4")],
+                                     "request_id long, user_id string, handle string, wallet string").selectExpr(
+        "*", "'' AS bio", f"timestamp'{made}' AS received_at")
+    state, rejects = upsert_creators(creators, requests)
+    assert sorted(r.request_id for r in rejects.collect()) == [1, 2]
+    assert sorted((r.handle, r.wallet) for r in state.collect()) == [("Ann", "w1"), ("Bob", "w2"), ("cid", "w4")]
