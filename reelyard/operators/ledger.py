@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.ids import key_uuid
 from reelyard.functions.numbers import PRICE_LIMIT, TWO_POW_63, stub_price, stub_raw_out
+from reelyard.operators.history import with_earlier
 from reelyard.operators.requests import order_key
 
 BASE_TOKEN = "USDC"
@@ -263,3 +264,20 @@ def trade_volume(orders: DataFrame, tokens: DataFrame) -> DataFrame:
     return per_mint.join(tokens.select("mint", "symbol"), "mint", "left").select(
         "mint", "symbol", "executed_orders", "buy_orders", "sell_orders", "amount_in_total", "amount_out_total",
         "payers", "first_trade_at", "last_trade_at")
+
+
+def overdrafts(entries: DataFrame) -> DataFrame:
+    """Wallets and mints that ever held less than nothing: when first, how low, when lowest, and the final balance.
+
+    Entries of one instant are booked together. The running balance of a
+    wallet with very many entries is worked out by several tasks.
+    """
+    booked = unique_entries(entries).groupBy("owner", "mint", "created_at").agg(F.sum("delta").cast(MONEY).alias("delta"))
+    running = with_earlier(booked, ["owner", "mint"], "created_at", total={"before": F.col("delta")})
+    running = running.withColumn("balance", (F.col("before") + F.col("delta")).cast(MONEY))
+    return running.groupBy("owner", "mint").agg(
+        F.min(F.when(F.col("balance") < 0, F.col("created_at"))).alias("first_overdrawn_at"),
+        F.min(F.struct("balance", "created_at")).alias("lowest"), F.sum("delta").cast(MONEY).alias("balance")).filter(
+        F.col("first_overdrawn_at").isNotNull()).select(
+        "owner", "mint", "first_overdrawn_at", F.col("lowest.balance").alias("lowest_balance"),
+        F.col("lowest.created_at").alias("lowest_at"), "balance")

@@ -9,17 +9,19 @@ duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.functions.clock import DEFAULT_AS_OF
 from reelyard.operators import changes as ops
 from reelyard.operators import feeds as feed_ops
+from reelyard.operators import moments
 from reelyard.operators import requests as rq
 from reelyard.operators.engagement import first_likes, stored_follows
 from reelyard.plans import changes, feeds, ledger, quality, trending
 from reelyard.plans.common import tables
-from reelyard.sources.snapshots import append_snapshot, replace_snapshot
+from reelyard.session import new_folder
+from reelyard.sources.snapshots import append_snapshot, read_history, replace_snapshot
 from reelyard.sources.store import append_new, write_quarantine, write_state
 
 LEDGER_COLUMNS = ["id", "owner", "mint", "delta", "reason", "order_id", "created_at"]
@@ -48,6 +50,18 @@ def append_trending_history(spark: SparkSession, location: str, history: str, re
         append_snapshot(trending.trending_refresh(spark, location, at, window_hours), history, at)
 
 
+def login_trending_pages(spark: SparkSession, location: str, history: str | None = None,
+                         refresh_times=trending.DEFAULT_REFRESH_TIMES, limit: int = 10) -> DataFrame:
+    """Every login's trending page, served from the stored history after the given refreshes are in it.
+
+    Without a ``history`` path a new one is written to the session's checkpoint folder.
+    """
+    history = history or new_folder(spark, "trending-history")
+    append_trending_history(spark, location, history, refresh_times)
+    t = tables(spark, location, "follows", "users")
+    return moments.login_trending(feeds.logins(spark, location), read_history(spark, history), t["follows"], t["users"], limit)
+
+
 def bump_videos(spark: SparkSession, location: str, out: str, as_of=DEFAULT_AS_OF) -> None:
     """Store the videos table with last engagement times moved up."""
     write_state(trending.bumped_videos(spark, location, as_of), out, "videos")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions import json_body as jb
 from reelyard.functions.clock import DEFAULT_AS_OF, instant
-from reelyard.operators import feeds
+from reelyard.operators import feeds, moments, requests, suggestions
 from reelyard.operators.engagement import follow_edges
 from reelyard.plans.common import tables
 
@@ -88,3 +88,24 @@ def creator_for_user(spark: SparkSession, location: str) -> DataFrame:
 def recent_orders(spark: SparkSession, location: str, limit: int = 5, status: str | None = None) -> DataFrame:
     """The newest token orders, optionally of one status."""
     return feeds.recent_orders(tables(spark, location, "token_orders")["token_orders"], limit, status)
+
+
+def logins(spark: SparkSession, location: str) -> DataFrame:
+    """Accepted logins with their time, and the stored user of that handle or null: request_id, viewer_id, at."""
+    t = tables(spark, location, "api_requests", "users")
+    people = t["users"].groupBy("handle").agg(F.min("id").alias("viewer_id"))
+    return requests.validate_ensure_users(t["api_requests"]).filter("accepted").join(people, "handle", "left").select(
+        "request_id", "viewer_id", F.col("received_at").alias("at"))
+
+
+def login_pages(spark: SparkSession, location: str) -> DataFrame:
+    """What each user saw on logging in: home feed, own posts and videos, and followed accounts."""
+    t = tables(spark, location, "follows", "posts", "videos", "users")
+    return moments.login_pages(logins(spark, location).filter("viewer_id IS NOT NULL"), activity_log(spark, location),
+                               t["follows"], t["posts"], t["videos"], t["users"])
+
+
+def follow_suggestions(spark: SparkSession, location: str, limit: int = 10, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Accounts that most of the people a user follows also follow, for every user."""
+    t = tables(spark, location, "follows", "users")
+    return suggestions.follow_suggestions(t["follows"], t["users"], limit, as_of)

@@ -131,3 +131,8 @@ def token_trade_volume(spark: SparkSession, location: str) -> DataFrame:
     """Per mint: executed orders by side, base spent, tokens received, distinct payers, first and last trade."""
     t = tables(spark, location, "token_orders", "tokens")
     return ledger.trade_volume(t["token_orders"], t["tokens"])
+
+
+def wallet_overdrafts(spark: SparkSession, location: str) -> DataFrame:
+    """Every wallet and mint that ever spent more than it held."""
+    return ledger.overdrafts(tables(spark, location, "ledger_entries")["ledger_entries"])
