@@ -103,8 +103,7 @@ def _telling_terms(documents: Sequence[np.ndarray], y: np.ndarray, buckets: int,
     first = first[lean[first] > 0]
     place = np.full(buckets, -1, np.int32)
     place[first] = np.arange(len(first))
-    places = [place[terms] for terms in documents]
-    places = [found[found >= 0] for found in places]
+    places = [found[found >= 0] for found in (place[terms] for terms in documents)]
     holders = np.repeat(np.arange(len(documents), dtype=np.int32), [len(found) for found in places])
     holders = holders[np.argsort(np.concatenate([*places, np.zeros(0, np.int32)]), kind="stable")]
     for term, texts in zip(first, np.split(holders, np.cumsum(counts[first])[:-1])):
@@ -147,8 +146,7 @@ def fit(documents: Sequence[np.ndarray], labels: Sequence[int], buckets: int, fa
     vectors[0] = 0
     share = np.clip(mean, 1e-3, 1 - 1e-3)
     bias = float(np.log(share / (1 - share)))
-    known_terms = [slots[d] for d in documents]
-    known_terms = [d[d > 0] for d in known_terms]
+    known_terms = [d[d > 0] for d in (slots[terms] for terms in documents)]
     seen_w, seen_v, seen_b = np.full(len(weights), 1e-2), np.full(vectors.shape, 1e-2), 1e-2
     batches = max(1, len(y) // 128)
     for _ in range(-(-steps // batches) if len(known) else 0):
