@@ -59,9 +59,9 @@ FROM ids LEFT JOIN vocabulary USING (token) GROUP BY part ORDER BY part
 """
 
 #: Pieces that a worker remembers before it forgets all but those in the texts at hand.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 #: Bytes of new pieces, or of ids, that one query takes; longer ids are decoded in parts.
-QUERY_BYTES = 1_500_000
+QUERY_BYTES = 1_000_000
 
 
 def read_ranks(path: str) -> bytes:
