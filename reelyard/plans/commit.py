@@ -9,10 +9,13 @@ duplicates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.functions.clock import DEFAULT_AS_OF
+from reelyard.operators import admission
 from reelyard.operators import changes as ops
 from reelyard.operators import feeds as feed_ops
 from reelyard.operators import moments
@@ -189,6 +192,31 @@ def repair_owners(spark: SparkSession, location: str, out: str, fallback_handle:
                 "videos")
 
 
+def constrained_load(spark: SparkSession, location: str, out: str | None = None, as_of=DEFAULT_AS_OF,
+                     fallback_handle: str = "system") -> DataFrame:
+    """Load all site tables into the constrained schema and report what was turned away, and why.
+
+    NULL cells are filled and ownerless videos repaired first. Kept rows are
+    stored as ``<out>/<table>.parquet``, the others below ``<out>/quarantine``;
+    without ``out`` a new folder in the session's checkpoint folder takes them.
+    Returns table_name, row_key, reason, n_rows.
+    """
+    out = out or new_folder(spark, "constrained")
+    t = tables(spark, location, *admission.LOAD_ORDER)
+    columns = t["videos"].columns
+    t |= ops.backfill_defaults(t["tokens"], t["token_orders"], t["videos"], as_of)[1]
+    t["videos"] = ops.repair_video_owners(t["videos"], t["users"], fallback_handle).select(*columns)
+    kept, turned_away = {}, []
+    for name in admission.LOAD_ORDER:
+        rows, rejects = admission.admit(name, t[name], kept)
+        write_state(rows, out, name)
+        kept |= tables(spark, out, name)
+        stored = spark.read.schema(rejects.schema).parquet(write_quarantine(rejects, out, name))
+        turned_away.append(stored.select(F.lit(name).alias("table_name"), "row_key", F.col("turned_away_for").alias("reason")))
+    return reduce(DataFrame.unionByName, turned_away).groupBy("table_name", "row_key", "reason").agg(
+        F.count("*").alias("n_rows"))
+
+
 def quality_outputs(spark: SparkSession, location: str, out: str) -> None:
     """Health report, key and reference findings, rule counts and the violating rows."""
     write_state(quality.table_health_report(spark, location), out, "table_health")
