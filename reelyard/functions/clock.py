@@ -38,13 +38,17 @@ def instant(value) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(value)))
 
 
+def _micros(value) -> Column:
+    return F.unix_micros(value) if isinstance(value, Column) else F.lit(epoch_micros(value))
+
+
 def hours_before(value, hours: float) -> Column:
-    return F.timestamp_micros(F.lit(epoch_micros(value) - int(round(hours * MICROS_PER_HOUR))))
+    return F.timestamp_micros(_micros(value) - F.lit(int(round(hours * MICROS_PER_HOUR))))
 
 
 def age_hours(ts: Column, as_of) -> Column:
     """Fractional hours from ``ts`` to ``as_of`` (negative for later rows)."""
-    return (F.lit(epoch_micros(as_of)) - F.unix_micros(ts)).cast("double") / F.lit(MICROS_PER_HOUR)
+    return (_micros(as_of) - F.unix_micros(ts)).cast("double") / F.lit(MICROS_PER_HOUR)
 
 
 def utc_text(ts: Column) -> Column:

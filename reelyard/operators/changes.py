@@ -14,7 +14,9 @@ set-based:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.clock import DEFAULT_AS_OF, instant, utc_text
@@ -74,21 +76,26 @@ def like_changes(likes: DataFrame, requests: DataFrame, videos: DataFrame, users
     return nxt, rejects
 
 
-def comment_changes(comments: DataFrame, requests: DataFrame, videos: DataFrame, users: DataFrame
-                    ) -> tuple[DataFrame, DataFrame]:
+def _comment_id(request_id: Column) -> Column:
+    return key_uuid("comment", request_id)
+
+
+def comment_changes(comments: DataFrame, requests: DataFrame, videos: DataFrame, users: DataFrame,
+                    new_id: Callable[[Column], Column] = _comment_id) -> tuple[DataFrame, DataFrame]:
     """Append accepted comments and delete comments by their authors.
 
     ``comments`` is the video-comment state (id, video_id, user_id, body,
     created_at). ``requests`` carries request_id, route, received_at,
     video_id, user_id, comment_id, body. An uncomment deletes only a comment
-    that exists at that moment and whose author is the requester.
+    that exists at that moment and whose author is the requester. ``new_id``
+    makes a comment's id from its request's.
     """
     adds = requests.filter(F.col("route") == "comment")
     good = (adds.join(videos.select(F.col("id").alias("video_id")), "video_id", "left_semi")
             .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi"))
     rejects = adds.join(good.select("request_id"), "request_id", "left_anti").select(
         "request_id", F.lit("unknown_video_or_user").alias("reason"))
-    new = good.select(key_uuid("comment", F.col("request_id")).alias("id"), "video_id", "user_id", "body",
+    new = good.select(new_id(F.col("request_id")).alias("id"), "video_id", "user_id", "body",
                       F.col("received_at").alias("created_at"), F.col("request_id").cast("bigint"),
                       order_key().alias("made_at"))
     stored = comments.select("id", "video_id", "user_id", "body", "created_at",

@@ -73,8 +73,7 @@ def quote(requests: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]
         F.floor("raw_out").cast("bigint").alias("amount_out"))
     rejects = requests.filter(~F.col("accepted")).select("request_id", "reasons").unionByName(
         priced.filter(~good).select("request_id", F.array(F.when(F.col("is_known").isNull(), F.lit("unknown_mint"))
-                                                          .when(~(F.col("price") < PRICE_LIMIT), F.lit("price_overflow"))
-                                                          .otherwise(F.lit("amount_out_overflow"))).alias("reasons")))
+                                                          .otherwise(F.lit("too_large"))).alias("reasons")))
     return out, rejects
 
 
@@ -90,9 +89,8 @@ def preview_orders(requests: DataFrame, tokens: DataFrame) -> tuple[DataFrame, D
     raw = stub_raw_out(F.col("side"), F.col("amount_in").cast("double"), price)
     priced = valid.withColumns({"price_d": price, "raw_out": raw})
     known = F.coalesce(F.col("is_known"), F.lit(False))
-    reason = (F.when(F.col("amount_in") == 0, F.lit("amount_in_zero")).when(~known, F.lit("unknown_mint"))
-              .when(~(F.col("price_d") < PRICE_LIMIT), F.lit("price_overflow"))
-              .when(~(F.col("raw_out") < TWO_POW_63), F.lit("amount_out_overflow")))
+    reason = (F.when(~known, F.lit("unknown_mint")).when(F.col("amount_in") == 0, F.lit("zero_amount"))
+              .when(~((F.col("price_d") < PRICE_LIMIT) & (F.col("raw_out") < TWO_POW_63)), F.lit("too_large")))
     priced = priced.withColumn("reject", reason)
     orders = priced.filter(F.col("reject").isNull()).select(
         "request_id", key_uuid("order", F.col("request_id")).alias("id"), "mint", "symbol", "side", "amount_in",
@@ -242,6 +240,21 @@ def launch_tokens(requests: DataFrame, creators: DataFrame, tokens: DataFrame) -
     return new, rejects
 
 
+def order_receipts(changes: DataFrame, tokens: DataFrame, wallet_owners: DataFrame, users: DataFrame,
+                   balances: DataFrame) -> DataFrame:
+    """Settled orders as their traders see them: symbol, trader's handle and what the payer then holds of both sides."""
+    info = tokens.select("mint", "symbol", F.coalesce("base_token", F.lit(BASE_TOKEN)).alias("base_mint"))
+    traders = wallet_owners.join(users.select(F.col("id").alias("user_id"), "handle"), "user_id").select(
+        F.col("owner").alias("payer"), F.col("handle").alias("trader_handle"))
+    holds = lambda mint, name: balances.select(F.col("owner").alias("payer"), F.col("mint").alias(mint),
+                                               F.col("balance").alias(name))
+    return (changes.join(info, "mint", "left").join(traders, "payer", "left")
+            .join(holds("base_mint", "base_balance"), ["payer", "base_mint"], "left")
+            .join(holds("mint", "token_balance"), ["payer", "mint"], "left")
+            .select("order_id", "status", "mint", "symbol", "side", "amount_in", "amount_out", "price", "payer", "created_at",
+                    "trader_handle", "base_mint", "base_balance", "token_balance"))
+
+
 def trade_volume(orders: DataFrame, tokens: DataFrame) -> DataFrame:
     """Market summary per mint over executed orders: counts by side, volumes, payers and first/last trade.
 

@@ -324,6 +324,15 @@ def validate_wallet_bindings(api_requests: DataFrame) -> DataFrame:
     return _typed(df, owner=jb.string_field(v, "owner"), user_id=jb.string_field(v, "userId"))
 
 
+def check_creator_profiles(creators: DataFrame) -> DataFrame:
+    """The rules for creator profiles that each stored creator breaks: the row plus ``reasons`` and ``accepted``."""
+    outside = lambda name, low, high: ~F.coalesce(utf16_length(F.col(name)).between(low, high), F.lit(False))
+    reasons = reasons_of(("bio", F.coalesce(utf16_length(F.col("bio")) > 280, F.lit(False))),
+                         ("display_name", outside("display_name", 1, 60)), ("handle", outside("handle", 3, 20)),
+                         ("wallet", outside("wallet", 32, 44)))
+    return creators.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
+
+
 ALL_ROUTES = SOCIAL_ROUTES + ("video", "order", "post", "quote", "execute", "credit", "launch", "upsert_user",
                               "ensure_user", "upsert_creator", "bind_wallet")
 

@@ -120,8 +120,8 @@ def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comment
     return frame.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in counts})
 
 
-def _model_rows(frame: DataFrame, model: str, as_of, window_hours: int) -> DataFrame:
-    """One model's rows as a projection of the scoring frame."""
+def model_rows(frame: DataFrame, model: str, as_of, window_hours: int) -> DataFrame:
+    """One model's rows as a projection of the scoring frame; ``as_of`` may be a column of it."""
     lo = since_of(as_of, window_hours)
     created = F.col("created_at")
 
@@ -165,8 +165,10 @@ def _model_rows(frame: DataFrame, model: str, as_of, window_hours: int) -> DataF
 
 def _project(df: DataFrame, score: Column, window_hours: int, likes: Column, comments: Column, follows: Column,
              last_engaged_at: Column | None = None) -> DataFrame:
+    # Frames for several refresh times say which one each row is for.
+    moment = [c for c in df.columns if c == "computed_at"]
     return df.select(
-        "object_type", "object_id", "creator_id", "title", "created_at",
+        *moment, "object_type", "object_id", "creator_id", "title", "created_at",
         (last_engaged_at if last_engaged_at is not None else F.lit(None).cast("timestamp")).alias("last_engaged_at"),
         likes.cast("bigint").alias("likes_count"), comments.cast("bigint").alias("comments_count"),
         follows.cast("bigint").alias("follows_count"), score6(score).alias("score"),
@@ -184,7 +186,7 @@ NEEDS_FOLLOWS = {"log_published", "exponential", "hyperbolic", "linear"}
 def score_flat(posts, videos, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
     """Every candidate scored 1 with no counts."""
     cands = trending_candidates(posts, videos, as_of, window_hours).withColumn("in_window", F.lit(True))
-    return _model_rows(cands, "flat", as_of, window_hours)
+    return model_rows(cands, "flat", as_of, window_hours)
 
 
 def score_models(models, tables: dict, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> dict:
@@ -199,7 +201,7 @@ def score_models(models, tables: dict, as_of=DEFAULT_AS_OF, window_hours: int =
         # Several models read the same frame: materialise it once (one row per
         # candidate, so small) instead of relying on exchange reuse.
         frame = cut_lineage(frame)
-    return {m: _model_rows(frame, m, as_of, window_hours) for m in models}
+    return {m: model_rows(frame, m, as_of, window_hours) for m in models}
 
 
 def score_log_engaged(posts, videos, likes, comments, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
@@ -227,7 +229,7 @@ def creator_summary(tables: dict, as_of=DEFAULT_AS_OF, window_hours: int = 48) -
     """
     frame = scoring_frame(tables["posts"], tables["videos"], tables["likes"], tables["comments"], tables["follows"],
                           as_of, window_hours)
-    scored = _model_rows(frame, DEFAULT_MODEL, as_of, window_hours).join(
+    scored = model_rows(frame, DEFAULT_MODEL, as_of, window_hours).join(
         frame.select(*OBJECT_KEYS, "f_all", "f_win"), OBJECT_KEYS)
     handles = tables["users"].select(F.col("id").alias("creator_id"), F.col("handle").alias("creator_handle"))
     per_creator = scored.groupBy("creator_id").agg(

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.functions.clock import DEFAULT_AS_OF
+from reelyard.functions.ids import number_uuid
 from reelyard.operators import changes, log_replay
 from reelyard.operators import requests as rq
 from reelyard.operators.creators import upsert_creators
 from reelyard.operators.engagement import first_likes, stored_follows
+from reelyard.operators.topk import top_k_per_key
 from reelyard.plans.common import tables
 
 FAR_FUTURE = "9999-12-31T23:59:59Z"
@@ -48,6 +50,22 @@ def comment_changes_apply(spark: SparkSession, location: str) -> DataFrame:
     return nxt
 
 
+def replayed_comments(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Video comments after the request log, with ids that tell the request, and the comments rejected."""
+    t = tables(spark, location, "comments", "videos", "users")
+    state = (t["comments"].filter(F.col("object_type") == "video").dropDuplicates(["id"])
+             .select("id", F.col("object_id").alias("video_id"), "user_id", "body", "created_at"))
+    nxt, rejects = changes.comment_changes(state, _social(spark, location, ("comment", "uncomment")), t["videos"],
+                                           t["users"], new_id=number_uuid)
+    # A comment that an earlier run stored stays as it is; only its repetition has a request.
+    return top_k_per_key(nxt, ["id"], [F.col("request_id").asc_nulls_first()], 1).select(*state.columns), rejects
+
+
+def comment_changes_replay(spark: SparkSession, location: str) -> DataFrame:
+    """Video comments after the request log; a run over its own result changes nothing."""
+    return replayed_comments(spark, location)[0]
+
+
 def resolve_post_authors(spark: SparkSession, location: str) -> DataFrame:
     """The author of each post request, or why it cannot be resolved."""
     t = tables(spark, location, "api_requests", "users")

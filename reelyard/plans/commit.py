@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.functions.clock import DEFAULT_AS_OF
-from reelyard.operators import admission
+from reelyard.functions.clock import DEFAULT_AS_OF, instant
+from reelyard.operators import admission, backtest
 from reelyard.operators import changes as ops
 from reelyard.operators import feeds as feed_ops
 from reelyard.operators import moments
@@ -23,7 +23,7 @@ from reelyard.operators import requests as rq
 from reelyard.operators.engagement import first_likes, stored_follows
 from reelyard.plans import changes, feeds, ledger, quality, trending
 from reelyard.plans.common import tables
-from reelyard.session import new_folder
+from reelyard.session import cut_lineage, new_folder
 from reelyard.sources.snapshots import append_snapshot, read_history, replace_snapshot
 from reelyard.sources.store import append_new, write_quarantine, write_state
 
@@ -49,8 +49,10 @@ def refresh_all_models(spark: SparkSession, location: str, snapshot_root: str, a
 def append_trending_history(spark: SparkSession, location: str, history: str, refresh_times,
                             window_hours: int = 48) -> None:
     """Append one default-model refresh per time to the trending history."""
+    scored = cut_lineage(backtest.scores_at(tables(spark, location, *trending.SCORE_TABLES), refresh_times, window_hours,
+                                            trending.trending.DEFAULT_MODEL))
     for at in refresh_times:
-        append_snapshot(trending.trending_refresh(spark, location, at, window_hours), history, at)
+        append_snapshot(scored.filter(F.col("computed_at") == instant(at)), history, at)
 
 
 def login_trending_pages(spark: SparkSession, location: str, history: str | None = None,
@@ -224,6 +226,8 @@ def quality_outputs(spark: SparkSession, location: str, out: str) -> None:
     write_state(quality.check_references(spark, location), out, "orphans")
     write_state(quality.check_values(spark, location), out, "rule_violations")
     write_state(quality.violating_rows(spark, location), out, "violating_rows")
+    profiles = rq.check_creator_profiles(tables(spark, location, "creators")["creators"])
+    write_state(profiles.filter(~F.col("accepted")).drop("accepted"), out, "creator_profile_violations")
     _, missing = feeds.video_details_with_rejects(spark, location)
     write_state(missing, out, "unknown_requested_videos")
 
@@ -235,6 +239,20 @@ def rebuild_activity_log(spark: SparkSession, location: str, out: str) -> None:
     write_state(feed_ops.with_meta(feeds.activity_log(spark, location)), out, "activities")
 
 
+def replay_comments(spark: SparkSession, location: str, out: str) -> None:
+    """Store the video comments after the request log, and quarantine rejected comments."""
+    comments, rejects = changes.replayed_comments(spark, location)
+    write_state(comments, out, "video_comments")
+    write_quarantine(rejects.select("request_id", F.array("reason").alias("reasons")), out, "comments")
+
+
+def report_orders(spark: SparkSession, location: str, out: str) -> None:
+    """Store a receipt for every requested order, the requests that name no order, and those that can't be priced."""
+    write_state(ledger.order_receipts(spark, location), out, "order_receipts")
+    write_quarantine(ledger.settlement(spark, location)["rejects"], out, "unknown_orders")
+    write_quarantine(ledger.quote_rejects(spark, location), out, "unpriced")
+
+
 def quarantine_requests(spark: SparkSession, location: str, out: str) -> None:
     """Split the request log: rejected requests with every broken rule, and accepted ones for the change jobs."""
     verdicts = quality.request_intake(spark, location)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +100,22 @@ def faucet_credits_apply(spark: SparkSession, location: str) -> DataFrame:
     return credits_with_rejects(spark, location)[0]
 
 
+def quote_rejects(spark: SparkSession, location: str) -> DataFrame:
+    """Quote, order, launch and credit requests that can't be priced or booked, with the reasons."""
+    jobs = {"quote": quotes_with_rejects, "order": previews_with_rejects, "launch": launches_with_rejects,
+            "credit": credits_with_rejects}
+    parts = [job(spark, location)[1].select("request_id", F.lit(route).alias("route"), "reasons")
+             for route, job in jobs.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def order_receipts(spark: SparkSession, location: str) -> DataFrame:
+    """Every order named in an execute request after this batch, with symbol, trader and resulting balances."""
+    t = tables(spark, location, "tokens", "wallet_owners", "users")
+    return ledger.order_receipts(settlement(spark, location)["changes"], t["tokens"], t["wallet_owners"], t["users"],
+                                 balances_after_settlement(spark, location))
+
+
 def balances_after_settlement(spark: SparkSession, location: str) -> DataFrame:
     """Balances once this batch's legs and faucet credits are booked on the stored ledger."""
     cols = ["id", "owner", "mint", "delta", "reason", "order_id", "created_at"]

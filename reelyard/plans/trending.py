@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.clock import DEFAULT_AS_OF, epoch_micros, instant
 from reelyard.operators import engagement as eng
-from reelyard.operators import ranking, trending
+from reelyard.operators import backtest, ranking, trending
 from reelyard.operators.engagement import follow_edges
 from reelyard.plans.common import tables
 
 SCORE_TABLES = ("posts", "videos", "likes", "comments", "follows")
 DEFAULT_WINDOWS = (1, 6, 24, 48, 168)
 DEFAULT_REFRESH_TIMES = ("2026-06-29T00:00:00Z", "2026-06-30T00:00:00Z", "2026-07-01T00:00:00Z")
+BACKTEST_TIMES = tuple(f"2026-06-{day}T00:00:00Z" for day in range(24, 31))
 
 
 def candidates(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
@@ -87,6 +88,17 @@ def trending_refresh(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, wi
     return score(spark, location, trending.DEFAULT_MODEL, as_of, window_hours)
 
 
+def refresh_at(spark: SparkSession, location: str, as_of="2026-06-30T00:00:00Z", window_hours: int = 48) -> DataFrame:
+    """The default model's rows for the window before a past moment; nothing stamped later counts."""
+    return trending_refresh(spark, location, as_of, window_hours)
+
+
+def model_backtest(spark: SparkSession, location: str, page_times=BACKTEST_TIMES, window_hours: int = 48,
+                   limit: int = 10) -> DataFrame:
+    """The seven models compared by the engagement that the items on their pages got the following day."""
+    return backtest.page_results(tables(spark, location, *SCORE_TABLES), page_times, window_hours, limit)
+
+
 def all_models(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
     """One window under all seven models, tagged by model, for comparison."""
     t = tables(spark, location, *SCORE_TABLES)
@@ -118,9 +130,7 @@ def history_append(spark: SparkSession, location: str, refresh_times=DEFAULT_REF
                    window_hours: int = 48) -> DataFrame:
     """The trending history after one refresh per time, each tagged with its computed_at."""
     t = tables(spark, location, *SCORE_TABLES)
-    runs = [trending.score_model(trending.DEFAULT_MODEL, t, at, window_hours).withColumn("computed_at", instant(at))
-            for at in refresh_times]
-    return reduce(DataFrame.unionByName, runs).select(
+    return backtest.scores_at(t, refresh_times, window_hours, trending.DEFAULT_MODEL).select(
         "computed_at", "window_hours", "object_type", "object_id", "creator_id", "created_at", "likes_count",
         "comments_count", "score")
 
@@ -151,8 +161,6 @@ def personalized(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, window
                                       scores_nonnegative=model not in ("linear",))
 
 
-
-
 def creator_summary(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, window_hours: int = 48) -> DataFrame:
     """Per creator with items in the window: items, likes, comments, followers, new followers, best score."""
     return trending.creator_summary(tables(spark, location, *SCORE_TABLES, "users"), as_of, window_hours)

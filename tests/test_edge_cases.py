@@ -33,7 +33,7 @@ def test_order_previews_reject_zero_and_overflowing_amounts(spark):
     ])
     orders, rejects = ledger.preview_orders(rq.validate_order_requests(log), tokens)
     got = {r.request_id: r.reasons for r in rejects.collect()}
-    assert got == {1: ["amount_in_zero"], 2: ["amount_in"], 3: ["amount_out_overflow"], 4: ["unknown_mint"]}
+    assert got == {1: ["zero_amount"], 2: ["amount_in"], 3: ["too_large"], 4: ["unknown_mint"]}
     kept = orders.collect()
     assert [(r.request_id, r.amount_out, r.price, r.status) for r in kept] == [
         (5, Decimal(500000), Decimal("0.500000"), "preview")]
