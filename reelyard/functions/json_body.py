@@ -19,8 +19,20 @@ _ONE_ELEMENT = r'^\[+([^\[\]{},"]*|"(?:[^"\\]|\\.)*")\]+\z'
 
 
 def parse_body(col: Column | str = "body") -> Column:
+    """The body as a variant, NULL unless it is JSON. Of a repeated key the last value counts, as in JavaScript.
+
+    Whether Spark parses repeated keys depends on a session setting; where it
+    doesn't, the object is read key by key. Repeated keys deeper inside a body
+    still need the setting.
+    """
     col = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(col)
+    # As the one element of an array, an object followed by anything else is not accepted.
+    listed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<map<string,variant>>")
+    entries = F.map_entries(F.get(listed, 0))
+    last = F.filter(entries, lambda entry, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
+                                                        lambda later: later["key"] == entry["key"]))
+    by_key = F.when((F.size(listed) == 1) & col.rlike(r"^\s*\{"), F.to_variant_object(F.map_from_entries(last)))
+    return F.coalesce(F.try_parse_json(col), by_key)
 
 
 def is_object(v: Column) -> Column:

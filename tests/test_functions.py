@@ -102,3 +102,31 @@ def test_launch_mint_from_handle_and_clock(spark):
     at = datetime.fromtimestamp(1_700_000_000, tz=timezone.utc)
     df = spark.createDataFrame([("bob", at)], "h string, t timestamp")
     assert df.select(launch_mint(F.col("h"), F.col("t")).alias("m")).first().m == "MYm9iOjE3MDAwMDAwMDAwMDA"
+
+
+@pytest.mark.parametrize("host,ok", [
+    ("[::1]", True), ("[1:2:3:4:5:6:7:8]", True), ("[1:2:3:4:5:6:7::]", True), ("[::ffff:1.2.3.4]", True), ("[::]", True),
+    ("[1:2:3]", False), ("[::1::]", False), ("[::1.2.3.256]", False), ("[1:2:3:4:5:6:7:8:9]", False), ("[::1", False),
+    ("999.999.999.999", False), ("1.2.3.4", True), ("1.2.3.4.5", False), ("127.1", True), ("0x7f.1", True),
+    ("4294967295", True), ("4294967296", False), ("1.2.3.08", False), ("a.b.1", False), ("1.2.3.4.", True), ("0x", True),
+    ("%65xample.org", True), ("ex%20ample.org", False), ("ex%zz.org", False), ("a+b.org", True), ("münchen.de", True),
+])
+def test_url_hosts(spark, host, ok):
+    assert _one(spark, is_url, f"http://{host}/a") is ok
+    assert _one(spark, is_url, f"https://u:p@{host}:0443?q") is ok
+    assert _one(spark, is_url, f"http://{host}:65536/") is False
+
+
+def test_repeated_keys_need_no_session_setting(spark):
+    # Made-up bodies with repeated keys.
+    bodies = {'{"a":1,"b":"x","a":"2"}': '{"a":"2","b":"x"}', '{"a":1,"a":2} x': None, '{"a":1,"a":2},{"a":3}': None,
+              '{"a":1,"a":2': None, ' {"a":null,"a":null}': '{"a":null}', '[{"a":1,"a":2}]': None, "5": "5"}
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(
+            "body", F.to_json(jb.parse_body("body")).alias("json")).collect()
+        assert {r.body: r.json for r in rows} == bodies
+    finally:
+        spark.conf.set(setting, before)
