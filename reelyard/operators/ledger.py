@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.ids import key_uuid
 from reelyard.functions.numbers import PRICE_LIMIT, TWO_POW_63, stub_price, stub_raw_out
+from reelyard.functions.clock import instant
 from reelyard.operators.history import with_earlier
 from reelyard.operators.requests import order_key
 
@@ -204,6 +205,34 @@ def reconcile(orders: DataFrame, tokens: DataFrame, entries: DataFrame) -> DataF
         "order_id", "problem", F.coalesce("n_entries", F.lit(0)).cast("bigint").alias("n_entries"))
 
 
+def corrections(orders: DataFrame, tokens: DataFrame, entries: DataFrame) -> DataFrame:
+    """What must still be booked or taken back so that every stored order has exactly its due legs.
+
+    Executed orders with a payer are due their two legs, other orders nothing.
+    Returns order_id, owner, mint, booked, due, delta and n_entries, the
+    number of entries booked so far.
+    """
+    orders = orders.distinct()
+    nothing = F.lit(0).cast(MONEY)
+    booked = (unique_entries(entries).filter("reason = 'order-exec'")
+              .join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+              .select("order_id", "owner", "mint", F.col("delta").alias("booked"), nothing.alias("due"), F.lit(1).alias("n")))
+    executed = (orders.filter("status = 'executed' AND payer IS NOT NULL").withColumnRenamed("id", "order_id")
+                .withColumns({"applied": F.lit(True), "executed_at": F.col("created_at")}))
+    due = order_legs(executed, tokens).select("order_id", "owner", "mint", nothing.alias("booked"), F.col("delta").alias("due"),
+                                              F.lit(0).alias("n"))
+    sums = booked.unionByName(due).groupBy("order_id", "owner", "mint").agg(
+        F.sum("booked").cast(MONEY).alias("booked"), F.sum("due").cast(MONEY).alias("due"), F.sum("n").alias("n_entries"))
+    return sums.filter("booked != due").withColumn("delta", (F.col("due") - F.col("booked")).cast(MONEY))
+
+
+def correction_entries(wrong: DataFrame, as_of) -> DataFrame:
+    """One ledger entry per correction; its id tells the state it corrects, so a rerun makes the same entry."""
+    parts = [F.col(c) for c in ("order_id", "owner", "mint", "booked", "due", "n_entries")]
+    return wrong.select(key_uuid("correction", *parts).alias("id"), "owner", "mint", "delta",
+                        F.lit("order-exec").alias("reason"), "order_id", instant(as_of).alias("created_at"))
+
+
 def launch_mint(handle, received_at) -> "F.Column":
     """'M' + the first 31 characters of unpadded base64url of '<handle>:<epoch ms>' in UTF-8."""
     text = F.concat(handle, F.lit(":"), F.unix_millis(received_at).cast("string"))

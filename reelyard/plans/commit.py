@@ -18,6 +18,7 @@ from reelyard.functions.clock import DEFAULT_AS_OF, instant
 from reelyard.operators import admission, backtest
 from reelyard.operators import changes as ops
 from reelyard.operators import feeds as feed_ops
+from reelyard.operators import ledger as ledger_ops
 from reelyard.operators import moments
 from reelyard.operators import requests as rq
 from reelyard.operators.engagement import first_likes, stored_follows
@@ -92,6 +93,13 @@ def book_faucet_credits(spark: SparkSession, location: str, out: str, ledger_pat
     write_quarantine(rejects, out, "faucet_credits")
 
 
+def correct_ledger(spark: SparkSession, location: str, ledger_path: str, as_of=DEFAULT_AS_OF) -> None:
+    """Append one entry per correction the stored ledger needs; entries that a stopped run left there aren't repeated."""
+    t = tables(spark, location, "token_orders", "tokens", "ledger_entries")
+    wrong = ledger_ops.corrections(t["token_orders"], t["tokens"], t["ledger_entries"])
+    append_new(spark, ledger_ops.correction_entries(wrong, as_of), ledger_path)
+
+
 def launch_tokens(spark: SparkSession, location: str, out: str, tokens_path: str) -> None:
     """Append launched tokens and quarantine rejected launch requests."""
     new, rejects = ledger.launches_with_rejects(spark, location)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions import json_body as jb
 from reelyard.functions.clock import DEFAULT_AS_OF, instant
-from reelyard.operators import feeds, moments, requests, suggestions
+from reelyard.operators import activity_reports, feeds, moments, requests, suggestions
 from reelyard.operators.engagement import follow_edges
 from reelyard.plans.common import tables
 
@@ -98,6 +98,18 @@ def logins(spark: SparkSession, location: str) -> DataFrame:
         "request_id", "viewer_id", F.col("received_at").alias("at"))
 
 
+def creator_daily_stats(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every account's new followers, likes, comments and token orders per day."""
+    return activity_reports.daily_growth(tables(spark, location, "users", "creators", "follows", "posts", "videos", "likes",
+                                                "comments", "tokens", "token_orders"), as_of)
+
+
+def active_users_daily(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many accounts were active each day, week and month, and how many for the first time."""
+    t = tables(spark, location, "users", "wallet_owners", "follows", "posts", "videos", "likes", "comments", "token_orders")
+    return activity_reports.active_users(activity_reports.active_days(t, as_of))
+
+
 def login_pages(spark: SparkSession, location: str) -> DataFrame:
     """What each user saw on logging in: home feed, own posts and videos, and followed accounts."""
     t = tables(spark, location, "follows", "posts", "videos", "users")

@@ -134,6 +134,12 @@ def ledger_order_reconciliation(spark: SparkSession, location: str) -> DataFrame
     return ledger.reconcile(t["token_orders"], t["tokens"], t["ledger_entries"])
 
 
+def ledger_corrections(spark: SparkSession, location: str) -> DataFrame:
+    """Where the ledger differs from what its orders are due, and by how much."""
+    t = tables(spark, location, "token_orders", "tokens", "ledger_entries")
+    return ledger.corrections(t["token_orders"], t["tokens"], t["ledger_entries"]).drop("n_entries")
+
+
 def launches_with_rejects(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """Tokens from valid launch requests and the rejected requests."""
     t = tables(spark, location, "api_requests", "creators", "tokens")

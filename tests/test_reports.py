@@ -9,16 +9,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelyard.operators import requests as rq
-from reelyard.plans import changes, commit, ledger, quality
+from reelyard.operators.ledger import corrections
+from reelyard.plans import changes, commit, feeds, ledger, quality
 from reelyard.plans.common import tables
 from tests.builders import hours_ago, write_tables
 from tests.compare import assert_same, duck, read_sql, spark_rows
 
 
+JOBS = {"creator_profile_check": quality.creator_profile_check, "creator_daily_stats": feeds.creator_daily_stats,
+        "active_users_daily": feeds.active_users_daily, "ledger_corrections": ledger.ledger_corrections}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_profile_check_equals_reference_sql(spark, data_root, folder):
+def test_report_equals_reference_sql(spark, data_root, folder, name):
     location = f"{data_root}/{folder}"
-    assert_same(quality.creator_profile_check(spark, location), duck(location), read_sql("creator_profile_check"))
+    assert_same(JOBS[name](spark, location), duck(location), read_sql(name))
+
+
+def test_a_corrected_ledger_needs_no_correction(spark, data_root, scratch_dir):
+    location, added = f"{data_root}/sf0.01", f"{scratch_dir}/added"
+    commit.correct_ledger(spark, location, added)
+    n = spark.read.parquet(added).count()
+    commit.correct_ledger(spark, location, added)
+    t = tables(spark, location, "token_orders", "tokens", "ledger_entries")
+    booked = t["ledger_entries"].unionByName(spark.read.parquet(added))
+    assert spark.read.parquet(added).count() == n > 0
+    assert corrections(t["token_orders"], t["tokens"], booked).isEmpty()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
