@@ -1,137 +1,73 @@
 """Streaming engagement: lifetime counts per object and each video's last engagement time.
 
 A like counts at its earliest row and a comment once per id, whatever order
-rows arrive in. State per object is a map from engager (user for a like,
-comment id for a comment) to its earliest time, plus the counts and latest
-times. A late row that lowers the earliest time of the engager holding the
-latest time triggers a rescan of that object's map; every other row is
-handled in constant time. The map lives in the state store, not in memory,
-so a hot object never has to fit in one task.
+rows arrive in. The stream keeps the earliest time of every single like and
+comment, so its state is spread by who engaged and a hot object is never
+gathered in one task. Each micro-batch stores the times it changed; counts per
+object are added up when they are read, and ``compact_engagement`` keeps that
+cheap by folding past batches into one.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-from reelyard.streaming.sinks import read_latest, run_to_end, stream_table, write_batch
-
-# Ship the processor by value so Python workers need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("object_type", T.StringType()), T.StructField("object_id", T.StringType()),
-    T.StructField("likes_count", T.LongType()), T.StructField("last_like_at", T.TimestampType()),
-    T.StructField("comments_count", T.LongType()), T.StructField("last_comment_at", T.TimestampType()),
-])
-_SUMMARY = T.StructType([
-    T.StructField("likes_count", T.LongType()), T.StructField("last_like_at", T.TimestampType()),
-    T.StructField("like_top", T.StringType()), T.StructField("comments_count", T.LongType()),
-    T.StructField("last_comment_at", T.TimestampType()), T.StructField("comment_top", T.StringType()),
-])
-_KINDS = {"like": "l:", "comment": "c:"}
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _py(ts):
-    return None if ts is None or pd.isna(ts) else pd.Timestamp(ts).to_pydatetime()
-
-
-class EngagementState(StatefulProcessor):
-    """Per (object_type, object_id): earliest time per engager, counts and latest times."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.first = handle.getMapState("first_seen", "engager string", "t timestamp")
-        self.summary = handle.getValueState("summary", _SUMMARY)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        if self.summary.exists():
-            s = dict(zip(_SUMMARY.fieldNames(), self.summary.get()))
-        else:
-            s = dict(likes_count=0, last_like_at=None, like_top=None, comments_count=0, last_comment_at=None,
-                     comment_top=None)
-        stale = set()
-        for pdf in rows:
-            firsts = pdf.groupby(["kind", "engager"], sort=False)["created_at"].min()
-            for (kind, engager), t in firsts.items():
-                t = _py(t)
-                name = "like" if kind == "like" else "comment"
-                k = _KINDS[name] + engager
-                last, top = f"last_{name}_at", f"{name}_top"
-                stored = self.first.getValue((k,))
-                if stored is not None:
-                    if t >= stored[0]:
-                        continue
-                    self.first.updateValue((k,), (t,))
-                    if s[top] == k:
-                        stale.add(name)
-                    continue
-                self.first.updateValue((k,), (t,))
-                s[f"{name}s_count"] += 1
-                if s[last] is None or t > s[last]:
-                    s[last], s[top] = t, k
-        for name in stale:
-            prefix, best, best_key = _KINDS[name], None, None
-            for (k,), (t,) in self.first.iterator():
-                if k.startswith(prefix) and (best is None or t > best):
-                    best, best_key = t, k
-            s[f"last_{name}_at"], s[f"{name}_top"] = best, best_key
-        self.summary.update(tuple(s[c] for c in _SUMMARY.fieldNames()))
-        yield pd.DataFrame([{"object_type": key[0], "object_id": key[1], "likes_count": s["likes_count"],
-                             "last_like_at": s["last_like_at"], "comments_count": s["comments_count"],
-                             "last_comment_at": s["last_comment_at"]}])
-
-    def close(self) -> None:
-        pass
-
-
-def engagement_updates(likes: DataFrame, comments: DataFrame, object_type: str | None = None) -> DataFrame:
-    """Streaming updates of lifetime engagement per object (update mode)."""
-    events = likes.select("object_type", "object_id", F.lit("like").alias("kind"),
-                          F.col("user_id").alias("engager"), "created_at").unionByName(
-        comments.select("object_type", "object_id", F.lit("comment").alias("kind"), F.col("id").alias("engager"),
-                        "created_at"))
+
+from reelyard.streaming.sinks import compact, read_batches, run_to_end, stream_table, write_batch
+
+ENGAGEMENT = ["kind", "object_type", "object_id", "engager"]
+FIRST_SCHEMA = T.StructType([*[T.StructField(c, T.StringType()) for c in ENGAGEMENT],
+                             T.StructField("created_at", T.TimestampType())])
+
+
+def first_engagements(likes: DataFrame, comments: DataFrame, object_type: str | None = None) -> DataFrame:
+    """The earliest time of every like (by user) and comment (by id), as streaming updates."""
+    events = likes.select(F.lit("like").alias("kind"), "object_type", "object_id", F.col("user_id").alias("engager"),
+                          "created_at").unionByName(
+        comments.select(F.lit("comment").alias("kind"), "object_type", "object_id", F.col("id").alias("engager"), "created_at"))
     if object_type is not None:
         events = events.filter(F.col("object_type") == object_type)
-    return events.groupBy("object_type", "object_id").transformWithStateInPandas(
-        EngagementState(), COUNTS_SCHEMA, "Update", "None")
+    return events.groupBy(*ENGAGEMENT).agg(F.min("created_at").alias("created_at"))
+
+
+def _output(state_root: str) -> str:
+    return f"{state_root.rstrip('/')}/output"
 
 
 def start_engagement_counts(spark: SparkSession, likes_path: str, comments_path: str, state_root: str,
                             object_type: str | None = None, available_now: bool = True,
                             max_files_per_trigger: int | None = None):
-    """Start the stream; outputs land under ``state_root``/output, state under ``state_root``/checkpoint.
-
-    The per-object map state needs the RocksDB state store. When the caller's
-    session uses another provider, the query runs in a sibling session (same
-    cluster, own settings) so the caller's settings stay untouched.
-    """
-    if spark.conf.get(STATE_STORE_KEY, None) != ROCKSDB_PROVIDER:
-        spark = spark.newSession()
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+    """Start the stream; outputs land under ``state_root``/output, state under ``state_root``/checkpoint."""
     likes = stream_table(spark, likes_path, "likes", max_files_per_trigger)
     comments = stream_table(spark, comments_path, "comments", max_files_per_trigger)
-    out = f"{state_root.rstrip('/')}/output"
-    writer = (engagement_updates(likes, comments, object_type).writeStream.outputMode("update")
+    out = _output(state_root)
+    writer = (first_engagements(likes, comments, object_type).writeStream.outputMode("update")
               .option("checkpointLocation", f"{state_root.rstrip('/')}/checkpoint")
               .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, out)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def _earliest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ENGAGEMENT).agg(F.min("created_at").alias("created_at"), F.max("batch").alias("batch"))
+
+
+def compact_engagement(spark: SparkSession, state_root: str) -> None:
+    """Fold the finished batches into one, also while the stream and its readers run."""
+    compact(spark, _output(state_root), FIRST_SCHEMA, _earliest)
+
+
 def engagement_counts_result(spark: SparkSession, state_root: str) -> DataFrame:
-    return read_latest(spark, f"{state_root.rstrip('/')}/output", COUNTS_SCHEMA, ["object_type", "object_id"])
+    """Counts and latest times of likes and comments per object, as of the last finished batch."""
+    like, comment, at = F.col("kind") == "like", F.col("kind") == "comment", F.col("created_at")
+    return _earliest(read_batches(spark, _output(state_root), FIRST_SCHEMA)).groupBy("object_type", "object_id").agg(
+        F.count_if(like).alias("likes_count"), F.max(F.when(like, at)).alias("last_like_at"),
+        F.count_if(comment).alias("comments_count"), F.max(F.when(comment, at)).alias("last_comment_at"))
 
 
 def last_engaged_result(spark: SparkSession, state_root: str) -> DataFrame:
+    """The time of each video's latest like or comment."""
     counts = engagement_counts_result(spark, state_root).filter(F.col("object_type") == "video")
     return counts.select(F.col("object_id").alias("video_id"),
                          F.greatest("last_like_at", "last_comment_at").alias("last_engaged_at"))

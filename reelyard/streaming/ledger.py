@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelyard.streaming.sinks import read_latest, run_to_end, stream_table, write_batch
+from reelyard.streaming.sinks import compact, latest_per_key, read_latest, run_to_end, stream_table, write_batch
 
 BALANCE_SCHEMA = T.StructType([T.StructField("owner", T.StringType()), T.StructField("mint", T.StringType()),
                                T.StructField("balance", T.DecimalType(38, 0))])
@@ -38,6 +38,11 @@ def wallet_balances_result(spark: SparkSession, state_root: str) -> DataFrame:
     return read_latest(spark, f"{state_root.rstrip('/')}/output", BALANCE_SCHEMA, ["owner", "mint"])
 
 
+def compact_wallet_balances(spark: SparkSession, state_root: str) -> None:
+    """Fold the finished batches into one row per wallet and mint, also while the stream and its readers run."""
+    compact(spark, f"{state_root.rstrip('/')}/output", BALANCE_SCHEMA, lambda rows: latest_per_key(rows, ["owner", "mint"]))
+
+
 def run_wallet_balances(spark: SparkSession, entries_path: str, state_root: str) -> DataFrame:
     run_to_end(start_wallet_balances(spark, entries_path, state_root))
     return wallet_balances_result(spark, state_root)

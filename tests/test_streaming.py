@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from reelyard.operators.engagement import engagement_counts
+from reelyard.operators.engagement import engagement_counts, video_engagement_times
 from reelyard.operators.feeds import activity_log
 from reelyard.operators.ledger import wallet_balances
 from reelyard.plans.common import tables
@@ -47,12 +47,23 @@ def test_engagement_stream_survives_restart(spark, sf001, scratch_dir):
     _deliver(likes, src_l, 0, 2)
     _deliver(comments, src_c, 0, 2)
     run_to_end(engagement.start_engagement_counts(spark, src_l, src_c, state))
+    reader = engagement.engagement_counts_result(spark, state)
+    before = Counter(reader.collect())
+    engagement.compact_engagement(spark, state)
+    assert Counter(reader.collect()) == before == Counter(engagement.engagement_counts_result(spark, state).collect())
     _deliver(likes, src_l, 2, 4)
     _deliver(comments, src_c, 2, 4)
-    run_to_end(engagement.start_engagement_counts(spark, src_l, src_c, state))
-    got = engagement.engagement_counts_result(spark, state)
+    # An earlier copy of every like arrives late, which moves engagement times back.
     t = tables(spark, sf001, "likes", "comments")
-    _same(got, engagement_counts(t["likes"], t["comments"], FAR).select(*got.columns))
+    earlier = t["likes"].withColumn("created_at", F.col("created_at") - F.expr("INTERVAL 3 HOURS"))
+    earlier.write.mode("append").parquet(src_l)
+    run_to_end(engagement.start_engagement_counts(spark, src_l, src_c, state))
+    for _ in range(2):
+        got = engagement.engagement_counts_result(spark, state)
+        _same(got, engagement_counts(earlier, t["comments"], FAR).select(*got.columns))
+        _same(engagement.last_engaged_result(spark, state), video_engagement_times(earlier, t["comments"], FAR).select(
+            "video_id", F.col("engaged_at").alias("last_engaged_at")))
+        engagement.compact_engagement(spark, state)
 
 
 def test_wallet_balance_stream_counts_each_entry_once_across_restart(spark, sf001, scratch_dir):
@@ -60,6 +71,7 @@ def test_wallet_balance_stream_counts_each_entry_once_across_restart(spark, sf00
     src, state = f"{scratch_dir}/in/ledger", f"{scratch_dir}/state"
     _deliver(files, src, 0, 2)
     run_to_end(ledger.start_wallet_balances(spark, src, state))
+    ledger.compact_wallet_balances(spark, state)
     # New files arrive with the first two delivered again under new names: those entries are repeats.
     _deliver(files, src, 2, 4)
     _deliver(files, src, 0, 2, prefix="again")
