@@ -32,6 +32,9 @@ JOBS = {
     "creator_upserts": changes.creator_upserts_apply, "wallet_bindings": changes.wallet_bindings_apply,
     "table_health": quality.table_health_report, "key_violations": quality.check_unique_keys,
     "orphans": quality.check_references, "rule_violations": quality.check_values,
+    "trending_backtest": trending.model_backtest, "daily_growth": feeds.creator_daily_stats,
+    "active_users": feeds.active_users_daily, "order_receipts": ledger.order_receipts,
+    "ledger_corrections": ledger.ledger_corrections, "profile_check": quality.creator_profile_check,
     "request_intake": quality.request_intake, "request_rejects": quality.request_rejects_by_reason,
 }
 
