@@ -39,13 +39,12 @@ def _moments(times: Sequence, keep) -> Column:
     return F.explode(F.filter(F.array(*[instant(t) for t in times]), keep)).alias("computed_at")
 
 
-def engagement_spans(likes: DataFrame, comments: DataFrame, times: Sequence, window_hours: int, until,
-                     objects: DataFrame | None = None) -> DataFrame:
+def engagement_spans(likes: DataFrame, comments: DataFrame, times: Sequence, window_hours: int, until) -> DataFrame:
     """Likes and comments per object, kind and span up to ``until``: their number ``n`` and latest time ``last_at``.
 
     Whether a span belongs to a moment's window can be told from ``last_at``.
     """
-    events = engagement_events(likes, comments, until, objects=objects)
+    events = engagement_events(likes, comments, until)
     return events.groupBy(*OBJECT_KEYS, "kind", _span(_bounds(times, window_hours)).alias("span")).agg(
         F.count("*").alias("n"), F.max("created_at").alias("last_at")).drop("span")
 
@@ -110,8 +109,7 @@ def scores_at(tables: dict, times: Sequence, window_hours: int, model: str) -> D
     if model == "log_revival":
         raise ValueError("log_revival also scores older videos and can't be refreshed this way")
     candidates = candidates_at(tables["posts"], tables["videos"], times, window_hours)
-    spans = engagement_spans(tables["likes"], tables["comments"], times, window_hours, max(times, key=epoch_micros),
-                             candidates)
+    spans = engagement_spans(tables["likes"], tables["comments"], times, window_hours, max(times, key=epoch_micros))
     frame = frames_at(candidates, spans, tables["follows"] if model in NEEDS_FOLLOWS else None, times, window_hours)
     return model_rows(frame, model, F.col("computed_at"), window_hours)
 
