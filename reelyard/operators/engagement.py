@@ -25,14 +25,13 @@ def first_likes(likes: DataFrame, as_of, object_type: str | None = None) -> Data
             .agg(F.min("created_at").alias("created_at")))
 
 
-def engagement_events(likes: DataFrame, comments: DataFrame, as_of, object_type: str | None = None,
-                      objects: DataFrame | None = None) -> DataFrame:
+def engagement_events(likes: DataFrame, comments: DataFrame, as_of, object_type: str | None = None) -> DataFrame:
     """Deduplicated likes and comments as one tagged table (object_type, object_id, kind, created_at).
 
     Both kinds are deduplicated in a single aggregation keyed by
     (kind, object, engager) - the user for a like, the comment id for a comment.
-    With ``objects`` (object_type, object_id) only theirs are kept, before
-    anything is shuffled for the aggregation where Spark can broadcast them.
+    Join the counts made from them, not the events: a join by object would
+    bring all rows of a hot object into one task.
     """
     like_rows = likes.select("object_type", "object_id", F.lit("like").alias("kind"),
                              F.col("user_id").alias("engager"), "created_at")
@@ -41,8 +40,6 @@ def engagement_events(likes: DataFrame, comments: DataFrame, as_of, object_type:
     rows = like_rows.unionByName(comment_rows).filter(F.col("created_at") <= instant(as_of))
     if object_type is not None:
         rows = rows.filter(F.col("object_type") == object_type)
-    if objects is not None:
-        rows = rows.join(objects.select("object_type", "object_id").distinct(), ["object_type", "object_id"])
     return (rows.groupBy("kind", "engager", "object_type", "object_id")
             .agg(F.min("created_at").alias("created_at")))
 

@@ -52,10 +52,9 @@ def trending_candidates(posts: DataFrame, videos: DataFrame, as_of=DEFAULT_AS_OF
     return post_rows.unionByName(video_rows)
 
 
-def engagement_summary(likes: DataFrame, comments: DataFrame, as_of, since: Column,
-                       objects: DataFrame | None = None) -> DataFrame:
+def engagement_summary(likes: DataFrame, comments: DataFrame, as_of, since: Column) -> DataFrame:
     """Lifetime and windowed like/comment counts and latest times per object, in one aggregation."""
-    events = engagement_events(likes, comments, as_of, objects=objects)
+    events = engagement_events(likes, comments, as_of)
     t = F.col("created_at")
     like, comment = F.col("kind") == "like", F.col("kind") == "comment"
     recent = t >= since
@@ -82,8 +81,8 @@ def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comment
     Rows: posts created in the window and owned videos created up to
     ``as_of`` (only those created in the window unless ``revival``, where an
     old video may return through fresh engagement). ``in_window`` marks
-    creation inside the window. The engagement rows are first reduced to the
-    candidates when their key set is small enough to broadcast.
+    creation inside the window. Engagement is counted per object before it is
+    joined, so a hot object reaches the join as one row.
     """
     lo, hi = since_of(as_of, window_hours), instant(as_of)
     post_rows = posts.filter(F.col("created_at").between(lo, hi)).select(
@@ -99,9 +98,9 @@ def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comment
         # An older video can only return through an engagement time inside the
         # window: its stored time, or a like or comment row stamped there. That
         # narrow key set (found with pushed-down time filters) bounds the
-        # candidates, so lifetime counts are only needed for recently active
-        # objects. The candidates are materialised once: the pre-filters and
-        # the join all read them.
+        # candidates, so only recently active objects are scored. The
+        # candidates are materialised once: the follows' pre-filter and the
+        # join both read them.
         recent = (likes.filter(F.col("created_at").between(lo, hi)).select(*OBJECT_KEYS)
                   .unionByName(comments.filter(F.col("created_at").between(lo, hi)).select(*OBJECT_KEYS))
                   .unionByName(videos.filter(F.col("last_engaged_at").between(lo, hi)).select(
@@ -109,7 +108,7 @@ def scoring_frame(posts: DataFrame, videos: DataFrame, likes: DataFrame, comment
                   .distinct())
         cands = cut_lineage(cands.join(recent.withColumn("_recent", F.lit(True)), OBJECT_KEYS, "left").filter(
             F.col("in_window") | F.col("_recent").isNotNull()).drop("_recent"))
-    frame = cands.join(engagement_summary(likes, comments, as_of, lo, cands), OBJECT_KEYS, "left")
+    frame = cands.join(engagement_summary(likes, comments, as_of, lo), OBJECT_KEYS, "left")
     if follows is not None:
         follows = follows.join(cands.select(F.col("creator_id").alias("followee_id")), "followee_id", "left_semi")
         frame = frame.join(follow_summary(follows, as_of, lo), "creator_id", "left")

@@ -30,6 +30,13 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
+def tree_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 @pytest.mark.parametrize("name", sorted(BATCH_JOBS))
 def test_batch_jobs_stay_in_the_jvm_and_never_pair_rows(spark, sf001, name):
     plan = plan_text(BATCH_JOBS[name](spark, sf001))
@@ -42,6 +49,13 @@ def test_per_key_rankings_limit_rows_before_the_shuffle(spark, sf001, name):
     assert "WindowGroupLimit" in plan_text(PER_KEY_TOP_K[name](spark, sf001))
 
 
+@pytest.mark.parametrize("job", [trending.multi_window_refresh, trending.history_append])
+def test_engagement_is_counted_before_it_is_joined(spark, sf001, job):
+    # Joined by object, the single likes of a hot video would all meet in one task.
+    plan = tree_text(job(spark, sf001))
+    assert "Join" not in plan.split("HashAggregate(keys=[kind", 1)[1]
+
+
 def test_window_filters_reach_the_scan(spark, sf001):
     plan = plan_text(trending.trending_refresh(spark, sf001))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
