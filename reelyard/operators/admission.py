@@ -7,8 +7,9 @@ reasons that applies:
 * ``reference``  it names a parent that was not kept;
 * ``key``        a row kept before it holds one of its unique values.
 
-A row turned away holds no value, so a later row may take its values. Where a
-table has several unique keys this is settled in rounds over the contested
+A row turned away holds no value, so a later row may take its values. With one
+unique key the first row of each value is kept, found in one pass over the
+table. Where a table has several unique keys this is settled in rounds over the contested
 values only: a row that comes first for all its values is kept, rows that
 share a value with it leave, and what they leave behind is judged again.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.operators.quality import CASE_FOLDED, POLYMORPHIC, REFERENCES, UNIQUE_KEYS, rules
@@ -60,18 +61,42 @@ def _orphans_marked(rows: DataFrame, name: str, kept: Mapping[str, DataFrame]) -
     return rows
 
 
+def _unique_values(name: str) -> list[tuple[list[Column], Column]]:
+    """For each unique key of a table, its parts as they are compared and whether a row fills them all."""
+    keys = []
+    for columns in (cols for table, _, cols in UNIQUE_KEYS if table == name):
+        parts = [F.lower(c) if (name, c) in CASE_FOLDED else F.col(c) for c in columns]
+        keys.append((parts, reduce(lambda a, b: a & b, [p.isNotNull() for p in parts])))
+    return keys
+
+
+def _place(name: str) -> list[str]:
+    """The columns that rows enter by."""
+    return ["created_at", *PRIMARY_KEYS[name], "_content", "_row"]
+
+
+def _repeats_marked(judged: DataFrame, name: str) -> DataFrame:
+    """``judged`` with the reason 'key' on fit rows whose only unique key an earlier fit row holds."""
+    (parts, filled), = _unique_values(name)
+    # Rows that claim nothing stand alone, so they never gather in one task.
+    columns = {f"_part{i}": p for i, p in enumerate(parts)} | {
+        "_alone": F.when(F.col("turned_away_for").isNotNull() | ~filled, F.col("_row"))}
+    order = Window.partitionBy(*columns).orderBy(*_place(name))
+    return (judged.withColumns(columns).repartition(*columns).withColumn("_nth", F.row_number().over(order))
+            .withColumn("turned_away_for", F.when(F.col("_nth") > 1, F.lit("key")).otherwise(F.col("turned_away_for")))
+            .drop(*columns, "_nth"))
+
+
 def _claims(rows: DataFrame, name: str) -> DataFrame:
     """One row per unique value that a row holds (``key``, ``value``, ``claim``); smaller claims come first."""
     values = []
-    for number, columns in enumerate(cols for table, _, cols in UNIQUE_KEYS if table == name):
-        parts = [F.lower(c) if (name, c) in CASE_FOLDED else F.col(c) for c in columns]
-        filled = reduce(lambda a, b: a & b, [p.isNotNull() for p in parts])
+    for number, (parts, filled) in enumerate(_unique_values(name)):
         values.append(F.when(filled, F.struct(F.lit(number).alias("key"), F.array(*parts).alias("value"))))
-    claim = F.struct("created_at", *PRIMARY_KEYS[name], "_content", "_row")
+    claim = F.struct(*_place(name))
     return rows.select(claim.alias("claim"), F.explode(F.array_compact(F.array(*values))).alias("v")).select("v.*", "claim")
 
 
-def latecomers(claims: DataFrame, several_keys: bool = True) -> DataFrame:
+def latecomers(claims: DataFrame) -> DataFrame:
     """The claims (column ``claim``) of rows that lose a value to a row kept before them.
 
     ``claims`` has a row per ``key``, ``value`` and ``claim``, where a claim
@@ -80,11 +105,8 @@ def latecomers(claims: DataFrame, several_keys: bool = True) -> DataFrame:
     """
     value = ["key", "value"]
     firsts = claims.groupBy(*value).agg(F.min("claim").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    contested = claims.join(firsts, value)
-    if not several_keys:
-        return contested.filter(F.col("claim") != F.col("first")).select("claim")
     lost = []
-    contested = cut_lineage(contested)
+    contested = cut_lineage(claims.join(firsts, value))
     while not contested.isEmpty():
         winners = contested.groupBy("claim").agg(F.every(F.col("claim") == F.col("first")).alias("wins")).filter("wins")
         # The winner of a value is its first claim, so a value is taken where that one wins.
@@ -106,11 +128,12 @@ def admit(name: str, rows: DataFrame, kept: Mapping[str, DataFrame]) -> tuple[Da
     """
     marked = _orphans_marked(rows.withColumn("_content", F.xxhash64(*rows.columns)), name, kept)
     reason = F.when(_breaks_a_rule(name), F.lit("rule")).when(F.col("_orphan"), F.lit("reference"))
-    judged = cut_lineage(marked.withColumns({"turned_away_for": reason, "_row": F.monotonically_increasing_id()}))
-    fit = judged.filter("turned_away_for IS NULL")
-    n_keys = sum(table == name for table, _, _ in UNIQUE_KEYS)
-    late = cut_lineage(latecomers(_claims(fit, name), n_keys > 1).select("claim._row"))
-    turned_away = judged.filter("turned_away_for IS NOT NULL").unionByName(
-        fit.join(late, "_row", "left_semi").withColumn("turned_away_for", F.lit("key")).select(*judged.columns))
-    return (fit.join(late, "_row", "left_anti").select(*rows.columns),
-            turned_away.select(row_key(name).alias("row_key"), "turned_away_for", *[F.col(c) for c in rows.columns]))
+    judged = marked.withColumns({"turned_away_for": reason, "_row": F.monotonically_increasing_id()}).drop("_orphan")
+    if len(_unique_values(name)) == 1:
+        judged = cut_lineage(_repeats_marked(judged, name))
+    else:
+        judged = cut_lineage(judged)
+        late = latecomers(_claims(judged.filter("turned_away_for IS NULL"), name)).select("claim._row", F.lit("key").alias("_late"))
+        judged = cut_lineage(judged.join(late, "_row", "left").withColumn("turned_away_for", F.coalesce("turned_away_for", "_late")))
+    return (judged.filter("turned_away_for IS NULL").select(*rows.columns),
+            judged.filter("turned_away_for IS NOT NULL").select(row_key(name).alias("row_key"), "turned_away_for", *[F.col(c) for c in rows.columns]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections import Counter
 
 import pytest
@@ -11,7 +13,7 @@ from reelyard.operators import admission, quality
 from reelyard.plans import commit
 from reelyard.plans.common import tables
 from reelyard.schemas import PRIMARY_KEYS
-from tests.builders import hours_ago, write_tables
+from tests.builders import frame, hours_ago, write_tables
 
 CHILD_OF = {"likes": "object_id", "comments": "object_id"}
 
@@ -99,3 +101,18 @@ def test_long_chains_and_a_hot_value_are_settled(spark):
             held |= mine
     got = admission.latecomers(spark.createDataFrame(claims, "key int, value array<string>, claim int"))
     assert sorted(r.claim for r in got.collect()) == sorted(late)
+
+
+def test_a_table_with_one_key_is_split_without_joining_it_to_itself(spark):
+    # Made-up posts: a repeated id, of which the earlier row stays, and one without a stored author.
+    rows = [("p", "u", 3), ("p", "u", 5), ("q", "gone", 4), ("r", "u", 1)]
+    posts = frame(spark, "posts", [{"id": i, "user_id": u, "title": str(t), "created_at": hours_ago(t)} for i, u, t in rows])
+    users = frame(spark, "users", [{"id": "u", "handle": "u", "display_name": "U", "created_at": hours_ago(9)}])
+    stays, away = admission.admit("posts", posts, {"users": users})
+    assert sorted((r.id, r.title) for r in stays.collect()) == [("p", "5"), ("r", "1")]
+    assert sorted((r.row_key, r.title, r.turned_away_for) for r in away.collect()) == [("p", "3", "key"), ("q", "4", "reference")]
+    for part in (stays, away):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            part.explain()
+        assert "Join" not in out.getvalue() and "Exchange" not in out.getvalue()
