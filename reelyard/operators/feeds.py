@@ -2,10 +2,11 @@
 
 Activities are derived, not stored by hand: one 'publish' per post and one
 'buy' per executed order (sells too), whose actor is the user bound to the
-paying wallet. Feeds are built for every viewer at once. The fan-out keeps
-each actor's newest k activities first (a viewer's newest k lie within the
-newest k of each followee), enriches those few rows, and only then joins them
-to the follow edges, so the join is bounded by edges x k.
+paying wallet. Feeds are built for every viewer at once. A viewer's newest k
+activities are by the k followed accounts that were active last, and of the
+n-th of these accounts only the newest k + 1 - n can be among them. So follow
+edges are ranked first, and only those few activities are fanned out: fewer
+than k * k rows a viewer, however many accounts they follow.
 """
 
 from __future__ import annotations
@@ -74,13 +75,16 @@ def home_feeds(activities: DataFrame, edges: DataFrame, users: DataFrame, tokens
     """
     check_limit(limit, 1, 100)
     acts = activities.filter(F.col("actor").isNotNull())
-    per_actor = top_k_per_key(acts, ["actor"], newest_first(), limit, rank_col="actor_rank").drop("actor_rank")
+    per_actor = top_k_per_key(acts, ["actor"], newest_first(), limit, rank_col="actor_rank")
+    latest = per_actor.filter("actor_rank = 1").select("actor", "created_at", "id")
+    followed = edges.select(F.col("follower_id").alias("viewer_id"), F.col("followee_id").alias("actor")).join(latest, "actor")
+    active = top_k_per_key(followed, ["viewer_id"], newest_first(), limit, rank_col="place").select("viewer_id", "actor", "place")
     handles = users.select(F.col("id").alias("actor"), F.col("handle").alias("actor_handle"))
     symbols = tokens.select("mint", F.col("symbol").alias("token_symbol"))
     enriched = per_actor.join(handles, "actor", "left").join(symbols, "mint", "left")
-    fanned = edges.select(F.col("follower_id").alias("viewer_id"), F.col("followee_id").alias("actor")).join(
-        enriched, "actor", "inner")
-    page = top_k_per_key(fanned, ["viewer_id"], newest_first(), limit)
+    fanned = active.join(enriched, "actor").filter(F.col("actor_rank") + F.col("place") <= limit + 1)
+    # Dealt out by viewer before they are sorted: the followers of one popular account may all come from one task.
+    page = top_k_per_key(fanned.repartition("viewer_id"), ["viewer_id"], newest_first(), limit)
     return page.select("viewer_id", F.col("rank").cast("int").alias("rank"), "id", "verb", "object_type",
                        "object_id", "created_at", "actor", "mint", "payer", "actor_handle", "token_symbol")
 

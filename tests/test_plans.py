@@ -56,6 +56,11 @@ def test_engagement_is_counted_before_it_is_joined(spark, sf001, job):
     assert "Join" not in plan.split("HashAggregate(keys=[kind", 1)[1]
 
 
+def test_home_feed_rows_are_dealt_out_by_viewer_before_they_are_sorted(spark, sf001):
+    fan_out = tree_text(feeds.home_feed(spark, sf001)).split("Exchange", 1)[1].split("Join", 1)[0]
+    assert "Sort [" not in fan_out and "WindowGroupLimit" not in fan_out
+
+
 def test_window_filters_reach_the_scan(spark, sf001):
     plan = plan_text(trending.trending_refresh(spark, sf001))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
